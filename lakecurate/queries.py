@@ -282,3 +282,364 @@ def raw_curated_reconciliation(spark: SparkSession, d: str) -> DataFrame:
 
 def order_lineage(spark: SparkSession, d: str) -> DataFrame:
     return raw_audit.order_lineage(_events(spark, d))
+
+
+# ---- writing jobs, catalog and governance ------------------------------------------------
+#
+# Each of these works in a fresh folder under the shared checkpoint folder. The published
+# curated table is first laid out there as day-partitioned Parquet, as the curated zone holds it.
+
+BACKFILL_WINDOW = (_dt.date(2026, 6, 10), _dt.date(2026, 6, 20))
+
+
+def _workspace(spark: SparkSession, name: str) -> str:
+    from lakecurate.sources.workspace import new_workspace
+
+    return new_workspace(spark, name)
+
+
+def _curated_zone(spark: SparkSession, d: str, ws: str) -> str:
+    """Lay the published curated table out as the curated zone folder; returns its path."""
+    from lakecurate.sources.curated import write_curated
+
+    path = f"{ws}/curated"
+    write_curated(_curated(spark, d).select(*orders.LEGACY_CURATED_COLUMNS), path)
+    return path
+
+
+def _registered_curated(spark: SparkSession, d: str, name: str) -> tuple[str, str]:
+    from lakecurate.sources import catalog
+
+    ws = _workspace(spark, name)
+    path = _curated_zone(spark, d, ws)
+    catalog.register_curated(spark, path, replace=True)
+    return ws, path
+
+
+def register_curated(spark: SparkSession, d: str) -> DataFrame:
+    """Register the curated folder as a partitioned catalog table; rows per day through the catalog."""
+    _registered_curated(spark, d, "register-curated")
+    table = spark.table(f"{orders.DATABASE}.{orders.CURATED_TABLE}")
+    return table.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def show_partitions(spark: SparkSession, d: str) -> DataFrame:
+    """The registered partitions of the curated table."""
+    from lakecurate.sources import catalog
+
+    _registered_curated(spark, d, "show-partitions")
+    return catalog.show_partitions(spark)
+
+
+def repair_partitions(spark: SparkSession, d: str) -> DataFrame:
+    """Days that become visible when partitions written after registration are repaired."""
+    from lakecurate.sources import catalog
+    from lakecurate.sources.curated import write_curated_idempotent
+
+    _, path = _registered_curated(spark, d, "repair-partitions")
+    before = catalog.partition_keys(spark, orders.DATABASE, orders.CURATED_TABLE).collect()
+    appended = write_curated_idempotent(spark, cur.curate(_events(spark, d)), path)
+    catalog.repair_partitions(spark)
+    known = spark.createDataFrame([tuple(r) for r in before], "year int, month int, day int")
+    new_days = appended.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
+    return new_days.join(known, ["year", "month", "day"], "left_anti")
+
+
+def write_curated(spark: SparkSession, d: str) -> DataFrame:
+    """Plain append of curated raw data to the curated zone (re-runs double-count); read back."""
+    from lakecurate.sources.curated import read_curated, write_curated as append
+
+    ws = _workspace(spark, "write-curated")
+    path = _curated_zone(spark, d, ws)
+    append(cur.curate(_events(spark, d)), path)
+    return read_curated(spark, path).select(*orders.CURATED_COLUMNS)
+
+
+def write_curated_idempotent(spark: SparkSession, d: str) -> DataFrame:
+    """Append only orders not yet published; returns the appended rows."""
+    from lakecurate.sources.curated import write_curated_idempotent as append_unseen
+
+    ws = _workspace(spark, "write-curated-idempotent")
+    path = _curated_zone(spark, d, ws)
+    return append_unseen(spark, cur.curate(_events(spark, d)), path).select(*orders.CURATED_COLUMNS)
+
+
+def write_raw_json(spark: SparkSession, d: str) -> DataFrame:
+    """Raw records written as gzip JSON lines with explicit nulls, parsed back with their key count."""
+    from lakecurate.sources.raw import raw_text_schema, write_raw_json as write
+
+    ws = _workspace(spark, "write-raw-json")
+    write(_events(spark, d), f"{ws}/raw")
+    lines = spark.read.option("lineSep", "\n").text(f"{ws}/raw")
+    parsed = lines.select(
+        F.from_json("value", raw_text_schema()).alias("r"), F.json_object_keys("value").alias("k")
+    )
+    return parsed.select("r.*", F.size("k").alias("key_count"))
+
+
+def export_results(spark: SparkSession, d: str) -> DataFrame:
+    """The revenue report stored as CSV with a header in a results folder, read back."""
+    from lakecurate.sources.results import export_csv, read_csv
+
+    ws = _workspace(spark, "export-results")
+    target = f"{ws}/query-results/revenue_by_category"
+    export_csv(revenue_by_category(spark, d), target)
+    return read_csv(spark, target, "category string, orders bigint, revenue double")
+
+
+def evolve_schema(spark: SparkSession, d: str) -> DataFrame:
+    """Append curated rows carrying a new column; the table schema afterwards."""
+    from lakecurate.plans.jobs import append_evolving
+
+    _registered_curated(spark, d, "evolve-schema")
+    append_evolving(spark, cur.curate(_events(spark, d)))
+    fields = spark.table(f"{orders.DATABASE}.{orders.CURATED_TABLE}").schema.fields
+    return spark.createDataFrame(
+        [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)],
+        "position int, column_name string, data_type string",
+    )
+
+
+def governed_view(spark: SparkSession, d: str) -> DataFrame:
+    """The analyst view of the curated table: every column but amount."""
+    from lakecurate.sources import catalog
+
+    _registered_curated(spark, d, "governed-view")
+    return catalog.create_governed_view(
+        spark, f"{orders.DATABASE}.{orders.CURATED_TABLE}", orders.ANALYST_VIEW, database=orders.DATABASE
+    )
+
+
+def analyst_report_access(spark: SparkSession, d: str) -> DataFrame:
+    """Both reports run through the analyst view: the country report works, revenue is refused."""
+    from lakecurate.operators.governance import run_reports_as_analyst
+
+    view = governed_view(spark, d)
+    return run_reports_as_analyst(spark, view, REPORT_DAY)
+
+
+def apply_column_policies(spark: SparkSession, d: str) -> DataFrame:
+    """Visible columns of the curated table per principal, from the column grants."""
+    from lakecurate.operators.governance import visible_columns
+
+    return visible_columns(read_table(spark, d, "column_policies"), orders.CURATED_TABLE, _curated(spark, d).columns)
+
+
+def policy_column_check(spark: SparkSession, d: str) -> DataFrame:
+    """Every excluded-column entry resolved against the columns of the table it names."""
+    from lakecurate.operators.governance import policy_column_check as check
+
+    tables = {
+        orders.CURATED_TABLE: _curated(spark, d).columns,
+        orders.RAW_TABLE: [c for c in _events(spark, d).columns if c in orders.RAW_FIELDS],
+    }
+    return check(read_table(spark, d, "column_policies"), tables)
+
+
+def discover_raw(spark: SparkSession, d: str) -> DataFrame:
+    """Land the raw records by arrival day, register them as a partitioned table, list partitions."""
+    from lakecurate.plans.jobs import register_raw_table
+    from lakecurate.sources.raw import land_records
+
+    ws = _workspace(spark, "discover-raw")
+    land_records(_events(spark, d), f"{ws}/events")
+    register_raw_table(spark, f"{ws}/events", replace=True)
+    return raw_audit.arrival_partitions(_events(spark, d))
+
+
+def run_curation(spark: SparkSession, d: str) -> DataFrame:
+    """The curation job over the whole raw zone; its rule report (also when the gate fails)."""
+    from lakecurate.plans.jobs import report_frame, run_curation as job
+
+    ws = _workspace(spark, "run-curation")
+    path = _curated_zone(spark, d, ws)
+    try:
+        report = job(spark, _events(spark, d), path, f"{ws}/dq-history")
+    except quality.QualityGateError as err:
+        report = report_frame(spark, err.report)
+    return report.select("rule", "outcome", "rows_checked", "rows_failed", "failure_reason")
+
+
+def refresh_lakehouse(spark: SparkSession, d: str) -> DataFrame:
+    """Catalog the raw zone, curate, register curated data and the analyst view; catalog summary."""
+    from lakecurate.plans.jobs import refresh_lakehouse as job
+    from lakecurate.sources.raw import land_records
+
+    ws = _workspace(spark, "refresh-lakehouse")
+    land_records(_events(spark, d), f"{ws}/events")
+    path = _curated_zone(spark, d, ws)
+    return job(spark, f"{ws}/events", path, f"{ws}/dq-history", replace=True, raise_on_failure=False).summary
+
+
+def show_tables(spark: SparkSession, d: str) -> DataFrame:
+    """Tables and views of the lake database after a refresh."""
+    from lakecurate.sources import catalog
+
+    refresh_lakehouse(spark, d)
+    return catalog.show_tables(spark)
+
+
+def dq_gate(spark: SparkSession, d: str) -> DataFrame:
+    """The gate applied to all curated rows and to the rows passing the row rules."""
+    from lakecurate.plans.jobs import gate_and_write
+
+    ws = _workspace(spark, "dq-gate")
+    curated = cur.curate(_events(spark, d))
+    results = []
+    for name, frame in (("raw", curated), ("clean", curated.where(quality.passes_row_rules()))):
+        raised, failed, written = gate_and_write(spark, frame, f"{ws}/{name}")
+        results.append((name, raised, failed, written))
+    return spark.createDataFrame(results, "input_name string, raised boolean, failed_rules array<string>, rows_written bigint")
+
+
+def dq_publish(spark: SparkSession, d: str) -> DataFrame:
+    """Rule outcomes of one evaluation, appended to the history table and read back."""
+    ws = _workspace(spark, "dq-publish")
+    rows = quality.collect_report(quality.rule_report(cur.curate(_events(spark, d))))
+    published = quality.history_rows(spark, rows, "curated_etl")
+    run_id = published.first()["run_id"]
+    quality.publish(published, f"{ws}/dq-history")
+    back = spark.read.parquet(f"{ws}/dq-history").where(F.col("run_id") == run_id)
+    return back.select("run_id", "context", "evaluated_at", "rule", "outcome", "rows_checked", "rows_failed")
+
+
+def incremental_backfill(spark: SparkSession, d: str) -> DataFrame:
+    """Replay of the raw zone one arrival day at a time through the idempotent append."""
+    from lakecurate.plans.jobs import replay_by_arrival_day
+
+    ws = _workspace(spark, "incremental-backfill")
+    path = _curated_zone(spark, d, ws)
+    return replay_by_arrival_day(spark, _events(spark, d), path)
+
+
+def backfill_overwrite_days(spark: SparkSession, d: str) -> DataFrame:
+    """The curated table after rebuilding the window's event days from the whole raw zone."""
+    from lakecurate.plans.jobs import backfill_overwrite_days as job
+
+    ws, _ = _registered_curated(spark, d, "backfill-overwrite")
+    return job(spark, _events(spark, d), *BACKFILL_WINDOW, f"{ws}/version-1").select(*orders.CURATED_COLUMNS)
+
+
+def merge_curated_keep_earliest(spark: SparkSession, d: str) -> DataFrame:
+    """The curated table after upserting curated raw data, keeping each order's earliest event."""
+    from lakecurate.plans.jobs import merge_keep_earliest
+
+    ws, _ = _registered_curated(spark, d, "merge-curated")
+    return merge_keep_earliest(spark, cur.curate(_events(spark, d)), f"{ws}/version-1").select(*orders.CURATED_COLUMNS)
+
+
+def curated_dedup_repair(spark: SparkSession, d: str) -> DataFrame:
+    """The curated table after removing repeated orders, one (earliest) row per order."""
+    from lakecurate.plans.jobs import dedup_repair
+
+    ws, _ = _registered_curated(spark, d, "dedup-repair")
+    return dedup_repair(spark, f"{ws}/version-1").select(*orders.LEGACY_CURATED_COLUMNS)
+
+
+def compact_curated_days(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and files per day after rewriting fragmented days into right-sized files."""
+    from lakecurate.plans.jobs import compact_days
+
+    ws, _ = _registered_curated(spark, d, "compact-days")
+    return compact_days(spark, f"{ws}/version-1")
+
+
+# ---- fault injection ---------------------------------------------------------------------
+
+
+def _curated_with_ids(spark: SparkSession, d: str) -> tuple[DataFrame, F.Column]:
+    from lakecurate.operators.synthetic import file_row_id
+
+    df = _curated(spark, d)
+    return df.withColumn("_row_id", file_row_id()), F.col("_row_id")
+
+
+def inject_duplicates(spark: SparkSession, d: str) -> DataFrame:
+    """The curated table with 5% extra exact copies of randomly drawn rows (seed 42)."""
+    from lakecurate.operators.synthetic import inject_duplicates as inject
+
+    df, rid = _curated_with_ids(spark, d)
+    return inject(df, rid, 0.05, 42).select(*orders.LEGACY_CURATED_COLUMNS)
+
+
+def inject_null_keys(spark: SparkSession, d: str) -> DataFrame:
+    """The curated table with about 2% of rows losing their order id or event time (seed 42)."""
+    from lakecurate.operators.synthetic import inject_null_keys as inject
+
+    df, rid = _curated_with_ids(spark, d)
+    return inject(df, rid, 0.02, 42).select(*orders.LEGACY_CURATED_COLUMNS)
+
+
+def inject_violations(spark: SparkSession, d: str) -> DataFrame:
+    """The curated table with 3% of rows given a negative amount or an unknown category (seed 42)."""
+    from lakecurate.operators.synthetic import inject_violations as inject
+
+    df, rid = _curated_with_ids(spark, d)
+    return inject(df, rid, 0.03, 42).select(*orders.LEGACY_CURATED_COLUMNS)
+
+
+# ---- streams -----------------------------------------------------------------------------
+#
+# The table's Parquet file is read as a file stream; a stream over a folder of arriving files
+# works the same way. Queries run with an availableNow trigger and return what the sink holds.
+
+
+def _stream_of(spark: SparkSession, d: str, name: str, **options) -> DataFrame:
+    from lakecurate.streaming.jobs import file_stream
+
+    schema = read_table(spark, d, name).schema
+    return file_stream(spark, d, schema, pattern=f"{name}.parquet", **options)
+
+
+def stream_land_raw(spark: SparkSession, d: str) -> DataFrame:
+    """Delivery lines landed by a stream as gzip text under arrival-day folders, read back."""
+    from lakecurate.streaming.jobs import LANDING_FLUSH_BYTES, land_lines, read_landed
+
+    ws = _workspace(spark, "stream-land-raw")
+    lines = _stream_of(spark, d, "landing_lines", max_bytes_per_trigger=LANDING_FLUSH_BYTES)
+    land_lines(lines, f"{ws}/events", f"{ws}/checkpoints/land", available_now=True).awaitTermination()
+    return read_landed(spark, f"{ws}/events")
+
+
+def stream_route_errors(spark: SparkSession, d: str) -> DataFrame:
+    """Delivery lines routed by a stream: error lines by type, read back."""
+    from lakecurate.streaming.jobs import read_errors, route_errors
+
+    ws = _workspace(spark, "stream-route-errors")
+    q = route_errors(_stream_of(spark, d, "landing_lines"), f"{ws}/events", f"{ws}/errors", f"{ws}/checkpoints/route", available_now=True)
+    q.awaitTermination()
+    return read_errors(spark, f"{ws}/errors")
+
+
+def stream_orders_by_arrival_day(spark: SparkSession, d: str) -> DataFrame:
+    """Running counts of raw and keyable records per arrival day, kept by a stream."""
+    from lakecurate.streaming.jobs import count_by_arrival_day
+
+    ws = _workspace(spark, "stream-arrival-counts")
+    q = count_by_arrival_day(_stream_of(spark, d, "order_events"), f"{ws}/counts", f"{ws}/checkpoints/counts", available_now=True)
+    q.awaitTermination()
+    return spark.read.parquet(f"{ws}/counts")
+
+
+def stream_dedup_within_watermark(spark: SparkSession, d: str) -> DataFrame:
+    """Records kept by streaming first-arrival dedup with a 24-hour window."""
+    from lakecurate.streaming.jobs import dedup_first_arrival
+
+    ws = _workspace(spark, "stream-dedup")
+    q = dedup_first_arrival(_stream_of(spark, d, "order_events"), f"{ws}/kept", f"{ws}/checkpoints/dedup", available_now=True)
+    q.awaitTermination()
+    return spark.read.parquet(f"{ws}/kept")
+
+
+def stream_curate_incremental(spark: SparkSession, d: str) -> DataFrame:
+    """New orders added by streaming curation on top of the published curated table."""
+    from lakecurate.streaming.jobs import curate_incrementally, read_state
+
+    ws = _workspace(spark, "stream-curate")
+    published = _curated_zone(spark, d, ws)
+    q = curate_incrementally(
+        spark, _stream_of(spark, d, "order_events"), published, f"{ws}/stream-orders", f"{ws}/checkpoints/curate", available_now=True
+    )
+    q.awaitTermination()
+    added, _ = read_state(spark, f"{ws}/stream-orders")
+    return added

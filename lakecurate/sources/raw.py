@@ -51,3 +51,33 @@ def write_raw_json(records: DataFrame, path: str, fields=tuple(orders.RAW_FIELDS
         .option("ignoreNullFields", "false")
         .json(path)
     )
+
+
+def padded_arrival_parts(ts: F.Column) -> dict[str, F.Column]:
+    """Zero-padded text year, month and day of an instant's UTC date (folder names of the raw zone)."""
+    from lakecurate.functions.times import utc_date
+
+    d = utc_date(ts)
+    return {
+        "year": F.format_string("%04d", F.year(d)),
+        "month": F.format_string("%02d", F.month(d)),
+        "day": F.format_string("%02d", F.dayofmonth(d)),
+    }
+
+
+def land_records(records: DataFrame, raw_root: str, arrival_col: str = "arrival_time", fields=tuple(orders.RAW_FIELDS), max_records_per_file: int = 1_000_000) -> None:
+    """Write records into the raw zone as gzip JSON lines under events-style arrival-day folders.
+
+    Folders are ``year=YYYY/month=MM/day=DD`` (zero-padded) of the UTC arrival date. gzip is not
+    splittable, so files are capped by record count to keep later scans parallel.
+    """
+    (
+        records.select(*fields, *[c.alias(n) for n, c in padded_arrival_parts(F.col(arrival_col)).items()])
+        .hint("rebalance", "year", "month", "day")
+        .write.mode("append")
+        .option("compression", "gzip")
+        .option("ignoreNullFields", "false")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("year", "month", "day")
+        .json(raw_root)
+    )
