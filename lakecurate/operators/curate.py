@@ -127,3 +127,64 @@ def earliest_per_key(
         F.sum("_n").alias("candidates"),
         F.min_by("_n", time_col).alias("earliest_ties"),
     )
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statements of what the functions above return, over the raw table ``order_events``
+# (every field as text). Tests run them beside the Spark queries and compare the results.
+
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?([+-][0-9]{2}:[0-9]{2})?"
+_DEC = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+PARSED_TIME_SQL = rf"""CASE WHEN regexp_full_match(event_time, '{_ISO}')
+  THEN try_cast(CASE WHEN regexp_matches(event_time, '[+-][0-9]{{2}}:[0-9]{{2}}$') THEN event_time
+                     ELSE event_time || '+00:00' END AS TIMESTAMPTZ) END"""
+
+
+def _double_sql(col: str) -> str:
+    return rf"CASE WHEN {col} = 'NaN' THEN 'NaN'::DOUBLE WHEN regexp_full_match({col}, '{_DEC}') THEN try_cast({col} AS DOUBLE) END"
+
+
+_QTY_D = rf"(CASE WHEN regexp_full_match(trim(quantity, ' '), '{_DEC}') THEN trunc(try_cast(trim(quantity, ' ') AS DOUBLE)) END)"
+QUANTITY_SQL = f"CASE WHEN {_QTY_D} BETWEEN -2147483648 AND 2147483647 THEN {_QTY_D}::INTEGER END"
+
+CLEAN_ROWS_SQL = f"""SELECT order_id, {PARSED_TIME_SQL} AS event_time, customer_id,
+  lower(trim(category, ' ')) AS category, {QUANTITY_SQL} AS quantity,
+  {_double_sql('unit_price')} AS unit_price, {_double_sql('amount')} AS amount,
+  currency, country, payment_method, coupon_code, arrival_time, source_file
+FROM order_events"""
+
+_TIE = ", ".join(
+    f"{c} ASC NULLS LAST"
+    for c in ["amount", "category", "country", "coupon_code", "currency", "customer_id", "payment_method", "quantity", "unit_price"]
+)
+
+CURATED_ROWS_SQL = f"""SELECT order_id, event_time, customer_id, category, quantity, unit_price, amount,
+  currency, country, payment_method, coupon_code,
+  year(event_time AT TIME ZONE 'UTC')::INTEGER AS year,
+  month(event_time AT TIME ZONE 'UTC')::INTEGER AS month,
+  day(event_time AT TIME ZONE 'UTC')::INTEGER AS day
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY event_time, {_TIE}) AS rn
+  FROM ({CLEAN_ROWS_SQL}) WHERE order_id IS NOT NULL AND event_time IS NOT NULL
+) WHERE rn = 1"""
+
+DEDUP_EARLIEST_SQL = f"""SELECT order_id, min(event_time) AS event_time, count(*)::BIGINT AS candidates,
+  count(*) FILTER (WHERE event_time = mt)::BIGINT AS earliest_ties
+FROM (SELECT order_id, event_time, min(event_time) OVER (PARTITION BY order_id) AS mt
+      FROM ({CLEAN_ROWS_SQL}) WHERE order_id IS NOT NULL AND event_time IS NOT NULL)
+GROUP BY order_id"""
+
+PARSE_EVENT_TIME_SQL = f"""SELECT event_time AS event_time_text, {PARSED_TIME_SQL} AS event_time, count(*)::BIGINT AS rows
+FROM order_events GROUP BY event_time"""
+
+CAST_MEASURES_SQL = f"""SELECT column_name, raw_text,
+  CASE WHEN column_name = 'quantity' THEN q::DOUBLE ELSE d END AS value, count(*)::BIGINT AS rows
+FROM (
+  SELECT 'quantity' AS column_name, quantity AS raw_text, {QUANTITY_SQL} AS q, NULL::DOUBLE AS d FROM order_events
+  UNION ALL SELECT 'unit_price', unit_price, NULL, {_double_sql('unit_price')} FROM order_events
+  UNION ALL SELECT 'amount', amount, NULL, {_double_sql('amount')} FROM order_events
+) GROUP BY column_name, raw_text, value"""
+
+NORMALIZE_CATEGORY_SQL = """SELECT category AS raw_category, lower(trim(category, ' ')) AS category, count(*)::BIGINT AS rows
+FROM order_events GROUP BY 1, 2"""

@@ -137,3 +137,46 @@ def partition_manifest(curated: DataFrame, prefix: str = "curated/", padded: boo
     return curated.groupBy(partition_path(prefix, F.col("event_time"), padded).alias("path")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statements of what the storage operators above return over ``storage_objects``
+# (retention as of 2026-07-20 06:00 UTC) and ``curated_orders`` (manifest of 'curated///').
+
+RETENTION_PLAN_SQL = """WITH a AS (
+  SELECT object_key,
+    floor((epoch_us(TIMESTAMPTZ '2026-07-20 06:00:00+00') - epoch_us(last_modified)) / 86400000000.0)::INTEGER AS age_days,
+    CASE WHEN starts_with(object_key, 'events/') OR starts_with(object_key, 'errors/') THEN 'raw'
+         WHEN starts_with(object_key, 'query-results/') THEN 'results'
+         WHEN starts_with(object_key, 'access-logs/') THEN 'logs'
+         WHEN starts_with(object_key, 'curated/') THEN 'curated' ELSE 'other' END AS zone
+  FROM storage_objects
+)
+SELECT object_key, zone, age_days,
+  CASE WHEN zone = 'raw' AND age_days >= 90 THEN 'expire' WHEN zone = 'raw' AND age_days >= 30 THEN 'cool'
+       WHEN zone = 'results' AND age_days >= 7 THEN 'expire' WHEN zone = 'logs' AND age_days >= 90 THEN 'expire'
+       ELSE 'keep' END AS action
+FROM a"""
+
+_CURATED_FILES_SQL = """SELECT size_bytes,
+  try_cast(nullif(regexp_extract(object_key, '(^|/)year=([0-9]+)(/|$)', 2), '') AS INTEGER) AS year,
+  try_cast(nullif(regexp_extract(object_key, '(^|/)month=([0-9]+)(/|$)', 2), '') AS INTEGER) AS month,
+  try_cast(nullif(regexp_extract(object_key, '(^|/)day=([0-9]+)(/|$)', 2), '') AS INTEGER) AS day,
+  regexp_extract(object_key, '^(.*)/[^/]*$', 1) AS folder
+FROM storage_objects WHERE starts_with(object_key, 'curated/') AND ends_with(object_key, '.parquet')"""
+
+SMALL_FILES_REPORT_SQL = f"""SELECT year, month, day, count(*)::BIGINT AS files, sum(size_bytes)::BIGINT AS total_bytes,
+  count(*) FILTER (WHERE size_bytes < 1048576)::BIGINT AS small_files, count(DISTINCT folder)::BIGINT AS spellings
+FROM ({_CURATED_FILES_SQL}) GROUP BY year, month, day"""
+
+COMPACTION_PLAN_SQL = f"""SELECT year, month, day, files, total_bytes, greatest(1, (total_bytes + 134217727) // 134217728)::BIGINT AS target_files
+FROM ({SMALL_FILES_REPORT_SQL})
+WHERE files > greatest(1, (total_bytes + 134217727) // 134217728) OR spellings > 1"""
+
+STORAGE_BY_ZONE_SQL = """SELECT bucket, CASE WHEN strpos(object_key, '/') > 0 THEN split_part(object_key, '/', 1) ELSE object_key END AS prefix,
+  storage_class, count(*)::BIGINT AS objects, sum(size_bytes)::BIGINT AS bytes,
+  count(*) FILTER (WHERE size_bytes = 0)::BIGINT AS zero_byte_objects
+FROM storage_objects GROUP BY 1, 2, 3"""
+
+PARTITION_MANIFEST_SQL = """SELECT printf('curated/year=%04d/month=%02d/day=%02d', year(t), month(t), day(t)) AS path, count(*)::BIGINT AS rows
+FROM (SELECT event_time AT TIME ZONE 'UTC' AS t FROM curated_orders) GROUP BY 1"""

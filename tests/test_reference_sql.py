@@ -1,0 +1,54 @@
+"""Each query against its DuckDB statement, on the sf0.01 tables and on the odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from lakecurate import queries as Q
+from lakecurate.operators import curate as C
+from tests.compare import assert_same, duck
+
+CASES = [
+    (Q.curate, C.CURATED_ROWS_SQL),
+    (Q.dedup_earliest, C.DEDUP_EARLIEST_SQL),
+    (Q.parse_event_time, C.PARSE_EVENT_TIME_SQL),
+    (Q.cast_measures, C.CAST_MEASURES_SQL),
+    (Q.normalize_category, C.NORMALIZE_CATEGORY_SQL),
+]
+
+
+from lakecurate.operators import customers as CU
+from lakecurate.operators import reports as R
+from lakecurate.operators import storage as S
+
+CASES += [
+    (Q.revenue_by_category, R.REVENUE_BY_CATEGORY_SQL),
+    (Q.volume_by_country, R.VOLUME_BY_COUNTRY_SQL),
+    (Q.order_report, R.ORDER_REPORT_SQL),
+    (Q.daily_revenue_by_category, R.DAILY_REVENUE_BY_CATEGORY_SQL),
+    (Q.daily_volume_by_country, R.DAILY_VOLUME_BY_COUNTRY_SQL),
+    (Q.daily_order_summary, R.DAILY_ORDER_SUMMARY_SQL),
+    (Q.category_moving_average, R.CATEGORY_MOVING_AVERAGE_SQL),
+    (Q.revenue_rollup, R.REVENUE_ROLLUP_SQL),
+    (Q.payment_mix_by_country, R.PAYMENT_MIX_BY_COUNTRY_SQL),
+    (Q.daily_volume_outliers, R.DAILY_VOLUME_OUTLIERS_SQL),
+    (Q.amount_mismatch, R.AMOUNT_MISMATCH_SQL),
+    (Q.masked_amount_leak, R.MASKED_AMOUNT_LEAK_SQL),
+    (Q.customer_order_stats, CU.CUSTOMER_ORDER_STATS_SQL),
+    (Q.top_customers_by_revenue, CU.TOP_CUSTOMERS_BY_REVENUE_SQL),
+    (Q.customer_skew_report, CU.CUSTOMER_SKEW_REPORT_SQL),
+    (Q.first_order_cohorts, CU.FIRST_ORDER_COHORTS_SQL),
+    (Q.repeat_customer_rate, CU.REPEAT_CUSTOMER_RATE_SQL),
+    (Q.retention_plan, S.RETENTION_PLAN_SQL),
+    (Q.small_files_report, S.SMALL_FILES_REPORT_SQL),
+    (Q.compaction_plan, S.COMPACTION_PLAN_SQL),
+    (Q.storage_by_zone, S.STORAGE_BY_ZONE_SQL),
+    (Q.partition_manifest, S.PARTITION_MANIFEST_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+    tables = f"{data_root}/{folder}"
+    assert_same(query(spark, tables), duck(tables), sql)
