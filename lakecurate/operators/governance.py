@@ -108,3 +108,35 @@ def run_reports_as_analyst(spark, view: DataFrame, day: tuple[int, int, int]) ->
         except AnalysisException:
             outcomes.append((name, False, None))
     return spark.createDataFrame(outcomes, "report string, succeeded boolean, rows_returned bigint")
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statements of what the policy checks above return over ``column_policies``, with the
+# curated table's columns taken from ``curated_orders`` and the raw table's from ``order_events``.
+
+_CURATED_COLS_SQL = "[" + ", ".join(f"'{c}'" for c in orders.LEGACY_CURATED_COLUMNS) + "]"
+_RAW_COLS_SQL = "[" + ", ".join(f"'{c}'" for c in orders.RAW_FIELDS) + "]"
+
+APPLY_COLUMN_POLICIES_SQL = f"""WITH g AS (
+  SELECT principal, coalesce(excluded_columns, []::VARCHAR[]) AS entries
+  FROM column_policies WHERE table_name = 'curated' AND permission IN ('SELECT', 'ALL')
+), v AS (
+  SELECT principal, entries,
+    list_filter({_CURATED_COLS_SQL}, lambda c: list_contains(list_transform(entries, lambda e: lower(trim(e, ' '))), lower(c))) AS hidden,
+    len(list_filter(entries, lambda e: NOT list_contains(list_transform({_CURATED_COLS_SQL}, lambda c: lower(c)), lower(trim(e, ' '))))) = 0 AS valid
+  FROM g
+)
+SELECT DISTINCT principal, column_name
+FROM (SELECT principal, unnest(list_filter({_CURATED_COLS_SQL}, lambda c: NOT list_contains(hidden, c))) AS column_name FROM v WHERE valid)"""
+
+POLICY_COLUMN_CHECK_SQL = f"""WITH e AS (
+  SELECT DISTINCT principal, table_name, unnest(excluded_columns) AS entry
+  FROM column_policies WHERE table_name IS NOT NULL AND excluded_columns IS NOT NULL
+), c AS (
+  SELECT *, CASE table_name WHEN 'curated' THEN {_CURATED_COLS_SQL} WHEN 'raw_events' THEN {_RAW_COLS_SQL} ELSE []::VARCHAR[] END AS cols FROM e
+), r AS (
+  SELECT *, list_filter(cols, lambda x: lower(x) = lower(trim(entry, ' ')))[1] AS resolved_column FROM c
+)
+SELECT principal, table_name, entry, resolved_column,
+  CASE WHEN resolved_column IS NULL THEN 'unknown' WHEN list_contains(cols, entry) THEN 'exact' ELSE 'normalized' END AS status
+FROM r"""

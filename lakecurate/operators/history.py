@@ -121,3 +121,51 @@ def run_gate_history(history: DataFrame, ruleset: Sequence[str] = tuple(orders.R
         (F.size("failed_rules") == 0).alias("gate_passed"),
         (F.size(F.array_intersect("_rules", expected)) == F.lit(len(set(ruleset)))).alias("complete"),
     )
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statements of what the history analyses above return over ``rule_outcomes``.
+
+_ONCE_SQL = "SELECT * FROM rule_outcomes QUALIFY row_number() OVER (PARTITION BY run_id, rule) = 1"
+
+DQ_HISTORY_TREND_SQL = f"""SELECT (evaluated_at AT TIME ZONE 'UTC')::DATE AS eval_date, rule, count(*)::BIGINT AS runs,
+  count(*) FILTER (WHERE outcome = 'Failed')::BIGINT AS failed_runs,
+  (count(*) FILTER (WHERE outcome = 'Failed'))::DOUBLE / count(*) AS failure_rate
+FROM ({_ONCE_SQL}) GROUP BY 1, 2"""
+
+DQ_FAILURE_STREAKS_SQL = f"""WITH o AS (
+  SELECT context, rule, run_id, evaluated_at, outcome,
+    sum(CASE WHEN outcome = 'Failed' THEN 0 ELSE 1 END) OVER (PARTITION BY context, rule ORDER BY evaluated_at, run_id
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS passes,
+    row_number() OVER (PARTITION BY context, rule ORDER BY evaluated_at DESC, run_id DESC) = 1 AS is_last
+  FROM ({_ONCE_SQL})
+), islands AS (
+  SELECT context, rule, passes, count(*) FILTER (WHERE outcome = 'Failed') AS streak,
+    bool_or(is_last AND outcome = 'Failed') AS ends_failed
+  FROM o GROUP BY context, rule, passes
+)
+SELECT t.context, t.rule, t.runs, s.longest_fail_streak, s.current_fail_streak, t.last_failed_at
+FROM (SELECT context, rule, count(*)::BIGINT AS runs, max(evaluated_at) FILTER (WHERE outcome = 'Failed') AS last_failed_at
+      FROM o GROUP BY context, rule) t
+JOIN (SELECT context, rule, max(streak)::INTEGER AS longest_fail_streak,
+        max(CASE WHEN ends_failed THEN streak ELSE 0 END)::INTEGER AS current_fail_streak
+      FROM islands GROUP BY context, rule) s USING (context, rule)"""
+
+_RUNS_SQL = f"""SELECT run_id, first(context) AS context, min(evaluated_at) AS evaluated_at, list_sort(list(DISTINCT rule)) AS rules
+FROM ({_ONCE_SQL}) GROUP BY run_id"""
+
+RULESET_CHANGES_SQL = f"""SELECT context, run_id, evaluated_at,
+  list_sort(list_filter(rules, lambda x: NOT list_contains(prev, x))) AS added_rules,
+  list_sort(list_filter(prev, lambda x: NOT list_contains(rules, x))) AS removed_rules
+FROM (SELECT *, lag(rules) OVER (PARTITION BY context ORDER BY evaluated_at, run_id) AS prev FROM ({_RUNS_SQL}))
+WHERE prev IS NOT NULL AND (len(list_filter(rules, lambda x: NOT list_contains(prev, x))) > 0
+                            OR len(list_filter(prev, lambda x: NOT list_contains(rules, x))) > 0)"""
+
+DQ_METRICS_EXTRACT_SQL = f"""SELECT run_id, context, evaluated_at, rule, outcome, m.name AS metric_name, m.value AS metric_value
+FROM (SELECT *, unnest(evaluated_metrics) AS m FROM ({_ONCE_SQL}))"""
+
+RUN_GATE_HISTORY_SQL = f"""SELECT run_id, first(context) AS context, min(evaluated_at) AS evaluated_at, count(*)::INTEGER AS rules,
+  coalesce(list_sort(list(rule) FILTER (WHERE outcome = 'Failed')), []::VARCHAR[]) AS failed_rules,
+  count(*) FILTER (WHERE outcome = 'Failed') = 0 AS gate_passed,
+  count(DISTINCT rule) FILTER (WHERE rule IN ({", ".join("'" + r.replace("'", "''") + "'" for r in orders.RULESET)})) = {len(orders.RULESET)} AS complete
+FROM ({_ONCE_SQL}) GROUP BY run_id"""

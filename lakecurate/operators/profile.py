@@ -46,3 +46,27 @@ def column_profile(df: DataFrame) -> DataFrame:
         .orderBy("pos")
         .drop("pos")
     )
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statement of the profile of the curated rows (curate over ``order_events``).
+
+
+def _profile_sql() -> str:
+    from lakecurate import orders
+    from lakecurate.operators.curate import CURATED_ROWS_SQL
+
+    parts = []
+    for i, c in enumerate(orders.CURATED_COLUMNS):
+        value = f"CASE WHEN {c} = 0 THEN 0.0 ELSE {c} END" if c in ("amount", "unit_price") else c
+        if c == "event_time":
+            value = "epoch_us(event_time)"
+        parts.append(
+            f"SELECT {i} AS pos, '{c}' AS column_name, count(*)::BIGINT AS rows, (count(*) - count({c}))::BIGINT AS nulls, "
+            f"count(DISTINCT {value})::BIGINT AS distinct_values FROM curated"
+        )
+    body = "\nUNION ALL ".join(parts)
+    return f"WITH curated AS ({CURATED_ROWS_SQL})\nSELECT column_name, rows, nulls, distinct_values FROM ({body})"
+
+
+DQ_COLUMN_PROFILE_SQL = _profile_sql()

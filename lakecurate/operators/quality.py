@@ -268,3 +268,72 @@ def allowed_values_violations(df: DataFrame, col: str = "category", values: Sequ
         .groupBy(col)
         .agg(F.count(F.lit(1)).alias("rows_failed"))
     )
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statements of what the rule checks above return; ``curated`` stands for the
+# curated rows (curate over ``order_events``), given as a subquery.
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+_ALLOWED_SQL = ", ".join(_quote(c) for c in orders.CATEGORIES)
+AMOUNT_FAILS_SQL = "(amount IS NULL OR isnan(amount) OR amount < 0)"
+QUANTITY_FAILS_SQL = "(quantity IS NULL OR quantity <= 0)"
+CATEGORY_FAILS_SQL = f"(category IS NULL OR category NOT IN ({_ALLOWED_SQL}))"
+
+
+def _parsed_time_sql() -> str:
+    from lakecurate.operators.curate import PARSED_TIME_SQL
+
+    return PARSED_TIME_SQL
+
+
+def _curated_sql() -> str:
+    from lakecurate.operators.curate import CURATED_ROWS_SQL
+
+    return CURATED_ROWS_SQL
+
+
+DQ_COMPLETE_SQL = f"""SELECT column_name, rows_checked, rows_failed, CASE WHEN rows_failed = 0 THEN 'Passed' ELSE 'Failed' END AS outcome
+FROM (
+  SELECT 'order_id' AS column_name, count(*)::BIGINT AS rows_checked, count(*) FILTER (WHERE order_id IS NULL)::BIGINT AS rows_failed FROM order_events
+  UNION ALL
+  SELECT 'event_time', count(*)::BIGINT, count(*) FILTER (WHERE t IS NULL)::BIGINT
+  FROM (SELECT {_parsed_time_sql()} AS t FROM order_events)
+)"""
+
+DQ_UNIQUE_SQL = """SELECT count(order_id)::BIGINT AS rows_checked, count(DISTINCT order_id)::BIGINT AS distinct_values,
+  (count(order_id) - count(DISTINCT order_id))::BIGINT AS rows_failed,
+  CASE WHEN count(order_id) = count(DISTINCT order_id) THEN 'Passed' ELSE 'Failed' END AS outcome
+FROM order_events"""
+
+DQ_ALLOWED_VALUES_SQL = f"""SELECT category, count(*)::BIGINT AS rows_failed FROM ({_curated_sql()})
+WHERE {CATEGORY_FAILS_SQL} GROUP BY category"""
+
+_RULE_COUNTS_SQL = f"""SELECT count(*)::BIGINT AS n,
+  count(*) FILTER (WHERE order_id IS NULL)::BIGINT AS r0,
+  (count(order_id) - count(DISTINCT order_id))::BIGINT AS r1,
+  count(*) FILTER (WHERE event_time IS NULL)::BIGINT AS r2,
+  count(*) FILTER (WHERE {AMOUNT_FAILS_SQL})::BIGINT AS r3,
+  count(*) FILTER (WHERE {QUANTITY_FAILS_SQL})::BIGINT AS r4,
+  count(*) FILTER (WHERE {CATEGORY_FAILS_SQL})::BIGINT AS r5,
+  CASE WHEN count(*) > 0 THEN 0 ELSE 1 END::BIGINT AS r6
+FROM ({_curated_sql()})"""
+
+DQ_REPORT_SQL = f"""SELECT rule, CASE WHEN rows_failed > 0 THEN 'Failed' ELSE 'Passed' END AS outcome,
+  CASE WHEN rows_failed > 0 THEN printf('%d of %d rows do not meet the rule', rows_failed, rows_checked) END AS failure_reason,
+  rows_checked, rows_failed
+FROM (
+  SELECT unnest([{", ".join(_quote(r) for r in orders.RULESET)}]) AS rule, n AS rows_checked,
+    unnest([r0, r1, r2, r3, r4, r5, r6]) AS rows_failed
+  FROM ({_RULE_COUNTS_SQL})
+)"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""SELECT * FROM (
+  SELECT *, list_filter([CASE WHEN {AMOUNT_FAILS_SQL} THEN {_quote(orders.RULE_AMOUNT_BOUND)} END,
+                         CASE WHEN {QUANTITY_FAILS_SQL} THEN {_quote(orders.RULE_QUANTITY_BOUND)} END,
+                         CASE WHEN {CATEGORY_FAILS_SQL} THEN {_quote(orders.RULE_CATEGORY_ALLOWED)} END], lambda x: x IS NOT NULL) AS failed_rules
+  FROM ({_curated_sql()})
+) WHERE len(failed_rules) > 0"""

@@ -16,7 +16,12 @@ from lakecurate.functions.text import normalize_label
 from lakecurate.functions.times import micros_between, parse_iso_time, utc_date
 from lakecurate.operators import quality
 from lakecurate.operators.approx import nearest_rank_percentiles
+from lakecurate.operators.curate import CLEAN_ROWS_SQL as _CLEAN
+from lakecurate.operators.curate import CURATED_ROWS_SQL as _CURATED
 from lakecurate.operators.curate import clean_rows, curate, keep_earliest, tie_break_order
+from lakecurate.operators.quality import AMOUNT_FAILS_SQL as _AMOUNT_FAILS
+from lakecurate.operators.quality import CATEGORY_FAILS_SQL as _CATEGORY_FAILS
+from lakecurate.operators.quality import QUANTITY_FAILS_SQL as _QUANTITY_FAILS
 
 ARRIVAL = "arrival_time"
 
@@ -254,3 +259,94 @@ def arrival_partitions(raw: DataFrame, path_col: str = "source_file") -> DataFra
     return raw.select(part("year"), part("month"), part("day"), key.alias("_file")).groupBy("year", "month", "day").agg(
         F.count_distinct("_file").alias("files"), F.count(F.lit(1)).alias("records")
     )
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statements of what the raw-zone audits above return over ``order_events`` and
+# ``curated_orders``.
+
+_ARRIVAL_DAY = "(arrival_time AT TIME ZONE 'UTC')::DATE"
+_LAG_US = "(epoch_us(arrival_time) - epoch_us(event_time))"
+
+LATE_ARRIVAL_REPORT_SQL = f"""SELECT {_ARRIVAL_DAY} AS arrival_day, count(*)::BIGINT AS rows,
+  count(event_time)::BIGINT AS timed_rows,
+  count(*) FILTER (WHERE event_time IS NOT NULL AND {_LAG_US} > 3600000000)::BIGINT AS late_rows,
+  count(*) FILTER (WHERE event_time IS NOT NULL AND (event_time AT TIME ZONE 'UTC')::DATE <> {_ARRIVAL_DAY})::BIGINT AS cross_day_rows,
+  floor(max({_LAG_US}) / 1000000.0)::BIGINT AS max_lag_seconds
+FROM ({_CLEAN}) GROUP BY 1"""
+
+INGEST_LAG_STATS_SQL = f"""WITH l AS (
+  SELECT {_ARRIVAL_DAY} AS arrival_day, {_LAG_US} AS lag FROM ({_CLEAN}) WHERE event_time IS NOT NULL
+), r AS (
+  SELECT arrival_day, lag, row_number() OVER (PARTITION BY arrival_day ORDER BY lag) AS pos, count(*) OVER (PARTITION BY arrival_day) AS n FROM l
+)
+SELECT arrival_day, max(n)::BIGINT AS timed_rows,
+  max(lag) FILTER (WHERE pos = greatest(1, ceil(n * 0.5)))::DOUBLE / 1000000 AS p50_lag_s,
+  max(lag) FILTER (WHERE pos = greatest(1, ceil(n * 0.99)))::DOUBLE / 1000000 AS p99_lag_s,
+  max(lag)::DOUBLE / 1000000 AS max_lag_s
+FROM r GROUP BY arrival_day"""
+
+ARRIVAL_EVENT_DAY_MATRIX_SQL = f"""SELECT (event_time AT TIME ZONE 'UTC')::DATE AS event_date, {_ARRIVAL_DAY} AS arrival_day, count(*)::BIGINT AS rows,
+  date_diff('day', (event_time AT TIME ZONE 'UTC')::DATE, {_ARRIVAL_DAY})::INTEGER AS days_late
+FROM ({_CLEAN}) WHERE order_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2"""
+
+_FIELDS = ", ".join(orders.RAW_FIELDS)
+
+DUPLICATE_DELIVERY_REPORT_SQL = f"""WITH r AS (
+  SELECT {_ARRIVAL_DAY} AS arrival_day, order_id,
+    row_number() OVER (PARTITION BY {_FIELDS} ORDER BY arrival_time) AS k
+  FROM order_events
+)
+SELECT arrival_day, count(*)::BIGINT AS rows, count(*) FILTER (WHERE k > 1)::BIGINT AS repeat_rows,
+  count(DISTINCT order_id)::BIGINT AS distinct_ids
+FROM r GROUP BY arrival_day"""
+
+DQ_ROW_VIOLATIONS_SQL = f"""WITH c AS (
+  SELECT {_ARRIVAL_DAY} AS arrival_day, count(*)::BIGINT AS rows_checked,
+    count(*) FILTER (WHERE order_id IS NULL)::BIGINT AS order_id_missing,
+    count(*) FILTER (WHERE event_time IS NULL)::BIGINT AS event_time_missing,
+    count(*) FILTER (WHERE {_AMOUNT_FAILS})::BIGINT AS amount_bound,
+    count(*) FILTER (WHERE {_QUANTITY_FAILS})::BIGINT AS quantity_bound,
+    count(*) FILTER (WHERE {_CATEGORY_FAILS})::BIGINT AS category_allowed
+  FROM ({_CLEAN}) GROUP BY 1
+)
+SELECT arrival_day, check_name, rows_failed, rows_checked FROM (
+  UNPIVOT c ON order_id_missing, event_time_missing, amount_bound, quantity_bound, category_allowed
+  INTO NAME check_name VALUE rows_failed
+) WHERE rows_failed > 0"""
+
+RAW_CURATED_RECONCILIATION_SQL = f"""WITH c AS (SELECT order_id, make_date(year, month, day) AS event_date FROM ({_CURATED})),
+p AS (SELECT DISTINCT order_id, make_date(year, month, day) AS event_date FROM curated_orders),
+raw_side AS (
+  SELECT event_date, count(*) AS raw_orders,
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.order_id = c.order_id)) AS missing,
+    count(*) FILTER (WHERE EXISTS (SELECT 1 FROM p WHERE p.order_id = c.order_id)
+                     AND NOT EXISTS (SELECT 1 FROM p WHERE p.order_id = c.order_id AND p.event_date = c.event_date)) AS moved
+  FROM c GROUP BY event_date
+),
+pub AS (SELECT event_date, count(*) AS published_orders,
+          count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.order_id = p.order_id)) AS published_only
+        FROM p GROUP BY event_date)
+SELECT coalesce(raw_side.event_date, pub.event_date) AS event_date,
+  coalesce(raw_orders, 0)::BIGINT AS raw_orders, coalesce(published_orders, 0)::BIGINT AS published_orders,
+  coalesce(missing, 0)::BIGINT AS missing, coalesce(moved, 0)::BIGINT AS moved, coalesce(published_only, 0)::BIGINT AS published_only
+FROM raw_side FULL OUTER JOIN pub ON raw_side.event_date = pub.event_date"""
+
+ORDER_LINEAGE_SQL = f"""WITH w AS (SELECT * FROM ({_CURATED})),
+raw AS (SELECT * FROM ({_CLEAN}) WHERE order_id IS NOT NULL AND event_time IS NOT NULL)
+SELECT w.order_id, w.event_time, min(raw.source_file) AS source_file, min(raw.arrival_time) AS arrival_time,
+  count(*)::BIGINT AS copies,
+  (SELECT count(*) FROM order_events o WHERE o.order_id = w.order_id)::BIGINT AS raw_rows
+FROM w JOIN raw ON raw.order_id = w.order_id AND raw.event_time = w.event_time
+  AND raw.customer_id IS NOT DISTINCT FROM w.customer_id AND raw.category IS NOT DISTINCT FROM w.category
+  AND raw.quantity IS NOT DISTINCT FROM w.quantity AND raw.unit_price IS NOT DISTINCT FROM w.unit_price
+  AND raw.amount IS NOT DISTINCT FROM w.amount AND raw.currency IS NOT DISTINCT FROM w.currency
+  AND raw.country IS NOT DISTINCT FROM w.country AND raw.payment_method IS NOT DISTINCT FROM w.payment_method
+  AND raw.coupon_code IS NOT DISTINCT FROM w.coupon_code
+GROUP BY w.order_id, w.event_time"""
+
+DISCOVER_RAW_SQL = """SELECT try_cast(nullif(regexp_extract(source_file, '(^|/)year=([0-9]+)/', 2), '') AS INTEGER) AS year,
+  try_cast(nullif(regexp_extract(source_file, '(^|/)month=([0-9]+)/', 2), '') AS INTEGER) AS month,
+  try_cast(nullif(regexp_extract(source_file, '(^|/)day=([0-9]+)/', 2), '') AS INTEGER) AS day,
+  count(DISTINCT source_file)::BIGINT AS files, count(*)::BIGINT AS records
+FROM order_events GROUP BY 1, 2, 3"""

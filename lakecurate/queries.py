@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 
 from lakecurate import orders
 from lakecurate.operators import approx, curate as cur, customers, history, quality, raw_audit, reports, storage
+from lakecurate.operators.curate import CLEAN_ROWS_SQL as _CLEAN_SQL
+from lakecurate.operators.curate import CURATED_ROWS_SQL as _CURATED_SQL
+from lakecurate.operators.quality import AMOUNT_FAILS_SQL as _AMOUNT_FAILS
+from lakecurate.operators.quality import CATEGORY_FAILS_SQL as _CATEGORY_FAILS
+from lakecurate.operators.quality import DQ_REPORT_SQL as _DQ_REPORT_SQL
+from lakecurate.operators.quality import QUANTITY_FAILS_SQL as _QUANTITY_FAILS
+from lakecurate.operators.reports import REVENUE_BY_CATEGORY_SQL as _REVENUE_SQL
+from lakecurate.operators.reports import VOLUME_BY_COUNTRY_SQL as _VOLUME_SQL
 from lakecurate.sources.raw import read_table
 
 # The day the daily reports describe, and the instant the storage listing was taken.
@@ -643,3 +651,111 @@ def stream_curate_incremental(spark: SparkSession, d: str) -> DataFrame:
     q.awaitTermination()
     added, _ = read_state(spark, f"{ws}/stream-orders")
     return added
+
+
+# ---- reference SQL -----------------------------------------------------------------------
+# DuckDB statements of what the writing, catalog and streaming queries above return, over the
+# same tables registered as views. Tests run them beside the queries.
+
+
+_LEGACY = ", ".join(orders.LEGACY_CURATED_COLUMNS)
+_WITH_COUPON = ", ".join(f"NULL::VARCHAR AS {c}" if c == "coupon_code" else c for c in orders.CURATED_COLUMNS)
+_PASSES = f"NOT ({_AMOUNT_FAILS} OR {_QUANTITY_FAILS} OR {_CATEGORY_FAILS})"
+_TIES = ["amount", "category", "country", "coupon_code", "currency", "customer_id", "payment_method", "quantity", "unit_price"]
+_TIE_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _TIES)
+
+REGISTER_CURATED_SQL = "SELECT year, month, day, count(*)::BIGINT AS rows FROM curated_orders GROUP BY year, month, day"
+
+SHOW_PARTITIONS_SQL = "SELECT DISTINCT printf('year=%d/month=%d/day=%d', year, month, day) AS partition FROM curated_orders"
+
+UNSEEN_CURATED_SQL = f"SELECT * FROM ({_CURATED_SQL}) c WHERE c.order_id NOT IN (SELECT order_id FROM curated_orders)"
+
+REPAIR_PARTITIONS_SQL = f"""SELECT year, month, day, count(*)::BIGINT AS rows FROM ({UNSEEN_CURATED_SQL}) a
+WHERE NOT EXISTS (SELECT 1 FROM curated_orders p WHERE p.year = a.year AND p.month = a.month AND p.day = a.day)
+GROUP BY year, month, day"""
+
+WRITE_CURATED_SQL = f"SELECT {_WITH_COUPON} FROM curated_orders UNION ALL SELECT * FROM ({_CURATED_SQL})"
+
+WRITE_CURATED_IDEMPOTENT_SQL = UNSEEN_CURATED_SQL
+
+WRITE_RAW_JSON_SQL = f"SELECT {', '.join(orders.RAW_FIELDS)}, 11 AS key_count FROM order_events"
+
+EXPORT_RESULTS_SQL = _REVENUE_SQL
+
+EVOLVE_SCHEMA_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"({i + 1}, '{c}', '{orders.CURATED_TYPES[c]}')" for i, c in enumerate(orders.CURATED_COLUMNS)
+) + ") AS t(position, column_name, data_type)"
+
+GOVERNED_VIEW_SQL = "SELECT " + ", ".join(c for c in orders.LEGACY_CURATED_COLUMNS if c != "amount") + " FROM curated_orders"
+
+ANALYST_REPORT_ACCESS_SQL = f"""SELECT 'volume_by_country' AS report, true AS succeeded, (SELECT count(*) FROM ({_VOLUME_SQL}))::BIGINT AS rows_returned
+UNION ALL SELECT 'revenue_by_category', false, NULL"""
+
+RUN_CURATION_SQL = f"SELECT rule, outcome, rows_checked, rows_failed, failure_reason FROM ({_DQ_REPORT_SQL})"
+
+_GATE_OK_SQL = f"(SELECT count(*) = 0 FROM ({_DQ_REPORT_SQL}) WHERE outcome = 'Failed')"
+
+REFRESH_LAKEHOUSE_SQL = f"""WITH appended AS (SELECT * FROM ({UNSEEN_CURATED_SQL}) WHERE {_GATE_OK_SQL}),
+cur AS (SELECT year, month, day FROM curated_orders UNION ALL SELECT year, month, day FROM appended)
+SELECT 'raw_events' AS table_name, 'table' AS kind,
+  (SELECT count(DISTINCT regexp_extract(source_file, '(^|/)year=[0-9]+/month=[0-9]+/day=[0-9]+/', 0)) FROM order_events)::BIGINT AS partitions,
+  (SELECT count(*) FROM order_events)::BIGINT AS row_count
+UNION ALL SELECT 'curated', 'table', (SELECT count(*) FROM (SELECT DISTINCT * FROM cur))::BIGINT, (SELECT count(*) FROM cur)::BIGINT
+UNION ALL SELECT 'curated_analyst', 'view', NULL, (SELECT count(*) FROM cur)::BIGINT"""
+
+SHOW_TABLES_SQL = """SELECT * FROM (VALUES ('orders_lakehouse', 'raw_events', false), ('orders_lakehouse', 'curated', false),
+  ('orders_lakehouse', 'curated_analyst', false)) AS t(namespace, table_name, is_temporary)"""
+
+
+def _gate_sql(name: str, rows_sql: str) -> str:
+    report = _DQ_REPORT_SQL.replace(f"FROM ({_CURATED_SQL})", f"FROM ({rows_sql})")
+    return f"""SELECT '{name}' AS input_name, count(*) FILTER (WHERE outcome = 'Failed') > 0 AS raised,
+  coalesce(list(rule) FILTER (WHERE outcome = 'Failed'), []::VARCHAR[]) AS failed_rules,
+  CASE WHEN count(*) FILTER (WHERE outcome = 'Failed') > 0 THEN 0 ELSE (SELECT count(*) FROM ({rows_sql})) END::BIGINT AS rows_written
+FROM ({report})"""
+
+
+DQ_GATE_SQL = _gate_sql("raw", _CURATED_SQL) + "\nUNION ALL\n" + _gate_sql(
+    "clean", f"SELECT * FROM ({_CURATED_SQL}) WHERE {_PASSES}"
+)
+
+INCREMENTAL_BACKFILL_SQL = f"""WITH b AS (SELECT *, (arrival_time AT TIME ZONE 'UTC')::DATE AS batch_day FROM ({_CLEAN_SQL})
+            WHERE order_id IS NOT NULL AND event_time IS NOT NULL),
+w AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY order_id, batch_day ORDER BY event_time, {_TIE_ORDER}) = 1),
+p AS (SELECT * FROM w WHERE {_PASSES} AND order_id NOT IN (SELECT order_id FROM curated_orders)
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_day) = 1)
+SELECT order_id, event_time, customer_id, category, quantity, unit_price, amount, currency, country, payment_method, coupon_code,
+  year(event_time AT TIME ZONE 'UTC')::INTEGER AS year, month(event_time AT TIME ZONE 'UTC')::INTEGER AS month,
+  day(event_time AT TIME ZONE 'UTC')::INTEGER AS day, batch_day
+FROM p"""
+
+BACKFILL_OVERWRITE_DAYS_SQL = f"""SELECT {_WITH_COUPON} FROM curated_orders
+WHERE make_date(year, month, day) NOT BETWEEN DATE '2026-06-10' AND DATE '2026-06-20'
+UNION ALL SELECT * FROM ({_CURATED_SQL}) WHERE make_date(year, month, day) BETWEEN DATE '2026-06-10' AND DATE '2026-06-20'"""
+
+MERGE_CURATED_KEEP_EARLIEST_SQL = f"""SELECT {", ".join(orders.CURATED_COLUMNS)} FROM (
+  SELECT {_WITH_COUPON}, 0 AS src FROM curated_orders UNION ALL SELECT *, 1 AS src FROM ({_CURATED_SQL})
+) QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, src, {_TIE_ORDER}) = 1"""
+
+CURATED_DEDUP_REPAIR_SQL = f"""SELECT {_LEGACY} FROM curated_orders
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, {", ".join(f"{c} ASC NULLS LAST" for c in _TIES if c != "coupon_code")}) = 1"""
+
+STREAM_ORDERS_BY_ARRIVAL_DAY_SQL = f"""SELECT (arrival_time AT TIME ZONE 'UTC')::DATE AS arrival_day, count(*)::BIGINT AS rows,
+  count(*) FILTER (WHERE order_id IS NOT NULL AND event_time IS NOT NULL)::BIGINT AS keyable_rows
+FROM ({_CLEAN_SQL}) GROUP BY 1"""
+
+STREAM_CURATE_INCREMENTAL_SQL = f"SELECT * FROM ({UNSEEN_CURATED_SQL}) WHERE {_PASSES}"
+
+STREAM_LAND_RAW_SQL = "SELECT (arrival_time AT TIME ZONE 'UTC')::DATE AS arrival_day, payload FROM landing_lines"
+
+STREAM_DEDUP_WITHIN_WATERMARK_SQL = f"""WITH RECURSIVE k AS (
+  SELECT order_id, event_time, arrival_time, source_file, epoch_us(arrival_time) AS a,
+    row_number() OVER (PARTITION BY order_id ORDER BY arrival_time, source_file, event_time) AS rn
+  FROM ({_CLEAN_SQL}) WHERE order_id IS NOT NULL AND event_time IS NOT NULL
+), walk(order_id, rn, last_kept, kept) AS (
+  SELECT order_id, rn, a, true FROM k WHERE rn = 1
+  UNION ALL
+  SELECT k.order_id, k.rn, CASE WHEN k.a - w.last_kept > 86400000000 THEN k.a ELSE w.last_kept END, k.a - w.last_kept > 86400000000
+  FROM walk w JOIN k ON k.order_id = w.order_id AND k.rn = w.rn + 1
+)
+SELECT k.order_id, k.event_time, k.arrival_time, k.source_file FROM walk JOIN k USING (order_id, rn) WHERE kept"""

@@ -19,6 +19,11 @@ CASES = [
 
 from lakecurate.operators import customers as CU
 from lakecurate.operators import reports as R
+from lakecurate.operators import governance as G
+from lakecurate.operators import history as H
+from lakecurate.operators import profile as P
+from lakecurate.operators import quality as QU
+from lakecurate.operators import raw_audit as RA
 from lakecurate.operators import storage as S
 
 CASES += [
@@ -44,6 +49,49 @@ CASES += [
     (Q.compaction_plan, S.COMPACTION_PLAN_SQL),
     (Q.storage_by_zone, S.STORAGE_BY_ZONE_SQL),
     (Q.partition_manifest, S.PARTITION_MANIFEST_SQL),
+    (Q.dq_history_trend, H.DQ_HISTORY_TREND_SQL),
+    (Q.dq_failure_streaks, H.DQ_FAILURE_STREAKS_SQL),
+    (Q.ruleset_changes, H.RULESET_CHANGES_SQL),
+    (Q.dq_metrics_extract, H.DQ_METRICS_EXTRACT_SQL),
+    (Q.run_gate_history, H.RUN_GATE_HISTORY_SQL),
+    (Q.dq_complete, QU.DQ_COMPLETE_SQL),
+    (Q.dq_unique, QU.DQ_UNIQUE_SQL),
+    (Q.dq_allowed_values, QU.DQ_ALLOWED_VALUES_SQL),
+    (Q.dq_report, QU.DQ_REPORT_SQL),
+    (Q.quarantine_bad_rows, QU.QUARANTINE_BAD_ROWS_SQL),
+    (Q.late_arrival_report, RA.LATE_ARRIVAL_REPORT_SQL),
+    (Q.ingest_lag_stats, RA.INGEST_LAG_STATS_SQL),
+    (Q.arrival_event_day_matrix, RA.ARRIVAL_EVENT_DAY_MATRIX_SQL),
+    (Q.duplicate_delivery_report, RA.DUPLICATE_DELIVERY_REPORT_SQL),
+    (Q.dq_row_violations, RA.DQ_ROW_VIOLATIONS_SQL),
+    (Q.raw_curated_reconciliation, RA.RAW_CURATED_RECONCILIATION_SQL),
+    (Q.order_lineage, RA.ORDER_LINEAGE_SQL),
+    (Q.discover_raw, RA.DISCOVER_RAW_SQL),
+    (Q.apply_column_policies, G.APPLY_COLUMN_POLICIES_SQL),
+    (Q.policy_column_check, G.POLICY_COLUMN_CHECK_SQL),
+    (Q.dq_column_profile, P.DQ_COLUMN_PROFILE_SQL),
+    (Q.register_curated, Q.REGISTER_CURATED_SQL),
+    (Q.show_partitions, Q.SHOW_PARTITIONS_SQL),
+    (Q.repair_partitions, Q.REPAIR_PARTITIONS_SQL),
+    (Q.write_curated, Q.WRITE_CURATED_SQL),
+    (Q.write_curated_idempotent, Q.WRITE_CURATED_IDEMPOTENT_SQL),
+    (Q.write_raw_json, Q.WRITE_RAW_JSON_SQL),
+    (Q.export_results, Q.EXPORT_RESULTS_SQL),
+    (Q.evolve_schema, Q.EVOLVE_SCHEMA_SQL),
+    (Q.governed_view, Q.GOVERNED_VIEW_SQL),
+    (Q.analyst_report_access, Q.ANALYST_REPORT_ACCESS_SQL),
+    (Q.run_curation, Q.RUN_CURATION_SQL),
+    (Q.refresh_lakehouse, Q.REFRESH_LAKEHOUSE_SQL),
+    (Q.show_tables, Q.SHOW_TABLES_SQL),
+    (Q.dq_gate, Q.DQ_GATE_SQL),
+    (Q.incremental_backfill, Q.INCREMENTAL_BACKFILL_SQL),
+    (Q.backfill_overwrite_days, Q.BACKFILL_OVERWRITE_DAYS_SQL),
+    (Q.merge_curated_keep_earliest, Q.MERGE_CURATED_KEEP_EARLIEST_SQL),
+    (Q.curated_dedup_repair, Q.CURATED_DEDUP_REPAIR_SQL),
+    (Q.stream_orders_by_arrival_day, Q.STREAM_ORDERS_BY_ARRIVAL_DAY_SQL),
+    (Q.stream_curate_incremental, Q.STREAM_CURATE_INCREMENTAL_SQL),
+    (Q.stream_land_raw, Q.STREAM_LAND_RAW_SQL),
+    (Q.stream_dedup_within_watermark, Q.STREAM_DEDUP_WITHIN_WATERMARK_SQL),
 ]
 
 
