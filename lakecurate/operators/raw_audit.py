@@ -350,3 +350,31 @@ DISCOVER_RAW_SQL = """SELECT try_cast(nullif(regexp_extract(source_file, '(^|/)y
   try_cast(nullif(regexp_extract(source_file, '(^|/)day=([0-9]+)/', 2), '') AS INTEGER) AS day,
   count(DISTINCT source_file)::BIGINT AS files, count(*)::BIGINT AS records
 FROM order_events GROUP BY 1, 2, 3"""
+
+_KIND_SQL = """CASE WHEN NOT json_valid(payload) THEN 'not_json'
+     WHEN json_type(try_cast(payload AS JSON)) = 'OBJECT' THEN 'object' ELSE 'not_object' END"""
+
+SCAN_RAW_JSON_SQL = "SELECT source_file, line_no, " + ", ".join(
+    f"json_extract_string(payload, '$.{f}') AS {f}" for f in orders.LINE_FIELDS
+) + f" FROM landing_lines WHERE {_KIND_SQL} = 'object'"
+
+_JSON_TYPE_SQL = """CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+  WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""WITH k AS (
+  SELECT (arrival_time AT TIME ZONE 'UTC')::DATE AS d, payload, unnest(json_keys(payload)) AS field_name
+  FROM landing_lines WHERE {_KIND_SQL} = 'object'
+), t AS (SELECT d, field_name, json_type(payload, '$."' || field_name || '"') AS t FROM k)
+SELECT field_name, min(d) AS first_seen_day, max(d) AS last_seen_day, count(*)::BIGINT AS lines,
+  count(*) FILTER (WHERE t = 'NULL')::BIGINT AS null_lines, list_sort(list(DISTINCT {_JSON_TYPE_SQL})) AS types
+FROM t GROUP BY field_name"""
+
+PARSE_ERROR_RATE_SQL = f"""WITH c AS (SELECT (arrival_time AT TIME ZONE 'UTC')::DATE AS arrival_day, {_KIND_SQL} AS kind, payload FROM landing_lines)
+SELECT arrival_day, count(*)::BIGINT AS lines, count(*) FILTER (WHERE kind = 'not_json')::BIGINT AS not_json,
+  count(*) FILTER (WHERE kind = 'not_object')::BIGINT AS not_object, count(*) FILTER (WHERE kind = 'object')::BIGINT AS objects,
+  count(*) FILTER (WHERE kind = 'object' AND len(list_filter([{", ".join(f"'{f}'" for f in orders.ORDER_FIELDS)}],
+    lambda f: NOT list_contains(json_keys(CASE WHEN kind = 'object' THEN payload END), f))) > 0)::BIGINT AS incomplete,
+  (count(*) FILTER (WHERE kind <> 'object'))::DOUBLE / count(*) AS error_rate
+FROM c GROUP BY arrival_day"""
+
+STREAM_ROUTE_ERRORS_SQL = f"SELECT source_file, line_no, {_KIND_SQL} AS error_type, payload FROM landing_lines WHERE {_KIND_SQL} <> 'object'"

@@ -70,6 +70,10 @@ CASES += [
     (Q.apply_column_policies, G.APPLY_COLUMN_POLICIES_SQL),
     (Q.policy_column_check, G.POLICY_COLUMN_CHECK_SQL),
     (Q.dq_column_profile, P.DQ_COLUMN_PROFILE_SQL),
+    (Q.scan_raw_json, RA.SCAN_RAW_JSON_SQL),
+    (Q.schema_drift_report, RA.SCHEMA_DRIFT_REPORT_SQL),
+    (Q.parse_error_rate, RA.PARSE_ERROR_RATE_SQL),
+    (Q.stream_route_errors, RA.STREAM_ROUTE_ERRORS_SQL),
     (Q.register_curated, Q.REGISTER_CURATED_SQL),
     (Q.show_partitions, Q.SHOW_PARTITIONS_SQL),
     (Q.repair_partitions, Q.REPAIR_PARTITIONS_SQL),
