@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakecurate import orders
 from lakecurate.functions.times import utc_date
 from lakecurate.operators import quality
-from lakecurate.operators.curate import curate
+from lakecurate.operators.curate import curate, keep_earliest
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import (
     day_bytes,
@@ -247,24 +247,28 @@ def dedup_repair(
 
 
 def _rewrite_winners(spark, candidates, columns, version_root, database, table) -> DataFrame:
-    from pyspark.sql import Window
+    """Keep one winner per order and rewrite the day partitions whose rows change.
 
+    Winners come from a top-1 window (partial top-1 before the shuffle, so a hot order id is cut
+    down map-side). Changed days are found from per-(order, day) counts of the current table
+    joined to the winners, never by ranking all rows of an order.
+    """
     ordering = [F.col(orders.TIME).asc(), F.col("_src").asc()] + [
         F.col(c).asc_nulls_last() for c in sorted(c for c in columns if c not in (orders.KEY, orders.TIME, *DAY))
     ]
-    ranked = candidates.withColumn("_rank", F.row_number().over(Window.partitionBy(orders.KEY).orderBy(*ordering)))
-    ranked = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    winners = keep_earliest(candidates, orders.KEY, orders.TIME, ordering).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        changed = _day_dicts(
-            ranked.where(
-                ((F.col("_rank") > 1) & (F.col("_src") == 0)) | ((F.col("_rank") == 1) & (F.col("_src") == 1))
-            )
-        )
-        winners = ranked.where(F.col("_rank") == 1).select(*columns)
-        rows = winners.join(F.broadcast(_days_frame(spark, changed)), DAY, "left_semi") if changed else winners.limit(0)
-        _replace_days(spark, database, table, rows, changed, version_root)
+        current = candidates.where(F.col("_src") == 0).groupBy(orders.KEY, *DAY).agg(F.count(F.lit(1)).alias("_n"))
+        won = winners.select(orders.KEY, "_src", *[F.col(c).alias(f"_w{c}") for c in DAY])
+        moved_day = ~((F.col("year") == F.col("_wyear")) & (F.col("month") == F.col("_wmonth")) & (F.col("day") == F.col("_wday")))
+        losing = current.join(won, orders.KEY).where((F.col("_src") == 1) | moved_day | (F.col("_n") > 1)).select(*DAY)
+        changed = _day_dicts(losing.unionByName(winners.where(F.col("_src") == 1).select(*DAY)))
+        rows = winners.select(*columns)
+        if changed:
+            rows = rows.join(F.broadcast(_days_frame(spark, changed)), DAY, "left_semi")
+            _replace_days(spark, database, table, rows, changed, version_root)
     finally:
-        ranked.unpersist()
+        winners.unpersist()
     return spark.table(f"{database}.{table}")
 
 

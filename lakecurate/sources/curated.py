@@ -40,7 +40,8 @@ def unseen_rows(spark: SparkSession, df: DataFrame, path: str, key: str = orders
     """
     if not path_exists(spark, path):
         return df
-    published = spark.read.parquet(path).select(key)
+    # Distinct first: repeated published keys collapse map-side before the shuffle.
+    published = spark.read.parquet(path).select(key).distinct()
     return df.join(published, key, "left_anti")
 
 

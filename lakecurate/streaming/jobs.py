@@ -249,7 +249,8 @@ def curate_incrementally(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         candidates = curate(batch)
         if path_exists(spark, published_path):
-            candidates = candidates.join(spark.read.parquet(published_path).select(orders.KEY), orders.KEY, "left_anti")
+            published = spark.read.parquet(published_path).select(orders.KEY).distinct()
+            candidates = candidates.join(published, orders.KEY, "left_anti")
         candidates = candidates.checkpoint(eager=True)
         if candidates.isEmpty():
             return
