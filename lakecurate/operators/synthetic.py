@@ -86,7 +86,7 @@ def inject_duplicates(
     n = sum(r["_size"] for r in sizes)
     k = int(np.floor(n * rate))
     if k == 0:
-        return df
+        return df.withColumn(mark, F.lit("")) if mark else df
     rng = np.random.default_rng(seed)
     counts = rng.multinomial(k, [r["_size"] / n for r in sizes])
     plan = spark.createDataFrame(
