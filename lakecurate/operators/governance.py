@@ -36,12 +36,7 @@ def resolve_grants(policies: DataFrame, table: str, columns: Sequence[str], perm
     entries = _entries(F.col("excluded_columns"))
     resolved = F.transform(entries, lambda e: _resolve(e, cols))
     return grants.select(
-        "principal",
-        "database_name",
-        "table_name",
-        "permission",
-        "granted_at",
-        "excluded_columns",
+        "*",
         F.filter(entries, lambda e: _resolve(e, cols).isNull()).alias("unknown_entries"),
         F.array_distinct(F.filter(resolved, lambda c: c.isNotNull())).alias("hidden_columns"),
     ).withColumn("valid", F.size("unknown_entries") == 0)
