@@ -171,28 +171,37 @@ _DEDUP_OUT = T.StructType(
 _DEDUP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
 
 
+_DEDUP_COLUMNS = ["order_id", "event_time", "arrival_time", "source_file"]
+
+
 def _first_arrival_keeper(window_us: int):
     def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["_arrival_us", "source_file", "_event_us"], kind="mergesort")
+        frames = list(batches)
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
         last = state.get[0] if state.exists else None
-        kept = []
-        for i, arrival in zip(rows.index, rows["_arrival_us"]):
-            if last is None or arrival - last > window_us:
-                kept.append(i)
-                last = int(arrival)
+        if len(rows) == 1 and last is None:
+            # The common case: a first sighting of the key, kept as it is.
+            last = int(rows["_arrival_us"].iat[0])
+            out = rows
+        else:
+            rows = rows.sort_values(["_arrival_us", "source_file", "_event_us"], kind="mergesort")
+            kept = []
+            for i, arrival in enumerate(rows["_arrival_us"].to_numpy()):
+                if last is None or arrival - last > window_us:
+                    kept.append(i)
+                    last = int(arrival)
+            out = rows.iloc[kept]
         state.update((last,))
         try:
             state.setTimeoutTimestamp((last + window_us) // 1000 + 1)
         except Exception:
             # The watermark already passed this key's window: no later row can be dropped by it.
             state.remove()
-        out = rows.loc[kept, ["order_id", "event_time", "arrival_time", "source_file"]]
         if len(out):
-            yield out
+            yield out[_DEDUP_COLUMNS]
 
     return keep
 

@@ -63,8 +63,8 @@ def test_landing_restart_loses_and_repeats_nothing(spark, scratch):
 def test_error_routing_is_replay_safe(spark, scratch):
     src = f"{scratch}/src"
     spark.createDataFrame(LINES_1 + LINES_2, LINE_SCHEMA).coalesce(1).write.parquet(src)
-    for _ in range(2):  # a second run over a fresh checkpoint replays every batch
-        S.route_errors(_stream(spark, src, LINE_SCHEMA), f"{scratch}/events", f"{scratch}/errors", f"{scratch}/ck", available_now=True).awaitTermination()
+    for run in range(2):  # the second run has a fresh checkpoint, so it replays every batch
+        S.route_errors(_stream(spark, src, LINE_SCHEMA), f"{scratch}/events", f"{scratch}/errors", f"{scratch}/ck{run}", available_now=True).awaitTermination()
     got = sorted((r["source_file"], r["line_no"], r["error_type"]) for r in S.read_errors(spark, f"{scratch}/errors").collect())
     assert got == [("f1", 2, "not_json"), ("f1", 3, "not_json"), ("f2", 1, "not_object"), ("f2", 3, "not_json")]
     assert os.path.isdir(f"{scratch}/errors/not_json") and os.path.isdir(f"{scratch}/errors/not_object")
