@@ -631,12 +631,14 @@ def stream_orders_by_arrival_day(spark: SparkSession, d: str) -> DataFrame:
 
 def stream_dedup_within_watermark(spark: SparkSession, d: str) -> DataFrame:
     """Records kept by streaming first-arrival dedup with a 24-hour window."""
-    from lakecurate.streaming.jobs import dedup_first_arrival
+    from lakecurate.streaming.jobs import dedup_first_arrival, read_kept
 
     ws = _workspace(spark, "stream-dedup")
-    q = dedup_first_arrival(_stream_of(spark, d, "order_events"), f"{ws}/kept", f"{ws}/checkpoints/dedup", available_now=True)
+    q = dedup_first_arrival(
+        spark, _stream_of(spark, d, "order_events"), f"{ws}/kept", f"{ws}/dedup-state", f"{ws}/checkpoints/dedup", available_now=True
+    )
     q.awaitTermination()
-    return spark.read.parquet(f"{ws}/kept")
+    return read_kept(spark, f"{ws}/kept")
 
 
 def stream_curate_incremental(spark: SparkSession, d: str) -> DataFrame:

@@ -24,12 +24,10 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        # spark.checkpoint.dir cannot change at runtime; the context's checkpoint folder can.
         root = tempfile.mkdtemp(prefix="lakecurate-")
-        spark.conf.set(_CONF, root)
-        try:
-            spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

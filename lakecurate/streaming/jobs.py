@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from lakecurate import orders
 from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT
@@ -160,81 +157,120 @@ def count_by_arrival_day(events: DataFrame, out_path: str, checkpoint: str, avai
 
 # ---- first-arrival dedup -----------------------------------------------------------------
 
-_DEDUP_OUT = T.StructType(
-    [
-        T.StructField("order_id", T.StringType()),
-        T.StructField("event_time", T.TimestampType()),
-        T.StructField("arrival_time", T.TimestampType()),
-        T.StructField("source_file", T.StringType()),
-    ]
-)
-_DEDUP_STATE = T.StructType([T.StructField("last_kept_us", T.LongType())])
+_KEPT_COLUMNS = ["order_id", "event_time", "arrival_time", "source_file"]
 
 
-_DEDUP_COLUMNS = ["order_id", "event_time", "arrival_time", "source_file"]
+def keep_first_arrivals(rows: DataFrame, last_kept: DataFrame | None, window_us: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Rows kept by first-arrival dedup: a row is dropped when a kept row of its key arrived at
+    most ``window_us`` before it (ties in arrival by source_file, then event time).
 
+    ``rows`` holds order_id, event_time, arrival_time, source_file and ``_a`` (arrival in
+    microseconds); ``last_kept`` holds (order_id, last_us) from earlier batches. The chain of
+    kept rows is peeled one link per round: each round keeps the first eligible row per key and
+    keeps only rows arriving after its window for the next round. Rounds are aggregations that
+    combine map-side, so a hot key never lands whole in one task; their number is the longest
+    chain in the batch (usually one or two). Returns the kept rows and the frames cached on the
+    way, to be released (:func:`release`) once the kept rows are materialised.
+    """
+    pending = rows.select("order_id", "_a", "source_file", "event_time", "arrival_time")
+    if last_kept is not None:
+        pending = pending.join(last_kept, "order_id", "left")
+    else:
+        pending = pending.withColumn("last_us", F.lit(None).cast("long"))
+    kept_rounds = []
+    cached = []
+    while True:
+        eligible = pending.where(F.col("last_us").isNull() | (F.col("_a") - F.col("last_us") > F.lit(window_us)))
+        first = eligible.groupBy("order_id").agg(
+            F.min(F.struct("_a", "source_file", F.unix_micros("event_time").alias("_e"), "event_time", "arrival_time")).alias("k")
+        ).select("order_id", "k.*").drop("_e")
+        first = first.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(first)
+        if first.isEmpty():
+            break
+        kept_rounds.append(first)
+        pending = (
+            eligible.join(first.select("order_id", F.col("_a").alias("_kept")), "order_id")
+            .where(F.col("_a") - F.col("_kept") > F.lit(window_us))
+            .select("order_id", "_a", "source_file", "event_time", "arrival_time", F.col("_kept").alias("last_us"))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        cached.append(pending)
+    if not kept_rounds:
+        return rows.select(*_KEPT_COLUMNS, "_a").limit(0), cached
+    out = kept_rounds[0]
+    for part in kept_rounds[1:]:
+        out = out.unionByName(part)
+    return out.select(*_KEPT_COLUMNS, "_a"), cached
 
-def _first_arrival_keeper(window_us: int):
-    def keep(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        frames = list(batches)
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        last = state.get[0] if state.exists else None
-        if len(rows) == 1 and last is None:
-            # The common case: a first sighting of the key, kept as it is.
-            last = int(rows["_arrival_us"].iat[0])
-            out = rows
-        else:
-            rows = rows.sort_values(["_arrival_us", "source_file", "_event_us"], kind="mergesort")
-            kept = []
-            for i, arrival in enumerate(rows["_arrival_us"].to_numpy()):
-                if last is None or arrival - last > window_us:
-                    kept.append(i)
-                    last = int(arrival)
-            out = rows.iloc[kept]
-        state.update((last,))
-        try:
-            state.setTimeoutTimestamp((last + window_us) // 1000 + 1)
-        except Exception:
-            # The watermark already passed this key's window: no later row can be dropped by it.
-            state.remove()
-        if len(out):
-            yield out[_DEDUP_COLUMNS]
 
-    return keep
+def release(frames) -> None:
+    """Drop cached frames once their result has been written or checkpointed."""
+    for frame in frames:
+        frame.unpersist()
 
 
 def dedup_first_arrival(
-    events: DataFrame, out_path: str, checkpoint: str, window_hours: int = 24, available_now: bool = False
+    spark: SparkSession,
+    events: DataFrame,
+    out_path: str,
+    state_path: str,
+    checkpoint: str,
+    window_hours: int = 24,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Keep the first keyable record to arrive per order id; drop repeats within ``window_hours``.
 
-    A record is dropped when a kept record with the same id arrived at most ``window_hours``
-    before it. State per id is released once the arrival-time watermark passes the window.
+    Kept rows go to ``out_path/batch=<id>``. The last kept arrival per id lives in a Parquet
+    state table with two alternating slots: batch N reads the slot written by the latest
+    earlier batch and overwrites the other, so a replayed batch sees the same state. An id's
+    state is released once the largest arrival seen is more than twice the window past it.
     """
     window_us = window_hours * 3_600_000_000
-    keyable = (
-        events.withColumn("event_time", parse_iso_time(F.col(orders.TIME)))
-        .where(F.col(orders.KEY).isNotNull() & F.col("event_time").isNotNull())
-        .select(
-            orders.KEY,
-            "event_time",
-            "arrival_time",
-            "source_file",
-            F.unix_micros("arrival_time").alias("_arrival_us"),
-            F.unix_micros("event_time").alias("_event_us"),
+
+    def latest_state(batch_id: int):
+        best = None
+        for slot in (0, 1):
+            meta = f"{state_path}/slot={slot}/meta"
+            if path_exists(spark, meta):
+                row = spark.read.parquet(meta).first()
+                if row is not None and row["batch_id"] < batch_id and (best is None or row["batch_id"] > best[1]):
+                    best = (slot, row["batch_id"], row["max_arrival_us"])
+        return best
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        keyable = (
+            batch.withColumn("event_time", parse_iso_time(F.col(orders.TIME)))
+            .where(F.col(orders.KEY).isNotNull() & F.col("event_time").isNotNull())
+            .select(orders.KEY, "event_time", "arrival_time", "source_file", F.unix_micros("arrival_time").alias("_a"))
         )
-        .withWatermark("arrival_time", f"{window_hours} hours")
-    )
-    kept = keyable.groupBy(orders.KEY).applyInPandasWithState(
-        _first_arrival_keeper(window_us), _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    writer = kept.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+        previous = latest_state(batch_id)
+        last_kept = spark.read.parquet(f"{state_path}/slot={previous[0]}/keys") if previous else None
+        kept, cached = keep_first_arrivals(keyable, last_kept, window_us)
+        kept = kept.checkpoint(eager=True)
+        release(cached)
+        kept.select(*_KEPT_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        batch_max = kept.agg(F.max("_a")).first()[0]
+        seen = max(x for x in (batch_max, previous[2] if previous else None) if x is not None) if (batch_max or previous) else None
+        fresh = kept.groupBy(orders.KEY).agg(F.max("_a").alias("last_us"))
+        state = fresh if last_kept is None else last_kept.unionByName(fresh).groupBy(orders.KEY).agg(F.max("last_us").alias("last_us"))
+        if seen is not None:
+            state = state.where(F.col("last_us") >= F.lit(seen - 2 * window_us))
+        slot = 1 - previous[0] if previous else 0
+        state.write.mode("overwrite").parquet(f"{state_path}/slot={slot}/keys")
+        spark.createDataFrame([(batch_id, seen)], "batch_id long, max_arrival_us long").write.mode("overwrite").parquet(
+            f"{state_path}/slot={slot}/meta"
+        )
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now).start()
 
 
+def read_kept(spark: SparkSession, out_path: str) -> DataFrame:
+    """Rows kept by :func:`dedup_first_arrival`, over all batches."""
+    return spark.read.parquet(out_path).select(*_KEPT_COLUMNS)
+
+
 # ---- incremental curation ----------------------------------------------------------------
 
 

@@ -105,10 +105,10 @@ def test_arrival_counts_survive_restart(spark, scratch):
 
 def test_first_arrival_dedup_window(spark, scratch):
     src = _staged(spark, scratch, [EVENTS_1], EVENT_SCHEMA)
-    S.dedup_first_arrival(_stream(spark, src, EVENT_SCHEMA), f"{scratch}/kept", f"{scratch}/ck", available_now=True).awaitTermination()
+    S.dedup_first_arrival(spark, _stream(spark, src, EVENT_SCHEMA), f"{scratch}/kept", f"{scratch}/state", f"{scratch}/ck", available_now=True).awaitTermination()
     spark.createDataFrame(EVENTS_2, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    S.dedup_first_arrival(_stream(spark, src, EVENT_SCHEMA), f"{scratch}/kept", f"{scratch}/ck", available_now=True).awaitTermination()
-    got = sorted((r["order_id"], r["arrival_time"].astimezone(UTC).hour) for r in spark.read.parquet(f"{scratch}/kept").collect())
+    S.dedup_first_arrival(spark, _stream(spark, src, EVENT_SCHEMA), f"{scratch}/kept", f"{scratch}/state", f"{scratch}/ck", available_now=True).awaitTermination()
+    got = sorted((r["order_id"], r["arrival_time"].astimezone(UTC).hour) for r in S.read_kept(spark, f"{scratch}/kept").collect())
     # a: first copy kept, its repeat dropped, the 30 h later redelivery kept again; b twice (30 h apart)
     assert got == [("a", 0), ("a", 6), ("b", 1), ("b", 7)]
 
