@@ -129,7 +129,7 @@ def earliest_per_key(
     )
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the functions above return, over the raw table ``order_events``
 # (every field as text). Tests run them beside the Spark queries and compare the results.
 

@@ -105,7 +105,7 @@ def run_reports_as_analyst(spark, view: DataFrame, day: tuple[int, int, int]) ->
     return spark.createDataFrame(outcomes, "report string, succeeded boolean, rows_returned bigint")
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the policy checks above return over ``column_policies``, with the
 # curated table's columns taken from ``curated_orders`` and the raw table's from ``order_events``.
 

@@ -123,7 +123,7 @@ def run_gate_history(history: DataFrame, ruleset: Sequence[str] = tuple(orders.R
     )
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the history analyses above return over ``rule_outcomes``.
 
 _ONCE_SQL = "SELECT * FROM rule_outcomes QUALIFY row_number() OVER (PARTITION BY run_id, rule) = 1"

@@ -48,7 +48,7 @@ def column_profile(df: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statement of the profile of the curated rows (curate over ``order_events``).
 
 

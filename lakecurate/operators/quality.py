@@ -270,7 +270,7 @@ def allowed_values_violations(df: DataFrame, col: str = "category", values: Sequ
     )
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the rule checks above return; ``curated`` stands for the
 # curated rows (curate over ``order_events``), given as a subquery.
 

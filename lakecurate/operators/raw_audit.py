@@ -261,7 +261,7 @@ def arrival_partitions(raw: DataFrame, path_col: str = "source_file") -> DataFra
     )
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the raw-zone audits above return over ``order_events`` and
 # ``curated_orders``.
 

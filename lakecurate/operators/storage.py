@@ -139,7 +139,7 @@ def partition_manifest(curated: DataFrame, prefix: str = "curated/", padded: boo
     )
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the storage operators above return over ``storage_objects``
 # (retention as of 2026-07-20 06:00 UTC) and ``curated_orders`` (manifest of 'curated///').
 

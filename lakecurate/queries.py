@@ -655,7 +655,7 @@ def stream_curate_incremental(spark: SparkSession, d: str) -> DataFrame:
     return added
 
 
-# ---- reference SQL -----------------------------------------------------------------------
+# ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the writing, catalog and streaming queries above return, over the
 # same tables registered as views. Tests run them beside the queries.
 

@@ -101,6 +101,6 @@ CASES += [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_duckdb_statement(spark, data_root, folder, query, sql):
     tables = f"{data_root}/{folder}"
     assert_same(query(spark, tables), duck(tables), sql)
