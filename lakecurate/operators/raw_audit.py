@@ -261,6 +261,38 @@ def arrival_partitions(raw: DataFrame, path_col: str = "source_file") -> DataFra
     )
 
 
+def publish_lag(raw: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per event day: newest raw arrival against the last curated file write for that day.
+
+    A day whose raw data kept arriving after its curated files were last written (or that has
+    raw data but no curated files) needs a backfill. Curated files come from a storage listing;
+    padded and unpadded folder spellings of a day are one day.
+    """
+    from lakecurate.operators.storage import curated_data_files
+
+    files = objects.join(curated_data_files(objects).select("object_key", "year", "month", "day"), "object_key")
+    written = files.groupBy(F.make_date("year", "month", "day").alias("event_date")).agg(
+        F.max("last_modified").alias("last_curated_write")
+    )
+    typed = _typed_times(raw).where(F.col(orders.KEY).isNotNull() & F.col("_event").isNotNull())
+    arrived = typed.groupBy(utc_date(F.col("_event")).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.max(ARRIVAL).alias("last_raw_arrival")
+    )
+    both = arrived.join(written, "event_date", "full")
+    lag = micros_between(F.col("last_curated_write"), F.col("last_raw_arrival")) / F.lit(3_600_000_000.0)
+    needs = F.col("last_raw_arrival").isNotNull() & (
+        F.col("last_curated_write").isNull() | (F.col("last_raw_arrival") > F.col("last_curated_write"))
+    )
+    return both.select(
+        "event_date",
+        F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
+        "last_raw_arrival",
+        "last_curated_write",
+        lag.alias("publish_lag_hours"),
+        needs.alias("needs_backfill"),
+    )
+
+
 # ---- DuckDB statements -------------------------------------------------------------------
 # DuckDB statements of what the raw-zone audits above return over ``order_events`` and
 # ``curated_orders``.
@@ -378,3 +410,18 @@ SELECT arrival_day, count(*)::BIGINT AS lines, count(*) FILTER (WHERE kind = 'no
 FROM c GROUP BY arrival_day"""
 
 STREAM_ROUTE_ERRORS_SQL = f"SELECT source_file, line_no, {_KIND_SQL} AS error_type, payload FROM landing_lines WHERE {_KIND_SQL} <> 'object'"
+
+PUBLISH_LAG_SQL = f"""WITH f AS (
+  SELECT s.last_modified, c.year, c.month, c.day
+  FROM storage_objects s JOIN (SELECT object_key,
+      try_cast(nullif(regexp_extract(object_key, '(^|/)year=([0-9]+)(/|$)', 2), '') AS INTEGER) AS year,
+      try_cast(nullif(regexp_extract(object_key, '(^|/)month=([0-9]+)(/|$)', 2), '') AS INTEGER) AS month,
+      try_cast(nullif(regexp_extract(object_key, '(^|/)day=([0-9]+)(/|$)', 2), '') AS INTEGER) AS day
+    FROM storage_objects WHERE starts_with(object_key, 'curated/') AND ends_with(object_key, '.parquet')) c USING (object_key)
+), w AS (SELECT make_date(year, month, day) AS event_date, max(last_modified) AS last_curated_write FROM f GROUP BY 1),
+a AS (SELECT (event_time AT TIME ZONE 'UTC')::DATE AS event_date, count(*) AS raw_rows, max(arrival_time) AS last_raw_arrival
+      FROM ({_CLEAN}) WHERE order_id IS NOT NULL AND event_time IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.event_date, w.event_date) AS event_date, coalesce(raw_rows, 0)::BIGINT AS raw_rows, last_raw_arrival, last_curated_write,
+  (epoch_us(last_curated_write) - epoch_us(last_raw_arrival))::DOUBLE / 3600000000 AS publish_lag_hours,
+  last_raw_arrival IS NOT NULL AND (last_curated_write IS NULL OR last_raw_arrival > last_curated_write) AS needs_backfill
+FROM a FULL OUTER JOIN w ON a.event_date = w.event_date"""

@@ -292,6 +292,11 @@ def order_lineage(spark: SparkSession, d: str) -> DataFrame:
     return raw_audit.order_lineage(_events(spark, d))
 
 
+def curated_publish_lag(spark: SparkSession, d: str) -> DataFrame:
+    """Per event day: newest raw arrival against the last curated write; days needing a backfill."""
+    return raw_audit.publish_lag(_events(spark, d), _objects(spark, d))
+
+
 # ---- writing jobs, catalog and governance ------------------------------------------------
 #
 # Each of these works in a fresh folder under the shared checkpoint folder. The published

@@ -67,6 +67,7 @@ CASES += [
     (Q.raw_curated_reconciliation, RA.RAW_CURATED_RECONCILIATION_SQL),
     (Q.order_lineage, RA.ORDER_LINEAGE_SQL),
     (Q.discover_raw, RA.DISCOVER_RAW_SQL),
+    (Q.curated_publish_lag, RA.PUBLISH_LAG_SQL),
     (Q.apply_column_policies, G.APPLY_COLUMN_POLICIES_SQL),
     (Q.policy_column_check, G.POLICY_COLUMN_CHECK_SQL),
     (Q.dq_column_profile, P.DQ_COLUMN_PROFILE_SQL),
