@@ -64,14 +64,15 @@ def keep_earliest(
     key: str = orders.KEY,
     time_col: str = orders.TIME,
     order: Sequence[Column] | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Keep the whole earliest row per key.
+    """Keep the whole earliest row per key (per key and ``within`` columns, if given).
 
     Expressed as ``row_number() == 1`` so Catalyst plans a partial top-1 before the shuffle on
     the key (WindowGroupLimit): a hot key is cut to one row per map task before it moves.
     """
-    ordering = list(order) if order is not None else tie_break_order(df.columns, key, time_col)
-    w = Window.partitionBy(key).orderBy(*ordering)
+    ordering = list(order) if order is not None else tie_break_order([c for c in df.columns if c not in within], key, time_col)
+    w = Window.partitionBy(key, *within).orderBy(*ordering)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -86,20 +87,23 @@ def curate(
     key: str = orders.KEY,
     time_col: str = orders.TIME,
     fields: Sequence[str] = tuple(orders.RAW_FIELDS),
+    batch_col: str | None = None,
 ) -> DataFrame:
     """Type, drop unkeyable rows, keep the earliest row per key, normalise, add day columns.
 
     Output columns are ``fields`` (missing ones as null) followed by year, month and day. One
-    shuffle, on the key.
+    shuffle, on the key. With ``batch_col``, every batch is curated on its own (one winner per
+    key and batch) in the same single pass, and the batch column is kept last.
     """
-    shaped = select_fields(df, fields)
+    within = [batch_col] if batch_col else []
+    shaped = select_fields(df, [*fields, *within])
     shaped = parse_event_time(shaped, time_col)
     shaped = drop_unkeyable(shaped, key, time_col)
     shaped = cast_measures(shaped)
     if "category" in shaped.columns:
         shaped = normalize_category(shaped)
-    shaped = keep_earliest(shaped, key, time_col)
-    return derive_partitions(shaped, time_col).select(*fields, *orders.PARTITION_COLUMNS)
+    shaped = keep_earliest(shaped, key, time_col, within=within)
+    return derive_partitions(shaped, time_col).select(*fields, *orders.PARTITION_COLUMNS, *within)
 
 
 def clean_rows(df: DataFrame, fields: Sequence[str] = tuple(orders.RAW_FIELDS)) -> DataFrame:

@@ -22,7 +22,7 @@ from lakecurate.operators.curate import curate, keep_earliest
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import (
     day_bytes,
-    earliest_winners,
+    unseen_rows,
     write_curated,
     write_curated_idempotent,
     write_days_sized,
@@ -304,26 +304,19 @@ def replay_by_arrival_day(
     curated_path: str,
     arrival_col: str = "arrival_time",
 ) -> DataFrame:
-    """Replay the raw zone one arrival day at a time, ascending, through the idempotent append.
+    """Replay the raw zone one arrival day at a time, ascending, as daily runs would.
 
-    Each day's rows are curated alone, rows breaking the row rules are dropped, and orders not
-    yet in the curated folder are appended (one append per day, as daily runs would). Returns
-    every appended row with its batch_day.
+    Each arrival day's rows are curated alone, rows breaking the row rules are dropped, and an
+    order is appended by the first day that gives it a passing row, unless it was already
+    published. All days are curated in one pass (one winner per order and day, one shuffle),
+    then the appends run one per day in date order. Returns every appended row with its
+    batch_day.
     """
-    day_list = [
-        r[0] for r in raw.select(utc_date(F.col(arrival_col)).alias("d")).distinct().orderBy("d").collect()
-    ]
-    appended = []
-    for day in day_list:
-        lo = _dt.datetime.combine(day, _dt.time(), tzinfo=_dt.timezone.utc)
-        hi = lo + _dt.timedelta(days=1)
-        batch = raw.where((F.col(arrival_col) >= F.lit(lo)) & (F.col(arrival_col) < F.lit(hi)))
-        passing = curate(batch).where(quality.passes_row_rules())
-        added = write_curated_idempotent(spark, passing, curated_path)
-        appended.append(added.withColumn("batch_day", F.lit(day)))
-    if not appended:
-        return curate(raw).withColumn("batch_day", F.lit(None).cast("date")).limit(0)
-    out = appended[0]
-    for part in appended[1:]:
-        out = out.unionByName(part)
-    return out
+    batched = raw.withColumn("batch_day", utc_date(F.col(arrival_col)))
+    passing = curate(batched, batch_col="batch_day").where(quality.passes_row_rules())
+    first = keep_earliest(passing, orders.KEY, "batch_day", [F.col("batch_day").asc()])
+    appended = unseen_rows(spark, first, curated_path).checkpoint(eager=True)
+    days = [r[0] for r in appended.select("batch_day").distinct().orderBy("batch_day").collect()]
+    for day in days:
+        write_curated(appended.where(F.col("batch_day") == F.lit(day)).drop("batch_day"), curated_path)
+    return appended
