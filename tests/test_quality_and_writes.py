@@ -132,3 +132,31 @@ def test_type_change_is_refused_before_writing(spark, scratch):
     with pytest.raises(jobs.SchemaChangeError):
         jobs.append_evolving(spark, changed, db, "curated")
     assert spark.table(f"{db}.curated").count() == before
+
+
+def test_empty_raw_folder_gives_empty_table_and_only_row_count_fails(spark, scratch):
+    import os as _os
+
+    from lakecurate.sources.raw import read_raw_json
+
+    _os.makedirs(f"{scratch}/raw/events")
+    raw = read_raw_json(spark, f"{scratch}/raw/events")
+    assert raw.count() == 0
+    with pytest.raises(quality.QualityGateError) as err:
+        jobs.run_curation(spark, raw, f"{scratch}/curated", f"{scratch}/history")
+    assert err.value.failed_rules == [orders.RULE_ROW_COUNT]
+
+
+def test_raw_json_round_trip_keeps_text_and_nulls(spark, scratch):
+    from lakecurate.sources.raw import land_records, read_raw_json
+
+    records = raw_frame(
+        spark,
+        [order("1", category="books\t", coupon_code="x" * 5000), order("2", customer_id=None, country="caf\u00e9")],
+        with_arrival=True,
+    )
+    land_records(records, f"{scratch}/events")
+    back = {r["order_id"]: r for r in read_raw_json(spark, f"{scratch}/events").collect()}
+    assert back["1"]["category"] == "books\t" and len(back["1"]["coupon_code"]) == 5000
+    assert back["2"]["customer_id"] is None and back["2"]["country"] == "caf\u00e9"
+    assert back["1"]["source_file"].split("/events/")[1].startswith("year=2026/month=06/day=25/")
