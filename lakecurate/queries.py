@@ -19,6 +19,7 @@ from lakecurate import orders
 from lakecurate.operators import approx, curate as cur, customers, history, quality, raw_audit, reports, storage
 from lakecurate.operators.curate import CLEAN_ROWS_SQL as _CLEAN_SQL
 from lakecurate.operators.curate import CURATED_ROWS_SQL as _CURATED_SQL
+from lakecurate.operators.curate import PARSED_TIME_SQL as _PARSED_TIME_SQL
 from lakecurate.operators.quality import AMOUNT_FAILS_SQL as _AMOUNT_FAILS
 from lakecurate.operators.quality import CATEGORY_FAILS_SQL as _CATEGORY_FAILS
 from lakecurate.operators.quality import DQ_REPORT_SQL as _DQ_REPORT_SQL
@@ -85,6 +86,23 @@ def curate(spark: SparkSession, d: str) -> DataFrame:
     return cur.curate(_events(spark, d))
 
 
+def drop_unkeyable(spark: SparkSession, d: str) -> DataFrame:
+    """Raw records with a typed event time, keeping only rows with an order id and a valid time."""
+    typed = cur.parse_event_time(_events(spark, d).select(*orders.RAW_FIELDS))
+    return cur.drop_unkeyable(typed)
+
+
+def derive_partitions(spark: SparkSession, d: str) -> DataFrame:
+    """Keyable raw records with the integer UTC year, month and day of their event time."""
+    keyed = drop_unkeyable(spark, d).select(orders.KEY, orders.TIME)
+    return cur.derive_partitions(keyed)
+
+
+def scan_curated_day(spark: SparkSession, d: str) -> DataFrame:
+    """One day of the curated table, selected on its integer partition keys."""
+    return reports.one_day(_curated(spark, d), *REPORT_DAY)
+
+
 # ---- reports -----------------------------------------------------------------------------
 
 
@@ -196,6 +214,19 @@ def dq_report(spark: SparkSession, d: str) -> DataFrame:
     return quality.rule_report(cur.curate(_events(spark, d)))
 
 
+def dq_bounds(spark: SparkSession, d: str) -> DataFrame:
+    """The two bound rules (amount >= 0, quantity > 0) on curated rows: rows checked and failing."""
+    curated = cur.curate(_events(spark, d))
+    report = quality.rule_report(curated, [quality.amount_bound(), quality.quantity_bound()])
+    return report.select("rule", "rows_checked", "rows_failed", "outcome")
+
+
+def dq_row_count(spark: SparkSession, d: str) -> DataFrame:
+    """The row-count rule on curated rows."""
+    report = quality.rule_report(cur.curate(_events(spark, d)), [quality.row_count_positive()])
+    return report.select("rule", "rows_checked", "outcome")
+
+
 def quarantine_bad_rows(spark: SparkSession, d: str) -> DataFrame:
     _, bad = quality.quarantine(cur.curate(_events(spark, d)))
     return bad
@@ -591,6 +622,31 @@ def inject_violations(spark: SparkSession, d: str) -> DataFrame:
     return inject(df, rid, 0.03, 42).select(*orders.LEGACY_CURATED_COLUMNS)
 
 
+def _generation_plan(spark: SparkSession, d: str) -> tuple[int, _dt.datetime]:
+    """Size and clock for generated orders: as many as the curated table holds, at its latest event."""
+    row = _curated(spark, d).agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("t")).first()
+    now = row["t"] or _dt.datetime(2026, 6, 25, tzinfo=_dt.timezone.utc)
+    if now.tzinfo is None:
+        now = now.astimezone()
+    return int(row["n"]), now.astimezone(_dt.timezone.utc)
+
+
+def generate_orders(spark: SparkSession, d: str) -> DataFrame:
+    """Valid synthetic orders (seed 42), as many as the curated table holds, at its latest event time."""
+    from lakecurate.operators.synthetic import generate_orders as generate
+
+    n, now = _generation_plan(spark, d)
+    return generate(spark, n, seed=42, now=now).drop("_row_id")
+
+
+def generate_dirty_batch(spark: SparkSession, d: str) -> DataFrame:
+    """Synthetic orders sized like the curated table, with 5% duplicates and 2% null keys (seed 42)."""
+    from lakecurate.operators.synthetic import generate_dirty_batch as generate
+
+    n, now = _generation_plan(spark, d)
+    return generate(spark, n, seed=42, dup_rate=0.05, null_rate=0.02, now=now)
+
+
 # ---- streams -----------------------------------------------------------------------------
 #
 # The table's Parquet file is read as a file stream; a stream over a folder of arriving files
@@ -766,3 +822,19 @@ STREAM_DEDUP_WITHIN_WATERMARK_SQL = f"""WITH RECURSIVE k AS (
   FROM walk w JOIN k ON k.order_id = w.order_id AND k.rn = w.rn + 1
 )
 SELECT k.order_id, k.event_time, k.arrival_time, k.source_file FROM walk JOIN k USING (order_id, rn) WHERE kept"""
+
+DROP_UNKEYABLE_SQL = f"""SELECT order_id, event_time, customer_id, category, quantity, unit_price, amount, currency, country,
+  payment_method, coupon_code
+FROM (SELECT * REPLACE ({_PARSED_TIME_SQL} AS event_time) FROM order_events)
+WHERE order_id IS NOT NULL AND event_time IS NOT NULL"""
+
+DERIVE_PARTITIONS_SQL = f"""SELECT order_id, event_time, year(event_time AT TIME ZONE 'UTC')::INTEGER AS year,
+  month(event_time AT TIME ZONE 'UTC')::INTEGER AS month, day(event_time AT TIME ZONE 'UTC')::INTEGER AS day
+FROM ({DROP_UNKEYABLE_SQL})"""
+
+SCAN_CURATED_DAY_SQL = "SELECT * FROM curated_orders WHERE year = 2026 AND month = 6 AND day = 12"
+
+DQ_BOUNDS_SQL = f"""SELECT rule, rows_checked, rows_failed, outcome FROM ({_DQ_REPORT_SQL})
+WHERE rule IN ('ColumnValues "amount" >= 0', 'ColumnValues "quantity" > 0')"""
+
+DQ_ROW_COUNT_SQL = f"SELECT rule, rows_checked, outcome FROM ({_DQ_REPORT_SQL}) WHERE rule = 'RowCount > 0'"

@@ -68,6 +68,11 @@ CASES += [
     (Q.order_lineage, RA.ORDER_LINEAGE_SQL),
     (Q.discover_raw, RA.DISCOVER_RAW_SQL),
     (Q.curated_publish_lag, RA.PUBLISH_LAG_SQL),
+    (Q.drop_unkeyable, Q.DROP_UNKEYABLE_SQL),
+    (Q.derive_partitions, Q.DERIVE_PARTITIONS_SQL),
+    (Q.scan_curated_day, Q.SCAN_CURATED_DAY_SQL),
+    (Q.dq_bounds, Q.DQ_BOUNDS_SQL),
+    (Q.dq_row_count, Q.DQ_ROW_COUNT_SQL),
     (Q.apply_column_policies, G.APPLY_COLUMN_POLICIES_SQL),
     (Q.policy_column_check, G.POLICY_COLUMN_CHECK_SQL),
     (Q.dq_column_profile, P.DQ_COLUMN_PROFILE_SQL),

@@ -101,3 +101,15 @@ def test_inject_violations_exact_count(spark):
     assert sum(altered(r) for r in out) == 30
     again = G.inject_violations(src.repartition(3), F.col("_row_id").cast("string"), 0.03, 42)
     assert _multiset(again) == Counter(tuple(r) for r in out)
+
+
+def test_generation_is_sized_from_the_curated_table(spark, sf001):
+    from lakecurate import queries as Q
+
+    n = spark.read.parquet(f"{sf001}/curated_orders.parquet").count()
+    clean = Q.generate_orders(spark, sf001)
+    assert clean.count() == n and clean.select("order_id").distinct().count() == n
+    dirty = Q.generate_dirty_batch(spark, sf001).collect()
+    assert len(dirty) == n + math.floor(n * 0.05)
+    nulled = sum(r["order_id"] is None or r["event_time"] is None for r in dirty) / len(dirty)
+    assert abs(nulled - 0.02) <= 4 * math.sqrt(0.0196 / len(dirty))
