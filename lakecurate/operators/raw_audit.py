@@ -213,10 +213,6 @@ def scan_raw_json(lines: DataFrame, fields=tuple(orders.LINE_FIELDS)) -> DataFra
     return parsed.select("source_file", "line_no", *[F.col(f"_line.{f}").alias(f) for f in fields])
 
 
-def line_error_type() -> F.Column:
-    return F.col("_line.kind")
-
-
 def schema_drift_report(lines: DataFrame) -> DataFrame:
     """Per top-level field of object lines: first/last arrival day, lines, null lines, types."""
     parsed = classify_lines(lines).where(F.col("_line.kind") == OBJECT)

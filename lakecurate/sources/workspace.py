@@ -42,22 +42,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
-
-
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Data file paths below a folder (recursive), skipping hidden and metadata files."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    it = fs.listFiles(hpath, True)
-    out = []
-    while it.hasNext():
-        p = it.next().getPath()
-        name = p.getName()
-        if name.startswith((".", "_")) or "/_" in p.toString().split(path, 1)[-1]:
-            continue
-        if name.endswith(suffix):
-            out.append(p.toString())
-    return out
