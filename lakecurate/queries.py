@@ -427,7 +427,9 @@ def export_results(spark: SparkSession, d: str) -> DataFrame:
 
     ws = _workspace(spark, "export-results")
     target = f"{ws}/query-results/revenue_by_category"
-    export_csv(revenue_by_category(spark, d), target)
+    # Money as a two-decimal number, so large sums are not written in scientific notation.
+    report = revenue_by_category(spark, d).withColumn("revenue", F.col("revenue").cast("decimal(38,2)"))
+    export_csv(report, target)
     return read_csv(spark, target, "category string, orders bigint, revenue double")
 
 
