@@ -44,3 +44,12 @@ def test_rule_report_is_one_pass_over_curated_rows(spark, sf001):
 
     plan = _plan(rule_report(curate(spark.read.parquet(f"{sf001}/order_events.parquet"))))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_settings_are_sized_from_the_input(spark, sf001):
+    from lakecurate.plans import settings
+
+    conf = settings.for_input(spark, [f"{sf001}/order_events.parquet"], cores=4, partition_bytes=1024)
+    size = settings.input_bytes(spark, [f"{sf001}/order_events.parquet"])
+    assert int(conf["spark.sql.shuffle.partitions"]) == max(8, -(-size * 3 // 1024))
+    assert conf["spark.sql.adaptive.enabled"] == "true"
