@@ -122,38 +122,47 @@ def order_report(spark: SparkSession, d: str) -> DataFrame:
 
 
 def daily_revenue_by_category(spark: SparkSession, d: str) -> DataFrame:
+    """Orders and exact revenue per category for every day of the curated table."""
     return reports.daily_revenue_by_category(_curated(spark, d))
 
 
 def daily_volume_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Orders and exact mean items per country for every day of the curated table."""
     return reports.daily_volume_by_country(_curated(spark, d))
 
 
 def daily_order_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per event date: rows, distinct orders and customers, revenue, mean items, repeated rows."""
     return reports.daily_order_summary(_curated(spark, d))
 
 
 def category_moving_average(spark: SparkSession, d: str) -> DataFrame:
+    """Daily revenue per category over a dense calendar with a trailing seven-day mean."""
     return reports.category_moving_average(_curated(spark, d))
 
 
 def revenue_rollup(spark: SparkSession, d: str) -> DataFrame:
+    """Orders and revenue by country and category, with country subtotals and a grand total."""
     return reports.revenue_rollup(_curated(spark, d))
 
 
 def payment_mix_by_country(spark: SparkSession, d: str) -> DataFrame:
+    """Share of rows per payment method within each country."""
     return reports.payment_mix_by_country(_curated(spark, d))
 
 
 def daily_volume_outliers(spark: SparkSession, d: str) -> DataFrame:
+    """Days whose row count departs from the typical day by a median/MAD robust z-score."""
     return reports.daily_volume_outliers(_curated(spark, d))
 
 
 def amount_mismatch(spark: SparkSession, d: str) -> DataFrame:
+    """Curated rows whose amount is not quantity times unit price to the cent."""
     return reports.amount_mismatch(_curated(spark, d))
 
 
 def masked_amount_leak(spark: SparkSession, d: str) -> DataFrame:
+    """Per day, how many hidden amounts can be rebuilt from the columns analysts still see."""
     return reports.masked_amount_leak(_curated(spark, d))
 
 
@@ -161,22 +170,27 @@ def masked_amount_leak(spark: SparkSession, d: str) -> DataFrame:
 
 
 def customer_order_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Per customer: rows, distinct orders, exact revenue, first and last order time."""
     return customers.customer_order_stats(_curated(spark, d))
 
 
 def top_customers_by_revenue(spark: SparkSession, d: str) -> DataFrame:
+    """The ten customers with the highest revenue, ranked."""
     return customers.top_customers_by_revenue(_curated(spark, d))
 
 
 def customer_skew_report(spark: SparkSession, d: str) -> DataFrame:
+    """Customers holding more than 1% of raw records: the keys that skew joins and groupings."""
     return customers.customer_skew_report(_events(spark, d))
 
 
 def first_order_cohorts(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct active customers per first-order month and activity month."""
     return customers.first_order_cohorts(_curated(spark, d))
 
 
 def repeat_customer_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Per day, the share of ordering customers who had ordered on an earlier day."""
     return customers.repeat_customer_rate(_curated(spark, d))
 
 
@@ -184,14 +198,17 @@ def repeat_customer_rate(spark: SparkSession, d: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and an HLL++ estimate of distinct customers per arrival day (1% relative error)."""
     return approx.approx_distinct_per_day(_events(spark, d), "customer_id", "arrival_time")
 
 
 def approx_amount_quantiles(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and GK-summary p50, p90, p99 of amount per category."""
     return approx.approx_quantiles(_curated(spark, d), "category", "amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 
 def approx_duplicate_ratio(spark: SparkSession, d: str) -> DataFrame:
+    """Keyed raw rows, an HLL++ estimate of distinct order ids, and the implied repeat share."""
     return approx.approx_duplicate_ratio(_events(spark, d))
 
 
@@ -199,18 +216,22 @@ def approx_duplicate_ratio(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dq_complete(spark: SparkSession, d: str) -> DataFrame:
+    """Completeness of order_id and event_time over raw records, where it can fail."""
     return quality.completeness(_events(spark, d))
 
 
 def dq_unique(spark: SparkSession, d: str) -> DataFrame:
+    """Exact uniqueness of order_id over raw records, where it can fail."""
     return quality.uniqueness(_events(spark, d))
 
 
 def dq_allowed_values(spark: SparkSession, d: str) -> DataFrame:
+    """Curated category values outside the five allowed ones, with their row counts."""
     return quality.allowed_values_violations(cur.curate(_events(spark, d)))
 
 
 def dq_report(spark: SparkSession, d: str) -> DataFrame:
+    """The seven-rule report on the curated rows: outcome, reason and counts per rule."""
     return quality.rule_report(cur.curate(_events(spark, d)))
 
 
@@ -228,15 +249,18 @@ def dq_row_count(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Curated rows breaking a row rule, each with the rules it breaks."""
     _, bad = quality.quarantine(cur.curate(_events(spark, d)))
     return bad
 
 
 def dq_row_violations(spark: SparkSession, d: str) -> DataFrame:
+    """Raw rows failing each check, per arrival day, before deduplication."""
     return raw_audit.row_violations(_events(spark, d))
 
 
 def dq_column_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Rows, nulls and exact distinct values of every curated column."""
     from lakecurate.operators.profile import column_profile
 
     return column_profile(cur.curate(_events(spark, d)))
@@ -246,22 +270,27 @@ def dq_column_profile(spark: SparkSession, d: str) -> DataFrame:
 
 
 def dq_history_trend(spark: SparkSession, d: str) -> DataFrame:
+    """Daily failure rate of each rule over the published outcome history."""
     return history.dq_history_trend(_outcomes(spark, d))
 
 
 def dq_failure_streaks(spark: SparkSession, d: str) -> DataFrame:
+    """Per context and rule: evaluations, longest and current run of failures."""
     return history.dq_failure_streaks(_outcomes(spark, d))
 
 
 def ruleset_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Runs whose evaluated ruleset differs from the previous run in their context."""
     return history.ruleset_changes(_outcomes(spark, d))
 
 
 def dq_metrics_extract(spark: SparkSession, d: str) -> DataFrame:
+    """Published rule metrics flattened to one row per run, rule and metric."""
     return history.dq_metrics_extract(_outcomes(spark, d))
 
 
 def run_gate_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per published run: rules, failed rules, whether the gate passed, completeness."""
     return history.run_gate_history(_outcomes(spark, d))
 
 
@@ -269,22 +298,27 @@ def run_gate_history(spark: SparkSession, d: str) -> DataFrame:
 
 
 def retention_plan(spark: SparkSession, d: str) -> DataFrame:
+    """Each stored object labelled keep, cool or expire by its zone's ageing rule."""
     return storage.retention_plan(_objects(spark, d), LISTING_AS_OF)
 
 
 def small_files_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per curated day in the storage listing: files, bytes, small files, folder spellings."""
     return storage.small_files_report(_objects(spark, d))
 
 
 def compaction_plan(spark: SparkSession, d: str) -> DataFrame:
+    """Curated days worth compacting, with the number of files each should end with."""
     return storage.compaction_plan(_objects(spark, d))
 
 
 def storage_by_zone(spark: SparkSession, d: str) -> DataFrame:
+    """Objects, bytes and empty objects per bucket, top-level prefix and storage class."""
     return storage.storage_by_zone(_objects(spark, d))
 
 
 def partition_manifest(spark: SparkSession, d: str) -> DataFrame:
+    """Zero-padded day partition path of every curated day with its row count."""
     return storage.partition_manifest(_curated(spark, d), prefix="curated///", padded=True)
 
 
@@ -292,34 +326,42 @@ def partition_manifest(spark: SparkSession, d: str) -> DataFrame:
 
 
 def late_arrival_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per arrival day: rows, timed, late and cross-day rows, and the largest lag."""
     return raw_audit.late_arrival_report(_events(spark, d))
 
 
 def duplicate_delivery_report(spark: SparkSession, d: str) -> DataFrame:
+    """Per arrival day: rows, redelivered repeats of earlier records, distinct ids."""
     return raw_audit.duplicate_delivery_report(_events(spark, d))
 
 
 def ingest_lag_stats(spark: SparkSession, d: str) -> DataFrame:
+    """Exact nearest-rank p50, p99 and max delivery lag per arrival day."""
     return raw_audit.ingest_lag_stats(_events(spark, d))
 
 
 def arrival_event_day_matrix(spark: SparkSession, d: str) -> DataFrame:
+    """Keyable raw rows counted by event date and arrival day, with days late."""
     return raw_audit.arrival_event_day_matrix(_events(spark, d))
 
 
 def schema_drift_report(spark: SparkSession, d: str) -> DataFrame:
+    """Top-level fields of JSON object lines: when seen, how often null, which types."""
     return raw_audit.schema_drift_report(_lines(spark, d))
 
 
 def parse_error_rate(spark: SparkSession, d: str) -> DataFrame:
+    """Per arrival day: lines that are not JSON, not objects, or objects lacking order fields."""
     return raw_audit.parse_error_rate(_lines(spark, d))
 
 
 def raw_curated_reconciliation(spark: SparkSession, d: str) -> DataFrame:
+    """Per event date: raw orders, published orders, missing, moved and published-only."""
     return raw_audit.raw_curated_reconciliation(_events(spark, d), _curated(spark, d))
 
 
 def order_lineage(spark: SparkSession, d: str) -> DataFrame:
+    """For each curated order, the raw file, arrival and copies of the row that won."""
     return raw_audit.order_lineage(_events(spark, d))
 
 
