@@ -250,8 +250,9 @@ def dedup_first_arrival(
         kept = kept.checkpoint(eager=True)
         release(cached)
         kept.select(*_KEPT_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-        batch_max = kept.agg(F.max("_a")).first()[0]
-        seen = max(x for x in (batch_max, previous[2] if previous else None) if x is not None) if (batch_max or previous) else None
+        # The largest arrival seen so far drives the release of old ids from the state.
+        arrivals = [keyable.agg(F.max("_a")).first()[0], previous[2] if previous else None]
+        seen = max((a for a in arrivals if a is not None), default=None)
         fresh = kept.groupBy(orders.KEY).agg(F.max("_a").alias("last_us"))
         state = fresh if last_kept is None else last_kept.unionByName(fresh).groupBy(orders.KEY).agg(F.max("last_us").alias("last_us"))
         if seen is not None:
