@@ -14,7 +14,7 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_curate_shuffles_once_with_partial_top1_and_no_python(spark, sf001):
+def test_curate_shuffles_once_with_a_partial_first_row_limit_and_no_python(spark, sf001):
     plan = _plan(Q.curate(spark, sf001))
     assert plan.count("Exchange") == 1
     assert "WindowGroupLimit" in plan and "Partial" in plan
