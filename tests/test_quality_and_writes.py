@@ -160,3 +160,28 @@ def test_raw_json_round_trip_keeps_text_and_nulls(spark, scratch):
     assert back["1"]["category"] == "books\t" and len(back["1"]["coupon_code"]) == 5000
     assert back["2"]["customer_id"] is None and back["2"]["country"] == "caf\u00e9"
     assert back["1"]["source_file"].split("/events/")[1].startswith("year=2026/month=06/day=25/")
+
+
+def _location(spark, db, table, day):
+    info = spark.sql(f"DESCRIBE FORMATTED {db}.{table} PARTITION (year=2026, month=6, day={day})").collect()
+    return [r[1] for r in info if r[0] == "Location"][0]
+
+
+def test_merge_rewrites_only_changed_days(spark, scratch):
+    path = f"{scratch}/curated"
+    db = "lakecurate_test_merge"
+    published = curate(raw_frame(spark, [order("1", "2026-06-24T10:00:00"), order("2", "2026-06-25T10:00:00"), order("3", "2026-06-26T10:00:00")]))
+    write_curated(published.select(*orders.LEGACY_CURATED_COLUMNS), path)
+    catalog.register_curated(spark, path, db, "curated", replace=True)
+    before = {d: _location(spark, db, "curated", d) for d in (24, 25, 26)}
+    # order 3 gets an earlier event on the 25th; order 1 a later one (ignored)
+    incoming = curate(raw_frame(spark, [order("3", "2026-06-25T08:00:00"), order("1", "2026-06-24T12:00:00")]))
+    merged = jobs.merge_keep_earliest(spark, incoming, f"{scratch}/v1", db, "curated")
+    assert sorted((r["order_id"], r["day"]) for r in merged.collect()) == [("1", 24), ("2", 25), ("3", 25)]
+    assert _location(spark, db, "curated", 24) == before[24]
+    assert _location(spark, db, "curated", 25) != before[25]
+    days = {r["partition"] for r in catalog.show_partitions(spark, db, "curated").collect()}
+    assert days == {"year=2026/month=6/day=24", "year=2026/month=6/day=25"}
+    # merging the same input again changes nothing
+    again = jobs.merge_keep_earliest(spark, incoming, f"{scratch}/v2", db, "curated")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
