@@ -39,9 +39,10 @@ def event_time_expr(name: str, dtype: DataType) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, independent of spark.sql.session.timeZone."""
-    return F.date_from_unix_date(
-        F.call_function("div", F.unix_micros(ts), F.lit(_MICROS_PER_DAY)).cast("int")
-    )
+    micros = F.unix_micros(ts)
+    day = F.lit(_MICROS_PER_DAY)
+    # Floor division, also for instants before 1970.
+    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
 
 
 def utc_parts(ts: Column) -> dict[str, Column]:
