@@ -48,14 +48,22 @@ def run_curation(
     context: str = "curated_etl",
     run_id: str | None = None,
     rules: Sequence[quality.Rule] | None = None,
+    staging: str = "persist",
 ) -> DataFrame:
     """Curate raw records, evaluate the ruleset once, publish outcomes, gate, append unseen orders.
 
     Returns the rule report. If any rule fails, the outcomes are still published, nothing is
     written and :class:`~lakecurate.operators.quality.QualityGateError` is raised (it carries
     the report). Re-running over the same raw data appends nothing.
+
+    The curated result is evaluated and written from one staged copy: ``"persist"`` caches it
+    on the executors (lost blocks are recomputed from the raw scan), ``"checkpoint"`` writes it
+    once to the shared checkpoint folder, so a lost executor costs no recomputation.
     """
-    curated = curate(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    if staging == "checkpoint":
+        curated = curate(raw).checkpoint(eager=True)
+    else:
+        curated = curate(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = quality.collect_report(quality.rule_report(curated, rules))
         quality.publish(quality.history_rows(spark, rows, context, run_id), history_path)

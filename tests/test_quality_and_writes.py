@@ -185,3 +185,11 @@ def test_merge_rewrites_only_changed_days(spark, scratch):
     # merging the same input again changes nothing
     again = jobs.merge_keep_earliest(spark, incoming, f"{scratch}/v2", db, "curated")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_checkpoint_staging_gives_the_same_report(spark, scratch):
+    raw = raw_frame(spark, [order("1"), order("2", "2026-06-26T01:00:00")])
+    a = jobs.run_curation(spark, raw, f"{scratch}/a", f"{scratch}/ha").collect()
+    b = jobs.run_curation(spark, raw, f"{scratch}/b", f"{scratch}/hb", staging="checkpoint").collect()
+    assert a == b
+    assert read_curated(spark, f"{scratch}/b").count() == 2
