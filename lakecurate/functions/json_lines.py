@@ -10,14 +10,20 @@ and a flat projection; all grouping and writing stays in Spark.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate import orders
 
+# Ship this module's parsing code with the UDF itself, so Python workers need not have the
+# package installed (the rest of the package runs on the JVM and on the Spark driver only).
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NOT_JSON = "not_json"
 NOT_OBJECT = "not_object"
 OBJECT = "object"
