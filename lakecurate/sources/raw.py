@@ -24,22 +24,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_raw_json(spark: SparkSession, path: str, fields=tuple(orders.RAW_FIELDS)) -> DataFrame:
+def read_raw_json(
+    spark: SparkSession, path: str, fields=tuple(orders.RAW_FIELDS), infer: bool = False
+) -> DataFrame:
     """All plain or gzip JSON lines below ``path`` as records with every field as text.
 
-    Folder partitions are ignored (recursive file lookup). ``primitivesAsString`` keeps numbers
-    as written text; unknown fields are not read.
+    Folder partitions are ignored (recursive file lookup). By default the known fields are read
+    with a fixed all-text schema (no inference pass, and an empty folder reads as empty). With
+    ``infer``, the schema is inferred with every value as text, so fields added later appear as
+    new columns (older records read them as null).
     """
-    return (
+    reader = (
         spark.read.option("recursiveFileLookup", "true")
         .option("primitivesAsString", "true")
         .option("allowNonNumericNumbers", "false")
         .option("allowSingleQuotes", "false")
         .option("mode", "PERMISSIVE")
-        .schema(raw_text_schema(fields))
-        .json(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
     )
+    if not infer:
+        reader = reader.schema(raw_text_schema(fields))
+    return reader.json(path).withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def write_raw_json(records: DataFrame, path: str, fields=tuple(orders.RAW_FIELDS), compression: str = "gzip") -> None:

@@ -48,11 +48,14 @@ def _trigger(writer, available_now: bool, processing_time: str | None = None):
 # ---- landing -----------------------------------------------------------------------------
 
 
-def land_lines(lines: DataFrame, raw_root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+def land_lines(
+    lines: DataFrame, raw_root: str, checkpoint: str, available_now: bool = False, max_records_per_file: int = 1_000_000
+) -> StreamingQuery:
     """Land delivery lines byte for byte as gzip text under zero-padded arrival-day folders.
 
     Nothing is parsed, filtered or deduplicated. Files flush each trigger (60 s of processing
-    time by default; a source may also cap a trigger's input bytes). The file sink's log makes
+    time by default; a source may also cap a trigger's input bytes). gzip files cannot be split
+    by readers, so each is capped at ``max_records_per_file`` lines. The file sink's log makes
     the landing exactly-once across restarts; batch readers of ``raw_root`` must not write there.
     """
     parts = padded_arrival_parts(F.col("arrival_time"))
@@ -63,6 +66,7 @@ def land_lines(lines: DataFrame, raw_root: str, checkpoint: str, available_now:
         .option("checkpointLocation", checkpoint)
         .option("compression", "gzip")
         .option("lineSep", "\n")
+        .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*DAY)
     )
     return _trigger(writer, available_now).start()

@@ -193,3 +193,14 @@ def test_checkpoint_staging_gives_the_same_report(spark, scratch):
     b = jobs.run_curation(spark, raw, f"{scratch}/b", f"{scratch}/hb", staging="checkpoint").collect()
     assert a == b
     assert read_curated(spark, f"{scratch}/b").count() == 2
+
+
+def test_inferred_raw_schema_picks_up_added_fields(spark, scratch):
+    from lakecurate.sources.raw import land_records, read_raw_json
+
+    records = raw_frame(spark, [order("1"), order("2", coupon_code="SPRING")], with_arrival=True)
+    land_records(records, f"{scratch}/events", fields=tuple(orders.RAW_FIELDS))
+    inferred = read_raw_json(spark, f"{scratch}/events", infer=True)
+    assert "coupon_code" in inferred.columns
+    assert {r["order_id"]: r["coupon_code"] for r in inferred.collect()} == {"1": None, "2": "SPRING"}
+    assert dict(inferred.dtypes)["quantity"] == "string"
