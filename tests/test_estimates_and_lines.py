@@ -57,6 +57,7 @@ def test_nearest_rank_percentiles_match_brute_force(spark):
 
 
 def test_strict_json_lines():
+    # Lines made up for the test, including deliberately broken ones.
     assert parse_line('{"a": 1} x')[0] == "not_json"
     assert parse_line('{"a": NaN}')[0] == "not_json"
     assert parse_line("{'a': 1}")[0] == "not_json"
@@ -73,6 +74,7 @@ def test_scan_keeps_numbers_as_written(spark):
     schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
                            T.StructField("arrival_time", T.TimestampType()), T.StructField("payload", T.StringType())])
     t = dt.datetime(2026, 6, 1, tzinfo=UTC)
+    # Delivery lines made up for the test.
     lines = spark.createDataFrame(
         [
             ("f", 1, t, '{"order_id": "caf\\u00e9", "quantity": 2.7, "amount": 880.60, "unit_price": 3000000000, "currency": true, "notes": "x"}'),
