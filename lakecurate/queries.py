@@ -698,9 +698,14 @@ def generate_dirty_batch(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _stream_of(spark: SparkSession, d: str, name: str, **options) -> DataFrame:
+    """A table read as a file stream, whether it is one Parquet file or a folder of them."""
+    from lakecurate.sources.workspace import is_directory
     from lakecurate.streaming.jobs import file_stream
 
     schema = read_table(spark, d, name).schema
+    table = f"{d.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, table):
+        return file_stream(spark, table, schema, **options)
     return file_stream(spark, d, schema, pattern=f"{name}.parquet", **options)
 
 
