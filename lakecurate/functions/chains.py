@@ -1,0 +1,34 @@
+"""Walking a short chain of first arrivals per key, for the few keys with long redelivery chains.
+
+Used by the streaming first-arrival dedup once its JVM rounds have left only a bounded number of
+rows per key: each key's remaining rows are then walked in order in one pandas call.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module's code with the function that uses it, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def walk_first_arrivals(window_us: int):
+    """A grouped-map function keeping, per key, each row that arrives more than ``window_us``
+    after the last kept one (``last_us`` holds the last kept arrival before these rows)."""
+
+    def walk(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["_a", "source_file", "_e"], kind="mergesort")
+        last = rows["last_us"].iloc[0]
+        last = None if pd.isna(last) else int(last)
+        keep = []
+        for i, arrival in enumerate(rows["_a"].to_numpy()):
+            if last is None or arrival - last > window_us:
+                keep.append(i)
+                last = int(arrival)
+        return rows.iloc[keep][["order_id", "event_time", "arrival_time", "source_file", "_a"]]
+
+    return walk

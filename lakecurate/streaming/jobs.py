@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecurate import orders
+from lakecurate.functions.chains import walk_first_arrivals
 from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT
 from lakecurate.functions.times import parse_iso_time, utc_date
 from lakecurate.operators import quality
-from lakecurate.operators.curate import curate
+from lakecurate.operators.curate import curate, keep_earliest
 from lakecurate.operators.raw_audit import classify_lines
 from lakecurate.sources.raw import padded_arrival_parts
 from lakecurate.sources.workspace import path_exists
@@ -164,54 +164,81 @@ def count_by_arrival_day(events: DataFrame, out_path: str, checkpoint: str, avai
 _KEPT_COLUMNS = ["order_id", "event_time", "arrival_time", "source_file"]
 
 
-def keep_first_arrivals(rows: DataFrame, last_kept: DataFrame | None, window_us: int) -> tuple[DataFrame, list[DataFrame]]:
+_WALKED_SCHEMA = "order_id string, event_time timestamp, arrival_time timestamp, source_file string, _a long"
+
+
+def _small_groups(pending: DataFrame, row_limit: int, key_limit: int) -> bool:
+    """Whether few keys are left, each with few rows: walking them in pandas is then cheap
+    (one Python call per key) and no key left is a hot one."""
+    stats = pending.groupBy("order_id").count().agg(F.count(F.lit(1)).alias("keys"), F.max("count").alias("rows")).first()
+    return stats["keys"] > 0 and stats["keys"] <= key_limit and stats["rows"] <= row_limit
+
+
+def keep_first_arrivals(
+    rows: DataFrame,
+    last_kept: DataFrame | None,
+    window_us: int,
+    scratch: str,
+    walk_limit: int = 10_000,
+    walk_keys: int = 100,
+) -> DataFrame:
     """Rows kept by first-arrival dedup: a row is dropped when a kept row of its key arrived at
     most ``window_us`` before it (ties in arrival by source_file, then event time).
 
     ``rows`` holds order_id, event_time, arrival_time, source_file and ``_a`` (arrival in
     microseconds); ``last_kept`` holds (order_id, last_us) from earlier batches. The chain of
     kept rows is peeled one link per round: each round keeps the first eligible row per key and
-    keeps only rows arriving after its window for the next round. Rounds are aggregations that
-    combine map-side, so a hot key never lands whole in one task; their number is the longest
-    chain in the batch (usually one or two). Returns the kept rows and the frames cached on the
-    way, to be released (:func:`release`) once the kept rows are materialised.
+    keeps only rows arriving after its window for the next round. Each round is a top-1 per key
+    that Spark cuts down map-side, so a hot key never lands whole in one task; their number is the longest
+    chain in the batch (usually one or two; one per day of a key redelivered every day).
+
+    Each round's kept rows and remaining rows are written as small Parquet tables under
+    ``scratch`` and read back, so no round's plan carries the plans of the rounds before it.
+    Once at most ``walk_keys`` keys are left with at most ``walk_limit`` rows each (after a round
+    or two only the few keys with long chains remain), the rest is walked per key in one grouped
+    pandas pass instead of one round per link; otherwise rounds go on.
     """
+    spark = rows.sparkSession
     pending = rows.select("order_id", "_a", "source_file", "event_time", "arrival_time")
     if last_kept is not None:
         pending = pending.join(last_kept, "order_id", "left")
     else:
         pending = pending.withColumn("last_us", F.lit(None).cast("long"))
-    kept_rounds = []
-    cached = []
+    kept_paths = []
+    round_no = 0
     while True:
+        if round_no > 0 and _small_groups(pending, walk_limit, walk_keys):
+            # Only keys with long chains are left, each with few rows: walk them in one pass.
+            walked = pending.withColumn("_e", F.unix_micros("event_time")).groupBy("order_id").applyInPandas(
+                walk_first_arrivals(window_us), _WALKED_SCHEMA
+            )
+            kept_path = f"{scratch}/round={round_no}/walked"
+            walked.write.mode("overwrite").parquet(kept_path)
+            kept_paths.append(kept_path)
+            break
         eligible = pending.where(F.col("last_us").isNull() | (F.col("_a") - F.col("last_us") > F.lit(window_us)))
-        first = eligible.groupBy("order_id").agg(
-            F.min(F.struct("_a", "source_file", F.unix_micros("event_time").alias("_e"), "event_time", "arrival_time")).alias("k")
-        ).select("order_id", "k.*").drop("_e")
-        first = first.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(first)
+        first = keep_earliest(
+            eligible.select("order_id", "_a", "source_file", "event_time", "arrival_time"),
+            order=[F.col("_a").asc(), F.col("source_file").asc(), F.col("event_time").asc()],
+        )
+        kept_path = f"{scratch}/round={round_no}/kept"
+        first.write.mode("overwrite").parquet(kept_path)
+        first = spark.read.parquet(kept_path)
         if first.isEmpty():
             break
-        kept_rounds.append(first)
-        pending = (
+        kept_paths.append(kept_path)
+        later = (
             eligible.join(first.select("order_id", F.col("_a").alias("_kept")), "order_id")
             .where(F.col("_a") - F.col("_kept") > F.lit(window_us))
             .select("order_id", "_a", "source_file", "event_time", "arrival_time", F.col("_kept").alias("last_us"))
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
-        cached.append(pending)
-    if not kept_rounds:
-        return rows.select(*_KEPT_COLUMNS, "_a").limit(0), cached
-    out = kept_rounds[0]
-    for part in kept_rounds[1:]:
-        out = out.unionByName(part)
-    return out.select(*_KEPT_COLUMNS, "_a"), cached
-
-
-def release(frames) -> None:
-    """Drop cached frames once their result has been written or checkpointed."""
-    for frame in frames:
-        frame.unpersist()
+        pending_path = f"{scratch}/round={round_no}/pending"
+        later.write.mode("overwrite").parquet(pending_path)
+        pending = spark.read.parquet(pending_path)
+        round_no += 1
+    if not kept_paths:
+        return rows.select(*_KEPT_COLUMNS, "_a").limit(0)
+    return spark.read.parquet(*kept_paths).select(*_KEPT_COLUMNS, "_a")
 
 
 def dedup_first_arrival(
@@ -250,9 +277,7 @@ def dedup_first_arrival(
         )
         previous = latest_state(batch_id)
         last_kept = spark.read.parquet(f"{state_path}/slot={previous[0]}/keys") if previous else None
-        kept, cached = keep_first_arrivals(keyable, last_kept, window_us)
-        kept = kept.checkpoint(eager=True)
-        release(cached)
+        kept = keep_first_arrivals(keyable, last_kept, window_us, f"{state_path}/rounds/batch={batch_id}")
         kept.select(*_KEPT_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         # The largest arrival seen so far drives the release of old ids from the state.
         arrivals = [keyable.agg(F.max("_a")).first()[0], previous[2] if previous else None]
