@@ -20,7 +20,7 @@ FIRST_BYTES, GROWTH = 64, 32
 
 def one_spaced(text: Column) -> Column:
     """A text with each run of ASCII white space replaced by one space; null counts as empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
 
 
 def exact_duplicates(docs: DataFrame, value: Column, folder: str, id_col: str = "doc_id", drop: Sequence[str] = ()) -> DataFrame:
@@ -29,8 +29,9 @@ def exact_duplicates(docs: DataFrame, value: Column, folder: str, id_col: str =
     Rows are equal when ``value``, a text computed from their columns, has the same bytes. Of equal
     rows the one with the smallest id is kept; of rows that repeat an id, any one; a null id counts
     as the largest. Columns in ``drop`` come out null: they are only carried as long as a row's
-    group is open. ``folder`` is a new shared folder for the rounds' results.
+    group is open. Columns of ``docs`` that have the name of a result are replaced. ``folder`` is a new shared folder for the rounds' results.
     """
+    docs = docs.drop("keep_id", "group_size", "kept", "_next", "_n", "_row", "_group", "_open", "_first")
     spark, columns = docs.sparkSession, docs.columns
     data = F.coalesce(value, F.lit("")).cast("binary")
     head = F.substring(data, 1, FIRST_BYTES)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakecurate.llm.words import combined, hashed_texts
 
 BUCKET_BITS = 14
-#: Target documents that the target model is fitted on, at most.
+#: Target documents that are used to fit and to size the selection, at most.
 FITTED_DOCUMENTS = 20_000
 #: Share of those that the selection is sized to keep, and how much noise counts against weight.
 TARGET_KEPT, TEMPERATURE = 0.999, 0.001
@@ -72,22 +72,24 @@ def importance(log_ratios: np.ndarray) -> Callable[[Column], Column]:
 
 
 def resample(docs: DataFrame, target_ids: DataFrame, folder: str, seed: int = 1) -> DataFrame:
-    """``docs`` (``doc_id``, ``text`` and any others) with ``weight`` and ``kept``.
+    """``docs`` (``doc_id``, ``text`` and any others) with ``weight`` and ``kept``, replacing such columns.
 
     ``target_ids`` names target documents (``doc_id``); the target model is fitted on at most 20,000
-    of them, in order of a hash. As many documents are kept as reach the weight that 99.9% of the
-    fitted ones reach (to within one in 100,000). Rows that repeat an id and text are drawn alike. Null texts count as
-    empty and weigh 0. Without target documents every document is kept. ``folder`` is a new shared
+    of them, in order of a hash: on one half, while the other half sets the size of the selection. As
+    many documents are kept as reach the weight that 99.9% of that half reach (to within one in
+    100,000). Rows that repeat an id and text are drawn alike. Null texts count as empty and weigh 0. Without target documents every document is kept. ``folder`` is a new shared
     folder for the weights of the first pass.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("weight", "kept")
     fitted = target_ids.select(F.col("doc_id").alias("_target")).where("_target is not null").distinct().orderBy(F.xxhash64("_target"), "_target").limit(FITTED_DOCUMENTS)
     marked = docs.select("doc_id", "text").join(F.broadcast(fitted), F.col("doc_id") == F.col("_target"), "left")
-    weight = importance(fit_log_ratios(marked, F.col("_target").isNotNull()))
+    # Half of the target documents fit the model; the others, new to it, show what such documents weigh.
+    half, named = F.pmod(F.xxhash64("_target", F.lit(seed)), F.lit(2)), F.col("_target").isNotNull()
+    weight = importance(fit_log_ratios(marked, named & (half == 0)))
 
     even = (F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(2**52)) + 0.5) / 2.0**52
     drawn = F.col("weight") - TEMPERATURE * F.log(-F.log(even))
-    scored = marked.select(F.col("_target").isNotNull().alias("target"), weight("text").alias("weight"), "doc_id").select("target", "weight", drawn.alias("drawn"))
+    scored = marked.select((named & (half == 1)).alias("target"), weight("text").alias("weight"), "doc_id").select("target", "weight", drawn.alias("drawn"))
     scored.write.parquet(f"{folder}/weights")
     scored = spark.read.schema(scored.schema).parquet(f"{folder}/weights")
     least = scored.where("target").agg(F.percentile_approx("weight", 1 - TARGET_KEPT, 100_000)).first()[0]

@@ -108,13 +108,14 @@ def even_targets(amounts: np.ndarray, evenness: float = EVENNESS, kept: float =
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``source``, ``lang``, others) with how each fares in the mix.
 
-    Adds ``words``, ``topic``, ``probability`` and ``kept``. Targets follow ``even_targets``. Of the
+    Adds ``words``, ``topic``, ``probability`` and ``kept``, replacing such columns. Targets follow ``even_targets``. Of the
     sources, languages and topics, those with most words have a target of their own and the rest
     share one; a null value is a value like any other. A document's draw depends only on its id.
     Texts without words, null ones too, have topic -1 and are kept with their combination's
     probability, or always if that has no words at all.
     """
     spark = docs.sparkSession
+    docs = docs.drop("words", "topic", "probability", "kept", "_text", *[f"_{d}" for d in VALUES])
     described = docs.withColumn("_text", words_and_topic(fit_topics(docs))("text")).withColumn("words", F.col("_text.words")).withColumn("topic", F.col("_text.topic")).drop("_text")
     cells = described.groupBy("source", "lang", "topic").agg(F.sum("words").alias("words"))
     names = {}

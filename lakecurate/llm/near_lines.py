@@ -19,7 +19,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     """Lines with words in them: their document, place, and text with single spaces."""
     text = F.coalesce(F.col("text"), F.lit(""))
     cut = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "raw"))
-    return cut.select("doc", "line", F.trim(F.regexp_replace("raw", r"\s+", " ")).alias("words")).where("words != ''")
+    return cut.select("doc", "line", F.trim(F.regexp_replace("raw", r"\s{2,}|[^\S ]", " ")).alias("words")).where("words != ''")
 
 
 def _identity(words: Column) -> Column:
@@ -125,6 +125,7 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
 
 def without_lines(docs: DataFrame, repeated: DataFrame) -> DataFrame:
     """``docs`` with the lines that ``repeated_lines`` found taken out of their texts."""
+    docs = docs.drop("_doc", "_drop")
     drop = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line").alias("_drop"))
     kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_drop", i))
     joined = docs.join(drop, docs["doc_id"].eqNullSafe(drop["_doc"]), "left")

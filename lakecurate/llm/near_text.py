@@ -232,6 +232,6 @@ def without_near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     Of rows that repeat an id, one stays for each different text. Rows with a null id all stay.
     """
     classes = near_duplicates(docs, folder).where("doc_id != class_id").select("doc_id").distinct()
-    left = docs.join(classes, "doc_id", "left_anti")
+    left = docs.drop("_again").join(classes, "doc_id", "left_anti")
     again = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(1))
     return left.withColumn("_again", F.row_number().over(again)).where("_again = 1 or doc_id is null").drop("_again")
