@@ -1,17 +1,14 @@
-"""Reproducible synthetic orders and fault injection, for exercising the pipeline at scale.
+"""Reproducible fault injection, for exercising the pipeline at scale.
 
 Every random choice is a draw from the md5 of (seed, field, row id), so the same seed gives the
-same rows under any number of partitions. Row ids must identify rows independently of how they
-are split into partitions: ``spark.range`` ids for generated data, or a file's name and row
-index (``_metadata``) for data read from Parquet.
+same rows under any number of partitions. Row ids must identify rows
+independently of how they are stored and split: ``with_row_id`` makes them from the rows' content.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecurate import orders
@@ -26,44 +23,15 @@ def uniform(seed: int, field: str, row_id: Column) -> Column:
     return seeded_uniform_bits(seed, field, row_id) / F.lit(_SCALE)
 
 
-def file_row_id() -> Column:
-    """Identity of a row read from Parquet files: file name and row index within the file."""
-    return F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string"))
-
-
-def generate_orders(spark: SparkSession, n: int, seed: int = 0, now: _dt.datetime | None = None, partitions: int | None = None) -> DataFrame:
-    """``n`` valid orders over the producer's value domains; amount = quantity * unit price.
+def with_row_id(df: DataFrame, name: str = "_row_id") -> DataFrame:
+    """Adds an identity to each row: a hash of its content and its number among equal rows.
 
-    Event times are ``now`` (UTC, ISO text with offset); order ids are UUID-shaped hashes.
+    It does not depend on how the rows are stored or split into partitions.
     """
-    now = now or _dt.datetime(2026, 6, 25, 12, 0, tzinfo=_dt.timezone.utc)
-    rid = F.col("id")
-
-    def pick(values: list[str], field: str) -> Column:
-        idx = (uniform(seed, field, rid) * len(values)).cast("int")
-        return F.element_at(F.array(*[F.lit(v) for v in values]), idx + 1)
-
-    h = F.md5(F.concat_ws("|", F.lit(str(seed)), F.lit("order_id"), rid.cast("string")))
-    uuid = F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)),
-        F.concat(F.lit("a"), F.substring(h, 18, 3)), F.substring(h, 21, 12),
-    )
-    quantity = (uniform(seed, "quantity", rid) * 5).cast("int") + 1
-    price_cents = (uniform(seed, "unit_price", rid) * (40000 - 200 + 1)).cast("bigint") + 200
-    frame = spark.range(0, n, numPartitions=partitions) if partitions else spark.range(0, n)
-    return frame.select(
-        uuid.alias("order_id"),
-        F.lit(now.astimezone(_dt.timezone.utc).isoformat()).alias("event_time"),
-        F.format_string("cust_%04d", (uniform(seed, "customer_id", rid) * 10000).cast("int")).alias("customer_id"),
-        pick(orders.CATEGORIES, "category").alias("category"),
-        quantity.alias("quantity"),
-        (price_cents / 100.0).alias("unit_price"),
-        (quantity * price_cents / 100.0).alias("amount"),
-        F.lit("USD").alias("currency"),
-        pick(orders.COUNTRIES, "country").alias("country"),
-        pick(orders.PAYMENT_METHODS, "payment_method").alias("payment_method"),
-        rid.alias("_row_id"),
-    )
+    same = F.md5(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}))
+    hashed = df.withColumn("_same", same)
+    number = F.row_number().over(Window.partitionBy("_same").orderBy(F.lit(1)))
+    return hashed.withColumn(name, F.concat_ws(":", "_same", number.cast("string"))).drop("_same")
 
 
 def _bucketed(df: DataFrame, key: Column, shift: int) -> DataFrame:
@@ -149,23 +117,3 @@ def inject_violations(df: DataFrame, row_id: Column, rate: float = 0.03, seed: i
             "category": F.when(chosen & ~negative, F.lit("UNKNOWN")).otherwise(F.col("category")),
         }
     ).select(*df.columns)
-
-
-def generate_dirty_batch(
-    spark: SparkSession,
-    n: int,
-    seed: int = 0,
-    dup_rate: float = 0.05,
-    null_rate: float = 0.02,
-    violations: bool = False,
-    now: _dt.datetime | None = None,
-) -> DataFrame:
-    """Generated orders with duplicates, then null keys, then (if asked) rule violations."""
-    clean = generate_orders(spark, n, seed, now)
-    dup = inject_duplicates(clean, F.col("_row_id").cast("string"), dup_rate, seed, mark="_copy")
-    # Each copy gets its own id so it is dirtied independently of its original.
-    dup = dup.withColumn("_row_id", F.concat_ws(":", F.col("_row_id").cast("string"), F.col("_copy"))).drop("_copy")
-    dirty = inject_null_keys(dup, F.col("_row_id"), null_rate, seed)
-    if violations:
-        dirty = inject_violations(dirty, F.col("_row_id"), 0.03, seed)
-    return dirty.drop("_row_id")

@@ -49,6 +49,7 @@ def run_curation(
     run_id: str | None = None,
     rules: Sequence[quality.Rule] | None = None,
     staging: str = "persist",
+    table: str | None = None,
 ) -> DataFrame:
     """Curate raw records, evaluate the ruleset once, publish outcomes, gate, append unseen orders.
 
@@ -59,16 +60,21 @@ def run_curation(
     The curated result is evaluated and written from one staged copy: ``"persist"`` caches it
     on the executors (lost blocks are recomputed from the raw scan), ``"checkpoint"`` writes it
     once to the shared checkpoint folder, so a lost executor costs no recomputation.
+
+    ``table`` names the catalog table over ``curated_path`` if there is one.
     """
+    curated = curate(raw)
     if staging == "checkpoint":
-        curated = curate(raw).checkpoint(eager=True)
+        curated = curated.checkpoint(eager=True)
     else:
-        curated = curate(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        curated = curated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = quality.collect_report(quality.rule_report(curated, rules))
         quality.publish(quality.history_rows(spark, rows, context, run_id), history_path)
         quality.gate(rows)
-        write_curated_idempotent(spark, curated, curated_path)
+        if table:
+            ensure_columns(spark, *table.split("."), curated.schema)
+        write_curated_idempotent(spark, curated, curated_path, table=table)
     finally:
         curated.unpersist()
     return report_frame(spark, rows)
@@ -115,12 +121,12 @@ def refresh_lakehouse(
     A failed gate does not stop the catalog steps; it is raised at the end (or returned).
     """
     register_raw_table(spark, raw_root, database, replace=replace)
+    catalog.register_curated(spark, curated_path, database, orders.CURATED_TABLE, replace=replace)
     gate_error = None
     try:
-        run_curation(spark, read_raw_json(spark, raw_root), curated_path, history_path)
+        run_curation(spark, read_raw_json(spark, raw_root), curated_path, history_path, table=f"{database}.{orders.CURATED_TABLE}")
     except quality.QualityGateError as err:
         gate_error = err
-    catalog.register_curated(spark, curated_path, database, orders.CURATED_TABLE, replace=replace)
     catalog.repair_partitions(spark, database, orders.CURATED_TABLE)
     catalog.create_governed_view(
         spark, f"{database}.{orders.CURATED_TABLE}", orders.ANALYST_VIEW, database=database
@@ -164,7 +170,7 @@ def _replace_days(
         return
     write_curated(rows, version_root, mode="overwrite")
     # Days actually written, read from the new folder's partition values (no recomputation).
-    written = {tuple(d[k] for k in DAY) for d in _day_dicts(spark.read.parquet(version_root))}
+    written = {tuple(d[k] for k in DAY) for d in _day_dicts(spark.read.schema(rows.schema).parquet(version_root))}
     written_days = [d for d in changed_days if tuple(d[k] for k in DAY) in written]
     emptied = [d for d in changed_days if tuple(d[k] for k in DAY) not in written]
     catalog.swap_day_partitions(spark, database, table, version_root, written_days, emptied)
@@ -219,10 +225,7 @@ class SchemaChangeError(ValueError):
 def append_evolving(spark: SparkSession, df: DataFrame, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> None:
     """Append to a catalog table, adding new columns first; a type change is refused unwritten."""
     ensure_columns(spark, database, table, df.schema)
-    location = catalog.table_location(spark, database, table)
-    columns = spark.table(f"{database}.{table}").columns
-    write_curated(df.select(*columns), location)
-    catalog.repair_partitions(spark, database, table)
+    catalog.append_rows(spark, df, database, table)
 
 
 def merge_keep_earliest(

@@ -249,9 +249,17 @@ def dq_row_count(spark: SparkSession, d: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, d: str) -> DataFrame:
-    """Curated rows breaking a row rule, each with the rules it breaks."""
-    _, bad = quality.quarantine(cur.curate(_events(spark, d)))
-    return bad
+    """Curated rows breaking a row rule, each with the rules it breaks, read from the quarantine table.
+
+    The publishable rows go on to the curated zone.
+    """
+    from lakecurate.sources.curated import write_curated_idempotent as append_unseen
+
+    ws = _workspace(spark, "quarantine")
+    good, bad = quality.quarantine(cur.curate(_events(spark, d)))
+    bad.write.parquet(f"{ws}/quarantine")
+    append_unseen(spark, good, _curated_zone(spark, d, ws))
+    return spark.read.schema(bad.schema).parquet(f"{ws}/quarantine")
 
 
 def dq_row_violations(spark: SparkSession, d: str) -> DataFrame:
@@ -636,10 +644,9 @@ def compact_curated_days(spark: SparkSession, d: str) -> DataFrame:
 
 
 def _curated_with_ids(spark: SparkSession, d: str) -> tuple[DataFrame, F.Column]:
-    from lakecurate.operators.synthetic import file_row_id
+    from lakecurate.operators.synthetic import with_row_id
 
-    df = _curated(spark, d)
-    return df.withColumn("_row_id", file_row_id()), F.col("_row_id")
+    return with_row_id(_curated(spark, d)), F.col("_row_id")
 
 
 def inject_duplicates(spark: SparkSession, d: str) -> DataFrame:
@@ -666,31 +673,6 @@ def inject_violations(spark: SparkSession, d: str) -> DataFrame:
     return inject(df, rid, 0.03, 42).select(*orders.LEGACY_CURATED_COLUMNS)
 
 
-def _generation_plan(spark: SparkSession, d: str) -> tuple[int, _dt.datetime]:
-    """Size and clock for generated orders: as many as the curated table holds, at its latest event."""
-    row = _curated(spark, d).agg(F.count(F.lit(1)).alias("n"), F.max("event_time").alias("t")).first()
-    now = row["t"] or _dt.datetime(2026, 6, 25, tzinfo=_dt.timezone.utc)
-    if now.tzinfo is None:
-        now = now.astimezone()
-    return int(row["n"]), now.astimezone(_dt.timezone.utc)
-
-
-def generate_orders(spark: SparkSession, d: str) -> DataFrame:
-    """Valid synthetic orders (seed 42), as many as the curated table holds, at its latest event time."""
-    from lakecurate.operators.synthetic import generate_orders as generate
-
-    n, now = _generation_plan(spark, d)
-    return generate(spark, n, seed=42, now=now).drop("_row_id")
-
-
-def generate_dirty_batch(spark: SparkSession, d: str) -> DataFrame:
-    """Synthetic orders sized like the curated table, with 5% duplicates and 2% null keys (seed 42)."""
-    from lakecurate.operators.synthetic import generate_dirty_batch as generate
-
-    n, now = _generation_plan(spark, d)
-    return generate(spark, n, seed=42, dup_rate=0.05, null_rate=0.02, now=now)
-
-
 # ---- streams -----------------------------------------------------------------------------
 #
 # The table's Parquet file is read as a file stream; a stream over a folder of arriving files
@@ -711,10 +693,10 @@ def _stream_of(spark: SparkSession, d: str, name: str, **options) -> DataFrame:
 
 def stream_land_raw(spark: SparkSession, d: str) -> DataFrame:
     """Delivery lines landed by a stream as gzip text under arrival-day folders, read back."""
-    from lakecurate.streaming.jobs import LANDING_FLUSH_BYTES, land_lines, read_landed
+    from lakecurate.streaming.jobs import land_lines, read_landed
 
     ws = _workspace(spark, "stream-land-raw")
-    lines = _stream_of(spark, d, "landing_lines", max_bytes_per_trigger=LANDING_FLUSH_BYTES)
+    lines = _stream_of(spark, d, "landing_lines")
     land_lines(lines, f"{ws}/events", f"{ws}/checkpoints/land", available_now=True).awaitTermination()
     return read_landed(spark, f"{ws}/events")
 

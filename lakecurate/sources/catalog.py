@@ -8,6 +8,7 @@ the old or the new files of a day, never both and never none.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -98,8 +99,60 @@ def register_curated(
 
 
 def repair_partitions(spark: SparkSession, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> None:
-    """Register partition folders written since the table was last registered."""
-    spark.catalog.recoverPartitions(f"{database}.{table}")
+    """Register partition folders written since the table was last registered.
+
+    Only days that are not registered are added: a day that was pointed at a newer folder keeps it,
+    and a day that was emptied on purpose does not come back with its old files.
+    """
+    location, name = table_location(spark, database, table), qualified(database, table)
+    known = {tuple(r) for r in partition_keys(spark, database, table).collect()} | _emptied_days(spark, name)
+    new = [(day, folder) for day, folder in _day_folders(spark, location) if day not in known]
+    for at in range(0, len(new), 100):
+        parts = " ".join(f"PARTITION (year={y}, month={m}, day={d}) LOCATION '{folder}'" for (y, m, d), folder in new[at : at + 100])
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {parts}")
+
+
+def _day_folders(spark: SparkSession, root: str) -> list[tuple[tuple[int, int, int], str]]:
+    """Day partition folders below a table's folder (names only; no file is read)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/year=*/month=*/day=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = [f.getPath().toString() for f in found if f.isDirectory()]
+    return [(tuple(int(part.split("=")[1]) for part in folder.split("/")[-3:]), folder) for folder in folders]
+
+
+_EMPTIED = "lakecurate.emptied_days"
+
+
+def _emptied_days(spark: SparkSession, name: str) -> set[tuple[int, int, int]]:
+    """Days whose partition was removed because it had no rows left."""
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return {tuple(map(int, day.split("-"))) for day in properties.get(_EMPTIED, "").split(",") if day}
+
+
+def _note_emptied(spark: SparkSession, name: str, days: set[tuple[int, int, int]]) -> None:
+    listed = ",".join("-".join(map(str, day)) for day in sorted(days))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_EMPTIED}' = '{listed}')")
+
+
+def append_rows(spark: SparkSession, df: DataFrame, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> None:
+    """Append rows through the catalog: each day's files go to the folder it is registered with."""
+    target = f"{database}.{table}"
+    rows = df.select(*spark.table(target).columns).hint("rebalance", *orders.PARTITION_COLUMNS)
+    emptied = _emptied_days(spark, qualified(database, table))
+    if emptied:
+        days = {tuple(r) for r in df.select(*orders.PARTITION_COLUMNS).distinct().collect()}
+        if days & emptied:
+            _renew_days(spark, database, table, days & emptied)
+    rows.write.insertInto(target)
+
+
+def _renew_days(spark: SparkSession, database: str, table: str, days: set[tuple[int, int, int]]) -> None:
+    """Register emptied days again with folders of their own, away from their old files."""
+    name, root = qualified(database, table), table_location(spark, database, table).rstrip("/")
+    for y, m, d in days:
+        folder = f"{root}-renewed-{uuid.uuid4().hex[:12]}/year={y}/month={m}/day={d}"
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (year={y}, month={m}, day={d}) LOCATION '{folder}'")
+    _note_emptied(spark, name, _emptied_days(spark, name) - days)
 
 
 def show_partitions(spark: SparkSession, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> DataFrame:
@@ -139,7 +192,7 @@ def swap_day_partitions(
 
     One catalog call per day partition (metadata only). Old files stay where they were.
     """
-    name = qualified(database, table)
+    name, written_days, emptied_days = qualified(database, table), list(written_days), list(emptied_days)
     registered = {
         tuple(r) for r in partition_keys(spark, database, table).collect()
     }
@@ -154,6 +207,11 @@ def swap_day_partitions(
         key = tuple(int(day[k]) for k in orders.PARTITION_COLUMNS)
         if key in registered:
             spark.sql(f"ALTER TABLE {name} DROP PARTITION ({_spec(day)})")
+    key_of = lambda day: tuple(int(day[k]) for k in orders.PARTITION_COLUMNS)
+    before = _emptied_days(spark, name)
+    after = (before - {key_of(d) for d in written_days}) | {key_of(d) for d in emptied_days}
+    if after != before:
+        _note_emptied(spark, name, after)
 
 
 def create_governed_view(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import orders
+from lakecurate.sources import catalog
 from lakecurate.sources.workspace import path_exists
 
 DAY = list(orders.PARTITION_COLUMNS)
@@ -32,27 +33,35 @@ def read_curated(spark: SparkSession, path: str, merge_schema: bool = True) -> D
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
-def unseen_rows(spark: SparkSession, df: DataFrame, path: str, key: str = orders.KEY) -> DataFrame:
+def unseen_rows(spark: SparkSession, df: DataFrame, path: str, key: str = orders.KEY, table: str | None = None) -> DataFrame:
     """Rows of ``df`` whose key is not yet in the curated folder (all rows if it does not exist).
 
+    With ``table``, the published rows are those of that catalog table, wherever its days lie.
+
     Only the key column of the published table is read; the anti join shuffles both sides on
     the key, which the curated input is usually already partitioned by.
     """
-    if not path_exists(spark, path):
+    if table is None and not path_exists(spark, path):
         return df
     # Distinct first: repeated published keys collapse map-side before the shuffle.
-    published = spark.read.parquet(path).select(key).distinct()
+    published = (spark.table(table) if table else spark.read.parquet(path)).select(key).distinct()
     return df.join(published, key, "left_anti")
 
 
-def write_curated_idempotent(spark: SparkSession, df: DataFrame, path: str, key: str = orders.KEY) -> DataFrame:
+def write_curated_idempotent(spark: SparkSession, df: DataFrame, path: str, key: str = orders.KEY, table: str | None = None) -> DataFrame:
     """Append only orders not yet published; returns the appended rows.
 
+    Once the curated folder is registered, pass its ``table`` (``database.table``): jobs that replace
+    days point them at other folders, which only the catalog knows.
+
     The new rows are checkpointed to the shared checkpoint folder before the append, so the
     returned frame is exactly what was written even if tasks rerun afterwards.
     """
-    fresh = unseen_rows(spark, df, path, key).checkpoint(eager=True)
-    write_curated(fresh, path)
+    fresh = unseen_rows(spark, df, path, key, table).checkpoint(eager=True)
+    if table:
+        catalog.append_rows(spark, fresh, *table.split("."))
+    else:
+        write_curated(fresh, path)
     return fresh
 
 

@@ -24,6 +24,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CONF} to a folder that all executors share")
         # spark.checkpoint.dir cannot change at runtime; the context's checkpoint folder can.
         root = tempfile.mkdtemp(prefix="lakecurate-")
         spark.sparkContext.setCheckpointDir(root)
@@ -36,6 +38,13 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/lakecurate/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_workspace(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself for intermediate results."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (driver-side metadata call)."""
     jvm = spark.sparkContext._jvm

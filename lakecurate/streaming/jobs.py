@@ -8,18 +8,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecurate import orders
-from lakecurate.functions.chains import walk_first_arrivals
 from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT
 from lakecurate.functions.times import parse_iso_time, utc_date
 from lakecurate.operators import quality
 from lakecurate.operators.curate import curate, keep_earliest
 from lakecurate.operators.raw_audit import classify_lines
 from lakecurate.sources.raw import padded_arrival_parts
-from lakecurate.sources.workspace import path_exists
+from lakecurate.sources.workspace import new_workspace, path_exists, remove_workspace
 
 DAY = list(orders.PARTITION_COLUMNS)
 LANDING_FLUSH_SECONDS = 60
-LANDING_FLUSH_BYTES = 5 * 1024 * 1024
 
 
 def file_stream(
@@ -28,14 +26,11 @@ def file_stream(
     schema: T.StructType,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the Parquet files in ``folder`` whose names match ``pattern``, as they appear."""
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -54,7 +49,7 @@ def land_lines(
     """Land delivery lines byte for byte as gzip text under zero-padded arrival-day folders.
 
     Nothing is parsed, filtered or deduplicated. Files flush each trigger (60 s of processing
-    time by default; a source may also cap a trigger's input bytes). gzip files cannot be split
+    time by default). gzip files cannot be split
     by readers, so each is capped at ``max_records_per_file`` lines. The file sink's log makes
     the landing exactly-once across restarts; batch readers of ``raw_root`` must not write there.
     """
@@ -164,81 +159,37 @@ def count_by_arrival_day(events: DataFrame, out_path: str, checkpoint: str, avai
 _KEPT_COLUMNS = ["order_id", "event_time", "arrival_time", "source_file"]
 
 
-_WALKED_SCHEMA = "order_id string, event_time timestamp, arrival_time timestamp, source_file string, _a long"
-
-
-def _small_groups(pending: DataFrame, row_limit: int, key_limit: int) -> bool:
-    """Whether few keys are left, each with few rows: walking them in pandas is then cheap
-    (one Python call per key) and no key left is a hot one."""
-    stats = pending.groupBy("order_id").count().agg(F.count(F.lit(1)).alias("keys"), F.max("count").alias("rows")).first()
-    return stats["keys"] > 0 and stats["keys"] <= key_limit and stats["rows"] <= row_limit
-
-
-def keep_first_arrivals(
-    rows: DataFrame,
-    last_kept: DataFrame | None,
-    window_us: int,
-    scratch: str,
-    walk_limit: int = 10_000,
-    walk_keys: int = 100,
-) -> DataFrame:
+def keep_first_arrivals(rows: DataFrame, kept_before: DataFrame | None, window_us: int, scratch: str) -> DataFrame:
     """Rows kept by first-arrival dedup: a row is dropped when a kept row of its key arrived at
     most ``window_us`` before it (ties in arrival by source_file, then event time).
 
     ``rows`` holds order_id, event_time, arrival_time, source_file and ``_a`` (arrival in
-    microseconds); ``last_kept`` holds (order_id, last_us) from earlier batches. The chain of
-    kept rows is peeled one link per round: each round keeps the first eligible row per key and
-    keeps only rows arriving after its window for the next round. Each round is a top-1 per key
-    that Spark cuts down map-side, so a hot key never lands whole in one task; their number is the longest
-    chain in the batch (usually one or two; one per day of a key redelivered every day).
-
-    Each round's kept rows and remaining rows are written as small Parquet tables under
-    ``scratch`` and read back, so no round's plan carries the plans of the rounds before it.
-    Once at most ``walk_keys`` keys are left with at most ``walk_limit`` rows each (after a round
-    or two only the few keys with long chains remain), the rest is walked per key in one grouped
-    pandas pass instead of one round per link; otherwise rounds go on.
+    microseconds); ``kept_before`` holds (order_id, kept_us) from earlier batches. A row is only
+    compared with arrivals at or before its own, so one that is delivered late is not lost. The
+    chain of kept rows is peeled one link per round: each round keeps the first row per key and
+    leaves those arriving after its window to the next round. Each round is a top-1 per key that
+    Spark cuts down map-side; their number is the longest chain in the batch.
+
+    Each round's rows are written as small Parquet tables under ``scratch`` and read back, so no
+    round's plan carries the plans of the rounds before it.
     """
     spark = rows.sparkSession
     pending = rows.select("order_id", "_a", "source_file", "event_time", "arrival_time")
-    if last_kept is not None:
-        pending = pending.join(last_kept, "order_id", "left")
-    else:
-        pending = pending.withColumn("last_us", F.lit(None).cast("long"))
-    kept_paths = []
-    round_no = 0
+    if kept_before is not None:
+        since = F.col("_a") - F.col("kept_us")
+        pending = pending.join(kept_before.withColumnRenamed("order_id", "_id"), (F.col("order_id") == F.col("_id")) & since.between(0, window_us), "left_anti")
+    schema, kept_paths = pending.schema, []
     while True:
-        if round_no > 0 and _small_groups(pending, walk_limit, walk_keys):
-            # Only keys with long chains are left, each with few rows: walk them in one pass.
-            walked = pending.withColumn("_e", F.unix_micros("event_time")).groupBy("order_id").applyInPandas(
-                walk_first_arrivals(window_us), _WALKED_SCHEMA
-            )
-            kept_path = f"{scratch}/round={round_no}/walked"
-            walked.write.mode("overwrite").parquet(kept_path)
-            kept_paths.append(kept_path)
-            break
-        eligible = pending.where(F.col("last_us").isNull() | (F.col("_a") - F.col("last_us") > F.lit(window_us)))
-        first = keep_earliest(
-            eligible.select("order_id", "_a", "source_file", "event_time", "arrival_time"),
-            order=[F.col("_a").asc(), F.col("source_file").asc(), F.col("event_time").asc()],
-        )
-        kept_path = f"{scratch}/round={round_no}/kept"
-        first.write.mode("overwrite").parquet(kept_path)
-        first = spark.read.parquet(kept_path)
-        if first.isEmpty():
-            break
+        kept_path = f"{scratch}/round={len(kept_paths)}/kept"
+        keep_earliest(pending, order=[F.col("_a").asc(), F.col("source_file").asc(), F.col("event_time").asc()]).write.mode("overwrite").parquet(kept_path)
         kept_paths.append(kept_path)
-        later = (
-            eligible.join(first.select("order_id", F.col("_a").alias("_kept")), "order_id")
-            .where(F.col("_a") - F.col("_kept") > F.lit(window_us))
-            .select("order_id", "_a", "source_file", "event_time", "arrival_time", F.col("_kept").alias("last_us"))
-        )
-        pending_path = f"{scratch}/round={round_no}/pending"
-        later.write.mode("overwrite").parquet(pending_path)
-        pending = spark.read.parquet(pending_path)
-        round_no += 1
-    if not kept_paths:
-        return rows.select(*_KEPT_COLUMNS, "_a").limit(0)
-    return spark.read.parquet(*kept_paths).select(*_KEPT_COLUMNS, "_a")
+        first = spark.read.schema(schema).parquet(kept_path)
+        if first.isEmpty():
+            return spark.read.schema(schema).parquet(*kept_paths).select(*_KEPT_COLUMNS, "_a")
+        later = pending.join(first.select("order_id", F.col("_a").alias("_kept")), "order_id").where(F.col("_a") - F.col("_kept") > F.lit(window_us))
+        pending_path = f"{scratch}/round={len(kept_paths)}/pending"
+        later.select(*schema.names).write.mode("overwrite").parquet(pending_path)
+        pending = spark.read.schema(schema).parquet(pending_path)
 
 
 def dedup_first_arrival(
@@ -252,10 +203,10 @@ def dedup_first_arrival(
 ) -> StreamingQuery:
     """Keep the first keyable record to arrive per order id; drop repeats within ``window_hours``.
 
-    Kept rows go to ``out_path/batch=<id>``. The last kept arrival per id lives in a Parquet
-    state table with two alternating slots: batch N reads the slot written by the latest
-    earlier batch and overwrites the other, so a replayed batch sees the same state. An id's
-    state is released once the largest arrival seen is more than twice the window past it.
+    Kept rows go to ``out_path/batch=<id>``. Kept arrivals live in a Parquet state table with two
+    alternating slots: batch N reads the slot written by the latest earlier batch and overwrites
+    the other, so a replayed batch sees the same state. A kept arrival is released once the
+    largest arrival seen is more than the window past it.
     """
     window_us = window_hours * 3_600_000_000
 
@@ -276,21 +227,23 @@ def dedup_first_arrival(
             .select(orders.KEY, "event_time", "arrival_time", "source_file", F.unix_micros("arrival_time").alias("_a"))
         )
         previous = latest_state(batch_id)
-        last_kept = spark.read.parquet(f"{state_path}/slot={previous[0]}/keys") if previous else None
-        kept = keep_first_arrivals(keyable, last_kept, window_us, f"{state_path}/rounds/batch={batch_id}")
+        kept_before = spark.read.parquet(f"{state_path}/slot={previous[0]}/keys") if previous else None
+        scratch = new_workspace(spark, f"first-arrivals-{batch_id}")
+        kept = keep_first_arrivals(keyable, kept_before, window_us, scratch)
         kept.select(*_KEPT_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         # The largest arrival seen so far drives the release of old ids from the state.
         arrivals = [keyable.agg(F.max("_a")).first()[0], previous[2] if previous else None]
         seen = max((a for a in arrivals if a is not None), default=None)
-        fresh = kept.groupBy(orders.KEY).agg(F.max("_a").alias("last_us"))
-        state = fresh if last_kept is None else last_kept.unionByName(fresh).groupBy(orders.KEY).agg(F.max("last_us").alias("last_us"))
+        fresh = kept.select(orders.KEY, F.col("_a").alias("kept_us"))
+        state = fresh if kept_before is None else kept_before.unionByName(fresh)
         if seen is not None:
-            state = state.where(F.col("last_us") >= F.lit(seen - 2 * window_us))
+            state = state.where(F.col("kept_us") >= F.lit(seen - window_us))
         slot = 1 - previous[0] if previous else 0
         state.write.mode("overwrite").parquet(f"{state_path}/slot={slot}/keys")
         spark.createDataFrame([(batch_id, seen)], "batch_id long, max_arrival_us long").write.mode("overwrite").parquet(
             f"{state_path}/slot={slot}/meta"
         )
+        remove_workspace(spark, scratch)
 
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now).start()

@@ -97,12 +97,10 @@ def test_partition_paths():
     from pyspark.sql import SparkSession
 
     spark = SparkSession.getActiveSession()
-    df = spark.createDataFrame([(dt.datetime(2026, 6, 5, 12, tzinfo=UTC),), (dt.datetime(2026, 12, 31, 23, tzinfo=UTC),)], "t timestamp")
-    padded = [r[0] for r in df.select(storage.partition_path("curated/", F.col("t"))).collect()]
-    assert padded[0] == "curated/year=2026/month=06/day=05"
-    assert [r[0] for r in df.select(storage.partition_path("a/b///", F.col("t"))).collect()][1].startswith("a/b/year=2026")
-    plain = [r[0] for r in df.select(storage.partition_path("curated", F.col("t"), padded=False)).collect()]
-    assert plain[0] == "curated/year=2026/month=6/day=5"
+    df = spark.createDataFrame([(dt.datetime(2031, 2, 9, 1, tzinfo=UTC),), (dt.datetime(2030, 10, 30, 4, tzinfo=UTC),)], "t timestamp")
+    paths = lambda prefix, **how: [r[0] for r in df.select(storage.partition_path(prefix, F.col("t"), **how)).collect()]
+    assert paths("sales//") == ["sales/year=2031/month=02/day=09", "sales/year=2030/month=10/day=30"]
+    assert paths("x/sales", padded=False)[0] == "x/sales/year=2031/month=2/day=9"
 
 
 def test_retention_labels(spark):

@@ -1,115 +1,50 @@
-"""Generated orders and fault injection: invariants under fixed seeds, any partitioning."""
+"""Fault injection: exact counts, and the same outcome however the rows are stored."""
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from lakecurate import orders
-from lakecurate.operators import synthetic as G
+from lakecurate import queries
+from lakecurate.operators import synthetic
 
 
 def _multiset(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_record_shape_and_amount(spark):
-    rows = G.generate_orders(spark, 50, seed=0).drop("_row_id").collect()
-    assert len(rows) == 50
-    for r in rows:
-        assert len(r) == 10
-        assert r["category"] in orders.CATEGORIES and r["country"] in orders.COUNTRIES
-        assert 1 <= r["quantity"] <= 5 and 2.0 <= r["unit_price"] <= 400.0
-        assert round(r["quantity"] * r["unit_price"], 2) == r["amount"]
-
-
-def test_same_seed_same_rows_under_any_partitioning(spark):
-    a = G.generate_dirty_batch(spark, 300, seed=2, dup_rate=0.2, null_rate=0.1)
-    b = G.generate_dirty_batch(spark, 300, seed=2, dup_rate=0.2, null_rate=0.1)
-    assert _multiset(a) == _multiset(b)
-    two = G.generate_orders(spark, 300, seed=5, partitions=2)
-    seven = G.generate_orders(spark, 300, seed=5, partitions=7)
-    assert _multiset(two) == _multiset(seven)
-
-
-def test_clean_batch_is_valid(spark):
-    rows = G.generate_dirty_batch(spark, 200, seed=1, dup_rate=0, null_rate=0).collect()
-    assert len(rows) == 200
-    assert all(r["order_id"] and r["event_time"] for r in rows)
-    assert len({r["order_id"] for r in rows}) == 200
-
-
-def test_dirty_batch_has_repeats_and_null_keys(spark):
-    rows = G.generate_dirty_batch(spark, 200, seed=2, dup_rate=0.2, null_rate=0.1).collect()
-    assert len(rows) == 240
-    ids = [r["order_id"] for r in rows if r["order_id"] is not None]
-    assert len(ids) > len(set(ids))
-    assert any(r["order_id"] is None or r["event_time"] is None for r in rows)
-
-
-def test_violations_only_when_asked(spark):
-    on = G.generate_dirty_batch(spark, 200, seed=3, dup_rate=0, null_rate=0, violations=True).collect()
-    off = G.generate_dirty_batch(spark, 200, seed=4, dup_rate=0, null_rate=0).collect()
-    bad = lambda r: r["amount"] < 0 or r["category"] not in orders.CATEGORIES
-    assert sum(bad(r) for r in on) == 6
-    assert not any(bad(r) for r in off)
-
-
-def _table(spark, n=1000, copies=3):
-    base = G.generate_orders(spark, n, seed=9).withColumn("rid", F.col("_row_id").cast("string"))
-    # exact copies of a few rows (with their own ids): the odd case for row identities
-    extra = base.where(F.col("_row_id") < copies).withColumn("rid", F.concat(F.col("rid"), F.lit(":copy")))
-    return base.unionByName(extra).drop("_row_id")
-
-
-def test_inject_duplicates_exact_count_and_partition_free(spark):
-    src = _table(spark)
-    n = src.count()
-    out = G.inject_duplicates(src, F.col("rid"), 0.05, 42)
-    extra = _multiset(out) - _multiset(src)
-    assert sum(extra.values()) == math.floor(n * 0.05)
-    assert set(extra) <= set(_multiset(src))
-    again = G.inject_duplicates(src.repartition(5), F.col("rid"), 0.05, 42)
-    assert _multiset(again) == _multiset(out)
-
-
-def test_inject_null_keys_share(spark):
-    src = G.generate_orders(spark, 20000, seed=11)
-    out = G.inject_null_keys(src, F.col("_row_id").cast("string"), 0.02, 42).collect()
-    ids = sum(r["order_id"] is None for r in out)
-    times = sum(r["event_time"] is None for r in out)
-    n = len(out)
-    assert abs((ids + times) / n - 0.02) <= 4 * math.sqrt(0.0196 / n)
-    assert 0.4 <= ids / (ids + times) <= 0.6
-    assert not any(r["order_id"] is None and r["event_time"] is None for r in out)
-
-
-def test_inject_violations_exact_count(spark):
-    src = G.generate_orders(spark, 1000, seed=12).withColumn(
-        "amount", F.when(F.col("_row_id") == 0, F.lit(0.0)).otherwise(F.col("amount"))
+def _stored(spark, scratch, n=700):
+    """One made-up curated table, stored as one file, as five files and by day (with some equal rows)."""
+    rows = spark.range(n).select(
+        F.concat(F.lit("o"), (F.col("id") % (n - 20)).cast("string")).alias("order_id"),
+        F.timestamp_seconds(F.lit(1_780_000_000) + (F.col("id") % (n - 20)) * 977).alias("event_time"),
+        F.lit("c").alias("customer_id"), F.lit("books").alias("category"), F.lit(2).alias("quantity"), F.lit(3.5).alias("unit_price"),
+        F.lit(7.0).alias("amount"), F.lit("USD").alias("currency"), F.lit("FR").alias("country"), F.lit("card").alias("payment_method"),
     )
-    out = G.inject_violations(src, F.col("_row_id").cast("string"), 0.03, 42).collect()
-    before = {r["_row_id"]: r for r in src.collect()}
-    assert len(out) == 1000
-
-    def altered(r):
-        b = before[r["_row_id"]]
-        return r["category"] != b["category"] or math.copysign(1, r["amount"]) != math.copysign(1, b["amount"])
-
-    assert sum(altered(r) for r in out) == 30
-    again = G.inject_violations(src.repartition(3), F.col("_row_id").cast("string"), 0.03, 42)
-    assert _multiset(again) == Counter(tuple(r) for r in out)
-
-
-def test_generation_is_sized_from_the_curated_table(spark, sf001):
-    from lakecurate import queries as Q
-
-    n = spark.read.parquet(f"{sf001}/curated_orders.parquet").count()
-    clean = Q.generate_orders(spark, sf001)
-    assert clean.count() == n and clean.select("order_id").distinct().count() == n
-    dirty = Q.generate_dirty_batch(spark, sf001).collect()
-    assert len(dirty) == n + math.floor(n * 0.05)
-    nulled = sum(r["order_id"] is None or r["event_time"] is None for r in dirty) / len(dirty)
-    assert abs(nulled - 0.02) <= 4 * math.sqrt(0.0196 / len(dirty))
+    rows = rows.withColumns({"year": F.year("event_time"), "month": F.month("event_time"), "day": F.dayofmonth("event_time")})
+    rows.coalesce(1).write.parquet(f"{scratch}/one/curated_orders.parquet")
+    rows.repartition(5).write.parquet(f"{scratch}/five/curated_orders.parquet")
+    rows.write.partitionBy("year", "month", "day").parquet(f"{scratch}/days/curated_orders.parquet")
+    return rows, [f"{scratch}/{name}" for name in ("one", "five", "days")]
+
+
+def test_injections_do_not_depend_on_storage(spark, scratch):
+    rows, folders = _stored(spark, scratch)
+    before = _multiset(rows)
+    for query in (queries.inject_duplicates, queries.inject_null_keys, queries.inject_violations):
+        results = [_multiset(query(spark, folder)) for folder in folders]
+        assert results[0] == results[1] == results[2]
+        added, removed = results[0] - before, before - results[0]
+        if query is queries.inject_duplicates:
+            assert (sum(added.values()), sum(removed.values())) == (35, 0) and set(added) <= set(before)
+        else:
+            assert sum(results[0].values()) == 700 and sum(added.values()) == sum(removed.values())
+        if query is queries.inject_violations:
+            assert sum(added.values()) == 21
+            assert all(r[6] == -7.0 or r[3] == "UNKNOWN" for r in added)
+
+
+def test_row_ids_are_distinct(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), (None, "a")], "x string, y string")
+    assert synthetic.with_row_id(df).select("_row_id").distinct().count() == 3
