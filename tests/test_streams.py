@@ -129,3 +129,18 @@ def test_incremental_curation_replaces_with_earlier_event(spark, scratch):
     assert bad.count() == 0
     # the day that lost its only order holds no rows any more
     assert spark.read.parquet(state).where((F.col("month") == 6) & (F.col("day") == 3)).count() == 0
+
+
+def test_dedup_keeps_records_delivered_late(spark, scratch):
+    from lakecurate.streaming.jobs import dedup_first_arrival, file_stream, read_kept
+
+    # Made-up arrivals of one order: hour 72 is delivered before hour 0 and its repeat at hour 1.
+    base, schema = 1_782_000_000, "order_id string, event_time string, arrival_time timestamp, source_file string"
+    for hours in ((72,), (0, 1), (80, 100)):
+        rows = [("x", "2026-06-20T00:00:00", h) for h in hours]
+        df = spark.createDataFrame(rows, "order_id string, event_time string, hour int")
+        df = df.selectExpr("order_id", "event_time", f"timestamp_seconds({base} + hour * 3600) as arrival_time", "string(hour) as source_file")
+        df.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        events = file_stream(spark, f"{scratch}/in", spark.createDataFrame([], schema).schema)
+        dedup_first_arrival(spark, events, f"{scratch}/out", f"{scratch}/state", f"{scratch}/checkpoint", available_now=True).awaitTermination()
+    assert sorted(int(r["source_file"]) for r in read_kept(spark, f"{scratch}/out").collect()) == [0, 72, 100]
