@@ -4,7 +4,8 @@ Spark's JSON readers are lenient in ways that matter for a raw zone: they accept
 first value, NaN and single quotes (``from_json``) or reject duplicate keys (``parse_json``).
 Deciding whether a line is one strict RFC 8259 JSON value needs a real parser, so this module
 runs Python's ``json`` over Arrow batches in a pandas UDF. The per-row Python is only the parse
-and a flat projection; all grouping and writing stays in Spark.
+and a flat projection; all grouping and writing stays in Spark. Jobs that need only a line's kind
+use ``line_kind``, which stays inside the JVM.
 """
 
 from __future__ import annotations
@@ -139,6 +140,19 @@ def _make_parser(fields):
     return parse_lines
 
 
+def line_kind(payload: Column) -> Column:
+    """'object', 'not_object' or 'not_json' for one line, decided by Spark's own JSON parser.
+
+    That parser stops after the first value, so the line is parsed twice: as the only element of an
+    array and as the only value of an object. Text after the value breaks at least one of the two.
+    """
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    element = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), "array<string>", strict)
+    value = F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "map<string,string>", strict)
+    valid = F.coalesce((F.size(element) == 1) & (F.size(value) == 1), F.lit(False))
+    return F.when(~valid, NOT_JSON).when(payload.rlike(r"^[ \t\r\n]*\{"), OBJECT).otherwise(NOT_OBJECT)
+
+
 def parse_json_lines(payload: Column, fields=tuple(orders.LINE_FIELDS)) -> Column:
     """Struct of kind ('object', 'not_object', 'not_json'), the given fields as text, and the
     top-level key names with their JSON types (objects only)."""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecurate import orders
-from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT, parse_json_lines
+from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT, line_kind, parse_json_lines
 from lakecurate.functions.measures import text_to_double, text_to_int_truncated
 from lakecurate.functions.text import normalize_label
 from lakecurate.functions.times import micros_between, parse_iso_time, utc_date
@@ -233,9 +233,9 @@ def schema_drift_report(lines: DataFrame) -> DataFrame:
 
 def parse_error_rate(lines: DataFrame, required=tuple(orders.ORDER_FIELDS)) -> DataFrame:
     """Per arrival day: lines, non-JSON, non-object, objects, objects lacking an order field."""
-    parsed = classify_lines(lines)
-    kind = F.col("_line.kind")
-    lacks = F.size(F.array_except(F.array(*[F.lit(f) for f in required]), F.col("_line.key_names"))) > 0
+    parsed = lines.withColumn("_kind", line_kind(F.col("payload")))
+    kind = F.col("_kind")
+    lacks = F.size(F.array_except(F.array(*[F.lit(f) for f in required]), F.json_object_keys("payload"))) > 0
     out = parsed.groupBy(arrival_day()).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(kind == NOT_JSON).alias("not_json"),

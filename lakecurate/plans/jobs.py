@@ -50,6 +50,7 @@ def run_curation(
     rules: Sequence[quality.Rule] | None = None,
     staging: str = "persist",
     table: str | None = None,
+    fields: Sequence[str] = tuple(orders.RAW_FIELDS),
 ) -> DataFrame:
     """Curate raw records, evaluate the ruleset once, publish outcomes, gate, append unseen orders.
 
@@ -61,9 +62,10 @@ def run_curation(
     on the executors (lost blocks are recomputed from the raw scan), ``"checkpoint"`` writes it
     once to the shared checkpoint folder, so a lost executor costs no recomputation.
 
-    ``table`` names the catalog table over ``curated_path`` if there is one.
+    ``table`` names the catalog table over ``curated_path`` if there is one. ``fields`` are the raw
+    fields that are published; the table gets a column for each that it lacks.
     """
-    curated = curate(raw)
+    curated = curate(raw, fields=fields)
     if staging == "checkpoint":
         curated = curated.checkpoint(eager=True)
     else:
@@ -100,9 +102,9 @@ class RefreshResult:
     gate_error: quality.QualityGateError | None
 
 
-def register_raw_table(spark: SparkSession, raw_root: str, database: str = orders.DATABASE, table: str = orders.RAW_TABLE, replace: bool = False) -> None:
+def register_raw_table(spark: SparkSession, raw_root: str, database: str = orders.DATABASE, table: str = orders.RAW_TABLE, replace: bool = False, fields: Sequence[str] = tuple(orders.RAW_FIELDS)) -> None:
     """Register the raw zone's JSON lines as a table partitioned by arrival year, month, day."""
-    schema = ", ".join(f"{f} string" for f in orders.RAW_FIELDS) + ", year int, month int, day int"
+    schema = ", ".join(f"`{f}` string" for f in fields) + ", year int, month int, day int"
     catalog.register_partitioned_table(spark, database, table, raw_root, schema, DAY, fmt="json", replace=replace)
     catalog.repair_partitions(spark, database, table)
 
@@ -115,16 +117,20 @@ def refresh_lakehouse(
     database: str = orders.DATABASE,
     replace: bool = False,
     raise_on_failure: bool = True,
+    fields: Sequence[str] = tuple(orders.RAW_FIELDS),
 ) -> RefreshResult:
     """Catalog the raw zone, run the curation job, register curated data and the analyst view.
 
+    ``fields`` are the raw fields to carry through to the tables and the view; name those that
+    producers added later to make them visible (older records read them as null).
+
     A failed gate does not stop the catalog steps; it is raised at the end (or returned).
     """
-    register_raw_table(spark, raw_root, database, replace=replace)
+    register_raw_table(spark, raw_root, database, replace=replace, fields=fields)
     catalog.register_curated(spark, curated_path, database, orders.CURATED_TABLE, replace=replace)
     gate_error = None
     try:
-        run_curation(spark, read_raw_json(spark, raw_root), curated_path, history_path, table=f"{database}.{orders.CURATED_TABLE}")
+        run_curation(spark, read_raw_json(spark, raw_root, fields), curated_path, history_path, table=f"{database}.{orders.CURATED_TABLE}", fields=fields)
     except quality.QualityGateError as err:
         gate_error = err
     catalog.repair_partitions(spark, database, orders.CURATED_TABLE)
@@ -162,22 +168,18 @@ def _replace_days(
     database: str,
     table: str,
     rows: DataFrame,
-    changed_days: list[dict],
+    old_days: list[dict],
     version_root: str,
 ) -> None:
-    """Write ``rows`` (the full new content of ``changed_days``) to a version folder and swap."""
-    if not changed_days:
-        return
+    """Write ``rows``, the whole new content of some days, to a version folder and swap.
+
+    Days in ``old_days`` for which there are no rows are left empty.
+    """
     write_curated(rows, version_root, mode="overwrite")
     # Days actually written, read from the new folder's partition values (no recomputation).
-    written = {tuple(d[k] for k in DAY) for d in _day_dicts(spark.read.schema(rows.schema).parquet(version_root))}
-    written_days = [d for d in changed_days if tuple(d[k] for k in DAY) in written]
-    emptied = [d for d in changed_days if tuple(d[k] for k in DAY) not in written]
-    catalog.swap_day_partitions(spark, database, table, version_root, written_days, emptied)
-
-
-def _days_frame(spark: SparkSession, days: list[dict]) -> DataFrame:
-    return spark.createDataFrame([tuple(int(d[k]) for k in DAY) for d in days], "year int, month int, day int")
+    written = _day_dicts(spark.read.schema(rows.schema).parquet(version_root))
+    emptied = [d for d in old_days if d not in written]
+    catalog.swap_day_partitions(spark, database, table, version_root, written, emptied)
 
 
 def backfill_overwrite_days(
@@ -191,17 +193,16 @@ def backfill_overwrite_days(
 ) -> DataFrame:
     """Rebuild the event days in [start, end] from the whole raw zone, replacing only those days.
 
-    Curation runs over all raw data before the window is applied, so deduplication sees every
+    Curation runs once, over all raw data before the window is applied, so deduplication sees every
     day. Window days that end up empty are unregistered; other days are untouched.
     """
-    ensure_columns(spark, database, table, curate(raw).schema)
+    fresh = curate(raw)
+    ensure_columns(spark, database, table, fresh.schema)
     name = f"{database}.{table}"
-    d = F.make_date("year", "month", "day")
-    fresh = curate(raw).where(d.between(F.lit(start), F.lit(end)))
-    fresh = fresh.select(*spark.table(name).columns)
-    registered = catalog.partition_keys(spark, database, table).where(d.between(F.lit(start), F.lit(end)))
-    changed = _day_dicts(fresh.select(*DAY).unionByName(registered))
-    _replace_days(spark, database, table, fresh, changed, version_root)
+    in_window = F.make_date("year", "month", "day").between(F.lit(start), F.lit(end))
+    registered = _day_dicts(catalog.partition_keys(spark, database, table).where(in_window))
+    rows = catalog.in_table_columns(fresh.where(in_window), spark.table(name))
+    _replace_days(spark, database, table, rows, registered, version_root)
     return spark.table(name)
 
 
@@ -241,45 +242,45 @@ def merge_keep_earliest(
     rewritten; a replaced order may move to another day.
     """
     ensure_columns(spark, database, table, new_rows.schema)
-    name = f"{database}.{table}"
-    columns = spark.table(name).columns
-    current = spark.table(name).withColumn("_src", F.lit(0))
-    incoming = new_rows.select(*columns).withColumn("_src", F.lit(1))
-    return _rewrite_winners(spark, current.unionByName(incoming), columns, version_root, database, table)
+    incoming = catalog.in_table_columns(new_rows, spark.table(f"{database}.{table}")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _rewrite_winners(spark, incoming, version_root, database, table)
+    finally:
+        incoming.unpersist()
 
 
 def dedup_repair(
     spark: SparkSession, version_root: str, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE
 ) -> DataFrame:
     """Leave one row per order (the earliest), rewriting only the days that held repeats."""
-    name = f"{database}.{table}"
-    columns = spark.table(name).columns
-    return _rewrite_winners(spark, spark.table(name).withColumn("_src", F.lit(0)), columns, version_root, database, table)
+    return _rewrite_winners(spark, spark.table(f"{database}.{table}").limit(0), version_root, database, table)
 
 
-def _rewrite_winners(spark, candidates, columns, version_root, database, table) -> DataFrame:
+def _rewrite_winners(spark: SparkSession, incoming: DataFrame, version_root: str, database: str, table: str) -> DataFrame:
     """Keep one winner per order and rewrite the day partitions whose rows change.
 
-    Winners come from a top-1 window (partial top-1 before the shuffle, so a hot order id is cut
-    down map-side). Changed days are found from per-(order, day) counts of the current table
-    joined to the winners, never by ranking all rows of an order.
+    Which days change follows from order ids, times and day keys alone. Whole rows are read, and
+    ranked, only for those days.
     """
-    ordering = [F.col(orders.TIME).asc(), F.col("_src").asc()] + [
-        F.col(c).asc_nulls_last() for c in sorted(c for c in columns if c not in (orders.KEY, orders.TIME, *DAY))
-    ]
-    winners = keep_earliest(candidates, orders.KEY, orders.TIME, ordering).persist(StorageLevel.MEMORY_AND_DISK)
+    current = spark.table(f"{database}.{table}")
+    both = current.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1)))
+    # One entry per order, source and day, so an order with very many copies is small from here on.
+    entries = both.groupBy(orders.KEY, "_src", *DAY).agg(F.count(F.lit(1)).alias("_n"), F.min(orders.TIME).alias("_time"))
+    best = entries.groupBy(orders.KEY).agg(F.min(F.struct("_time", "_src", *DAY)).alias("_best"), F.sum("_n").alias("_rows"))
+    best = best.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        current = candidates.where(F.col("_src") == 0).groupBy(orders.KEY, *DAY).agg(F.count(F.lit(1)).alias("_n"))
-        won = winners.select(orders.KEY, "_src", *[F.col(c).alias(f"_w{c}") for c in DAY])
-        moved_day = ~((F.col("year") == F.col("_wyear")) & (F.col("month") == F.col("_wmonth")) & (F.col("day") == F.col("_wday")))
-        losing = current.join(won, orders.KEY).where((F.col("_src") == 1) | moved_day | (F.col("_n") > 1)).select(*DAY)
-        changed = _day_dicts(losing.unionByName(winners.where(F.col("_src") == 1).select(*DAY)))
-        rows = winners.select(*columns)
+        contested = best.where("_rows > 1").drop("_rows")
+        other_day = F.struct(*DAY) != F.struct(*[F.col(f"_best.{c}") for c in DAY])
+        losing = entries.where("_src = 0").join(contested, orders.KEY).where((F.col("_best._src") == 1) | (F.col("_n") > 1) | other_day)
+        gaining = best.where("_best._src = 1").select(*[F.col(f"_best.{c}") for c in DAY])
+        changed = _day_dicts(losing.select(*DAY).unionByName(gaining))
         if changed:
-            rows = rows.join(F.broadcast(_days_frame(spark, changed)), DAY, "left_semi")
-            _replace_days(spark, database, table, rows, changed, version_root)
+            in_changed = F.make_date(*DAY).isin([_dt.date(*[d[c] for c in DAY]) for d in changed])
+            won = F.col("_best").isNull() | ((F.col("_src") == F.col("_best._src")) & (F.col(orders.TIME) == F.col("_best._time")))
+            rows = both.where(in_changed).join(contested, orders.KEY, "left").where(won).select(*current.columns)
+            _replace_days(spark, database, table, keep_earliest(rows), changed, version_root)
     finally:
-        winners.unpersist()
+        best.unpersist()
     return spark.table(f"{database}.{table}")
 
 

@@ -432,11 +432,11 @@ def repair_partitions(spark: SparkSession, d: str) -> DataFrame:
 
     _, path = _registered_curated(spark, d, "repair-partitions")
     before = catalog.partition_keys(spark, orders.DATABASE, orders.CURATED_TABLE).collect()
-    appended = write_curated_idempotent(spark, cur.curate(_events(spark, d)), path)
+    write_curated_idempotent(spark, cur.curate(_events(spark, d)), path)
     catalog.repair_partitions(spark)
     known = spark.createDataFrame([tuple(r) for r in before], "year int, month int, day int")
-    new_days = appended.groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
-    return new_days.join(known, ["year", "month", "day"], "left_anti")
+    visible = spark.table(f"{orders.DATABASE}.{orders.CURATED_TABLE}").groupBy("year", "month", "day").agg(F.count(F.lit(1)).alias("rows"))
+    return visible.join(known, ["year", "month", "day"], "left_anti")
 
 
 def write_curated(spark: SparkSession, d: str) -> DataFrame:
@@ -515,10 +515,15 @@ def analyst_report_access(spark: SparkSession, d: str) -> DataFrame:
 
 
 def apply_column_policies(spark: SparkSession, d: str) -> DataFrame:
-    """Visible columns of the curated table per principal, from the column grants."""
-    from lakecurate.operators.governance import visible_columns
+    """Visible columns of the curated table per principal, from the column grants.
 
-    return visible_columns(read_table(spark, d, "column_policies"), orders.CURATED_TABLE, _curated(spark, d).columns)
+    Grants that name a column the table lacks are rejected, and reported in a table of their own.
+    """
+    from lakecurate.operators.governance import rejected_grants, visible_columns
+
+    policies, columns = read_table(spark, d, "column_policies"), _curated(spark, d).columns
+    rejected_grants(policies, orders.CURATED_TABLE, columns).write.parquet(f"{_workspace(spark, 'column-policies')}/rejected-grants")
+    return visible_columns(policies, orders.CURATED_TABLE, columns)
 
 
 def policy_column_check(spark: SparkSession, d: str) -> DataFrame:

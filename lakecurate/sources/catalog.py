@@ -134,10 +134,16 @@ def _note_emptied(spark: SparkSession, name: str, days: set[tuple[int, int, int]
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_EMPTIED}' = '{listed}')")
 
 
+def in_table_columns(df: DataFrame, table: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``table``, in its order; those that ``df`` lacks are null."""
+    present = set(df.columns)
+    return df.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+
+
 def append_rows(spark: SparkSession, df: DataFrame, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> None:
     """Append rows through the catalog: each day's files go to the folder it is registered with."""
     target = f"{database}.{table}"
-    rows = df.select(*spark.table(target).columns).hint("rebalance", *orders.PARTITION_COLUMNS)
+    rows = in_table_columns(df, spark.table(target)).hint("rebalance", *orders.PARTITION_COLUMNS)
     emptied = _emptied_days(spark, qualified(database, table))
     if emptied:
         days = {tuple(r) for r in df.select(*orders.PARTITION_COLUMNS).distinct().collect()}

@@ -8,11 +8,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecurate import orders
-from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT
+from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT, line_kind
 from lakecurate.functions.times import parse_iso_time, utc_date
 from lakecurate.operators import quality
 from lakecurate.operators.curate import curate, keep_earliest
-from lakecurate.operators.raw_audit import classify_lines
 from lakecurate.sources.raw import padded_arrival_parts
 from lakecurate.sources.workspace import new_workspace, path_exists, remove_workspace
 
@@ -89,9 +88,7 @@ def route_errors(
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).select(
-            "source_file", "line_no", "arrival_time", "payload", F.col("_line.kind").alias("kind")
-        ).persist()
+        classified = batch.select("source_file", "line_no", "arrival_time", "payload", line_kind(F.col("payload")).alias("kind")).persist()
         try:
             if classified.isEmpty():
                 return

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecurate import queries as Q
-from lakecurate.functions.json_lines import parse_line
+from lakecurate.functions.json_lines import line_kind, parse_line
 from lakecurate.operators import approx, governance, storage
 from lakecurate.operators.raw_audit import scan_raw_json, parse_error_rate
 
@@ -142,3 +142,14 @@ def test_policy_with_unknown_column_is_rejected(spark):
     assert [r["principal"] for r in governance.rejected_grants(pol, "curated", cols).collect()] == ["growth"]
     checks = {(r["principal"], r["entry"]): r["status"] for r in governance.policy_column_check(pol, {"curated": cols}).collect()}
     assert checks[("audit", " Amount ")] == "normalized" and checks[("growth", "discount")] == "unknown"
+
+
+def test_line_kind_agrees_with_a_strict_parser(spark, sf001):
+    # Awkward lines made up for the test, then all delivery lines of the tables.
+    awkward = [
+        "", " ", "null", "[]", "42", "-0.5e3", "01", "1,2", "1 2", "1],[2", '1},{"v":2', '"x"', '"{"', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1', "{'a':1}",
+        '{"a":NaN}', "NaN", "Infinity", '{"a":1,"a":2}', ' {"a":[1,{"b":null}]} ', "\t{}\r", '{"a":"\\u00e9"}', '{"a":"\\x"}', "true", "True", "tru", "[1,]", '{"a":1,}', "// c", "{} //", None,
+    ]
+    lines = spark.createDataFrame([(x,) for x in awkward], "payload string").union(spark.read.parquet(f"{sf001}/landing_lines.parquet").select("payload"))
+    for payload, kind in lines.select("payload", line_kind(F.col("payload"))).collect():
+        assert kind == parse_line(payload)[0], payload

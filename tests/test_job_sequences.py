@@ -76,3 +76,29 @@ def test_backfill_of_days_without_raw_rows_empties_them(spark, scratch, table):
     jobs.backfill_overwrite_days(spark, raw, dt.date(2026, 7, 4), dt.date(2026, 7, 4), f"{scratch}/version-1", DATABASE, table)
     catalog.repair_partitions(spark, DATABASE, table)
     assert _seen(spark, table) == [("a", 3), ("a", 3), ("c", 5)]
+
+
+def test_merge_keeps_one_row_of_orders_spread_over_days(spark, scratch, table):
+    write_curated(_curated(spark, ("b", 6, 1), ("b", 6, 1), ("h", 6, 2)), f"{scratch}/curated")
+    catalog.repair_partitions(spark, DATABASE, table)
+    merged = jobs.merge_keep_earliest(spark, _curated(spark, ("c", 6, 3), ("i", 7, 1), ("h", 1, 1)), f"{scratch}/version-1", DATABASE, table)
+    assert sorted((r["order_id"], r["day"]) for r in merged.collect()) == [("a", 3), ("b", 4), ("c", 5), ("h", 1), ("i", 7)]
+    folders = {r["day"]: r["f"] for r in merged.selectExpr("day", "_metadata.file_path as f").collect()}
+    assert {day for day, f in folders.items() if "version-1" in f} == {1, 3, 7}
+
+
+def test_new_raw_fields_reach_the_catalog(spark, scratch):
+    import json
+    import os
+
+    # Two made-up orders, the later one with a field that older records lack.
+    plain = {"order_id": "p", "event_time": "2026-07-01T00:00:00", "category": "home", "quantity": 1, "amount": 2.5, "unit_price": 2.5}
+    day = f"{scratch}/events/year=2026/month=07/day=01"
+    os.makedirs(day)
+    with open(f"{day}/one.json", "w") as f:
+        f.write(json.dumps(plain) + "\n" + json.dumps(plain | {"order_id": "q", "channel": "app", "coupon_code": "TEN"}) + "\n")
+    write_curated(_curated(spark, ("old", 3, 9)), f"{scratch}/curated")
+    jobs.refresh_lakehouse(spark, f"{scratch}/events", f"{scratch}/curated", f"{scratch}/history", "new_fields", fields=[*orders.RAW_FIELDS, "channel"])
+    seen = {r["order_id"]: (r["channel"], r["coupon_code"]) for r in spark.table(f"new_fields.{orders.CURATED_TABLE}").collect()}
+    assert seen == {"old": (None, None), "p": (None, None), "q": ("app", "TEN")}
+    assert "channel" in spark.table(f"new_fields.{orders.RAW_TABLE}").columns
