@@ -159,24 +159,23 @@ def duplicate_delivery_report(raw: DataFrame, fields=tuple(orders.RAW_FIELDS)) -
 
 def raw_curated_reconciliation(raw: DataFrame, published: DataFrame) -> DataFrame:
     """Per event date: raw orders, published orders, missing, moved and published-only orders."""
-    c = curate(raw).select(orders.KEY, F.make_date("year", "month", "day").alias("event_date"))
-    p = published.select(orders.KEY, F.make_date("year", "month", "day").alias("event_date")).distinct()
-    p_dates = p.groupBy(orders.KEY).agg(F.collect_set("event_date").alias("_dates"))
-    flagged = c.join(p_dates, orders.KEY, "left")
-    raw_side = flagged.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("raw_orders"),
-        F.count_if(F.col("_dates").isNull()).alias("missing"),
-        F.count_if(F.col("_dates").isNotNull() & ~F.array_contains("_dates", F.col("event_date"))).alias("moved"),
-    )
-    pub_side = p.groupBy("event_date").agg(F.count(F.lit(1)).alias("published_orders"))
-    only = p.join(c.select(orders.KEY), orders.KEY, "left_anti").groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("published_only")
-    )
-    out = raw_side.join(pub_side, "event_date", "full").join(only, "event_date", "full")
-    def zero(c: str) -> F.Column:
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-
-    return out.select("event_date", zero("raw_orders"), zero("published_orders"), zero("missing"), zero("moved"), zero("published_only"))
+    day = F.make_date("year", "month", "day")
+    c = curate(raw).select(orders.KEY, day.alias("_date"))
+    p = published.groupBy(orders.KEY).agg(F.collect_set(day).alias("_dates"))
+
+    def counted(date: F.Column, **flags: F.Column) -> F.Column:
+        names = ("raw_orders", "published_orders", "missing", "moved", "published_only")
+        return F.struct(date.alias("event_date"), *[flags.get(n, F.lit(False)).cast("bigint").alias(n) for n in names])
+
+    # Each order counts once on its raw date and once on each date that it was published under.
+    there, raw_there = F.col("_dates").isNotNull(), F.col("_date").isNotNull()
+    moved = F.coalesce(~F.array_contains("_dates", F.col("_date")), F.lit(False))
+    raw_side = F.array(counted(F.col("_date"), raw_orders=raw_there, missing=~there, moved=moved))
+    published_side = F.transform("_dates", lambda d: counted(d, published_orders=F.lit(True), published_only=~raw_there))
+    none = F.filter(raw_side, lambda _: F.lit(False))
+    sides = F.concat(F.when(raw_there, raw_side).otherwise(none), F.coalesce(published_side, none))
+    counts = c.join(p, orders.KEY, "full").select(F.inline(sides))
+    return counts.groupBy("event_date").agg(*[F.sum(n).alias(n) for n in counts.columns[1:]])
 
 
 def order_lineage(raw: DataFrame) -> DataFrame:
