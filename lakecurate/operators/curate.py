@@ -52,10 +52,12 @@ def derive_partitions(df: DataFrame, time_col: str = orders.TIME) -> DataFrame:
 def tie_break_order(columns: Sequence[str], key: str, time_col: str) -> list[Column]:
     """Ordering that picks one winner per key: earliest time, then the other columns by name.
 
+    Fields that producers add later come after the known ones.
+
     Nulls sort last, NaN above all numbers, text by code point, so the winner does not depend
     on how the input is split into files or partitions.
     """
-    rest = sorted(c for c in columns if c not in (key, time_col) and c not in orders.PARTITION_COLUMNS)
+    rest = sorted((c for c in columns if c not in (key, time_col) and c not in orders.PARTITION_COLUMNS), key=lambda c: (c not in orders.RAW_FIELDS, c))
     return [F.col(time_col).asc()] + [F.col(c).asc_nulls_last() for c in rest]
 
 

@@ -291,17 +291,19 @@ def compact_days(
     table: str = orders.CURATED_TABLE,
     target_bytes: int = 134_217_728,
 ) -> DataFrame:
-    """Rewrite every day into at most max(1, ceil(bytes / target)) files, rows unchanged.
+    """Rewrite days that have more than max(1, ceil(bytes / target)) files into that many, rows unchanged.
 
     Returns per day the rows and data files seen through the catalog afterwards.
     """
     name = f"{database}.{table}"
     current = spark.table(name)
-    sizes = day_bytes(current).persist(StorageLevel.MEMORY_AND_DISK)
+    fragmented = F.col("files_before") > F.greatest(F.lit(1), F.ceil(F.col("bytes") / target_bytes))
+    sizes = day_bytes(current).where(fragmented).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         days = _day_dicts(sizes)
-        write_days_sized(current, sizes, version_root, target_bytes)
-        catalog.swap_day_partitions(spark, database, table, version_root, days)
+        if days:
+            write_days_sized(current, sizes, version_root, target_bytes)
+            catalog.swap_day_partitions(spark, database, table, version_root, days)
     finally:
         sizes.unpersist()
     after = spark.table(name)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import orders
-from lakecurate.operators import approx, curate as cur, customers, history, quality, raw_audit, reports, storage
+from lakecurate.operators import approx, curate as cur, customers, history, quality, raw_audit, reports, revisions, storage
 from lakecurate.operators.curate import CLEAN_ROWS_SQL as _CLEAN_SQL
 from lakecurate.operators.curate import CURATED_ROWS_SQL as _CURATED_SQL
 from lakecurate.operators.curate import PARSED_TIME_SQL as _PARSED_TIME_SQL
@@ -24,6 +24,8 @@ from lakecurate.operators.quality import AMOUNT_FAILS_SQL as _AMOUNT_FAILS
 from lakecurate.operators.quality import CATEGORY_FAILS_SQL as _CATEGORY_FAILS
 from lakecurate.operators.quality import DQ_REPORT_SQL as _DQ_REPORT_SQL
 from lakecurate.operators.quality import QUANTITY_FAILS_SQL as _QUANTITY_FAILS
+from lakecurate.operators.quality import QUARANTINE_BAD_ROWS_SQL as _QUARANTINE_SQL
+from lakecurate.operators.raw_audit import SCAN_RAW_JSON_SQL as _RAW_LINES_SQL
 from lakecurate.operators.reports import REVENUE_BY_CATEGORY_SQL as _REVENUE_SQL
 from lakecurate.operators.reports import VOLUME_BY_COUNTRY_SQL as _VOLUME_SQL
 from lakecurate.sources.raw import read_table
@@ -645,6 +647,74 @@ def compact_curated_days(spark: SparkSession, d: str) -> DataFrame:
     return compact_days(spark, f"{ws}/version-1")
 
 
+# ---- revisions and longer jobs -------------------------------------------------------------
+
+
+def curated_change_feed(spark: SparkSession, d: str) -> DataFrame:
+    """Orders that merging the raw zone adds to the curated table, or replaces by an earlier event."""
+    return revisions.change_feed(cur.curate(_events(spark, d)), _curated(spark, d))
+
+
+def order_revision_impact(spark: SparkSession, d: str) -> DataFrame:
+    """Daily revenue if orders counted with their latest event instead of their earliest."""
+    return revisions.revision_impact(_events(spark, d))
+
+
+def expiry_loss_forecast(spark: SparkSession, d: str) -> DataFrame:
+    """Orders never published whose last raw record will expire, by day."""
+    return revisions.expiry_loss_forecast(_events(spark, d), _curated(spark, d))
+
+
+def publish_delivery_lines(spark: SparkSession, d: str) -> DataFrame:
+    """Orders published from the delivery lines, with every field that the lines bring."""
+    from lakecurate.plans.upkeep import publish_lines
+
+    ws, _ = _registered_curated(spark, d, "publish-lines")
+    rows = publish_lines(spark, _lines(spark, d), f"{ws}/errors", f"{ws}/quarantine", f"{ws}/dq-history")
+    return cur.select_fields(rows, [*orders.RAW_FIELDS, "channel", "notes", *orders.PARTITION_COLUMNS])
+
+
+def monthly_curated_upkeep(spark: SparkSession, d: str) -> DataFrame:
+    """What each monthly upkeep run (repair, merge, compact, register) changes in the curated table."""
+    from lakecurate.plans.upkeep import monthly_upkeep
+
+    ws, _ = _registered_curated(spark, d, "monthly-upkeep")
+    return monthly_upkeep(spark, _events(spark, d), f"{ws}/upkeep")
+
+
+def resolve_quarantine(spark: SparkSession, d: str) -> DataFrame:
+    """What becomes of each quarantined order when its other raw records are tried."""
+    from lakecurate.plans.upkeep import resolve_quarantine as job
+
+    ws, table = _workspace(spark, "resolve-quarantine"), "orders_quarantine.held"
+    _, bad = quality.quarantine(cur.curate(_events(spark, d)))
+    bad.write.parquet(f"{ws}/quarantine")
+    spark.sql("CREATE DATABASE IF NOT EXISTS orders_quarantine")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(table, f"{ws}/quarantine", "parquet", bad.schema)
+    return job(spark, _events(spark, d), table, _curated_zone(spark, d, ws), f"{ws}/still-held")
+
+
+ERASED_CUSTOMERS = ["cust_0917"]
+
+
+def erase_customers(spark: SparkSession, d: str) -> DataFrame:
+    """Rows erased and kept per table and day when a customer is erased from all order tables."""
+    from lakecurate.plans.upkeep import erase_customers as job
+    from lakecurate.sources import catalog
+    from lakecurate.sources.curated import write_curated as write_days
+
+    ws = _workspace(spark, "erase-customers")
+    landed = {p: F.regexp_extract("source_file", rf"(?:^|/){p}=([0-9]+)/", 1).cast("int") for p in orders.PARTITION_COLUMNS}
+    frames = {"raw": _events(spark, d).withColumns(landed), "lines": _lines(spark, d).withColumns(landed), "curated": _curated(spark, d)}
+    for name, rows in frames.items():
+        write_days(rows, f"{ws}/{name}")
+        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
+        catalog.register_partitioned_table(spark, "orders_records", name, f"{ws}/{name}", ddl, orders.PARTITION_COLUMNS, replace=True)
+        catalog.repair_partitions(spark, "orders_records", name)
+    return job(spark, ERASED_CUSTOMERS, "orders_records", f"{ws}/erased")
+
+
 # ---- fault injection ---------------------------------------------------------------------
 
 
@@ -874,3 +944,32 @@ DQ_BOUNDS_SQL = f"""SELECT rule, rows_checked, rows_failed, outcome FROM ({_DQ_R
 WHERE rule IN ('ColumnValues "amount" >= 0', 'ColumnValues "quantity" > 0')"""
 
 DQ_ROW_COUNT_SQL = f"SELECT rule, rows_checked, outcome FROM ({_DQ_REPORT_SQL}) WHERE rule = 'RowCount > 0'"
+
+_LINE_RECORDS_SQL = _RAW_LINES_SQL.replace(" FROM landing_lines", ", json_extract_string(payload, '$.notes') AS notes, arrival_time FROM landing_lines")
+_LINE_ROWS_SQL = _CLEAN_SQL.replace("source_file\nFROM order_events", f"source_file, channel, notes\nFROM records")
+
+PUBLISH_DELIVERY_LINES_SQL = f"""WITH records AS MATERIALIZED ({_LINE_RECORDS_SQL})
+SELECT {", ".join(orders.RAW_FIELDS)}, channel, notes, year(event_time AT TIME ZONE 'UTC')::INTEGER AS year,
+  month(event_time AT TIME ZONE 'UTC')::INTEGER AS month, day(event_time AT TIME ZONE 'UTC')::INTEGER AS day
+FROM (SELECT * FROM ({_LINE_ROWS_SQL}) WHERE order_id IS NOT NULL AND event_time IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, {_TIE_ORDER}, channel ASC NULLS LAST, notes ASC NULLS LAST) = 1)
+WHERE {_PASSES} AND order_id NOT IN (SELECT order_id FROM curated_orders)"""
+
+RESOLVE_QUARANTINE_SQL = f"""WITH passing AS (SELECT * FROM ({revisions.KEYABLE_SQL}) WHERE {_PASSES}
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, {_TIE_ORDER}) = 1),
+r AS (SELECT q.order_id, q.failed_rules, CASE WHEN q.order_id IN (SELECT order_id FROM curated_orders) THEN 'published'
+  WHEN p.order_id IS NOT NULL THEN 'rescued' ELSE 'held' END AS resolution, p.event_time, p.category, p.quantity, p.amount
+  FROM ({_QUARANTINE_SQL}) q LEFT JOIN passing p ON p.order_id = q.order_id)
+SELECT order_id, failed_rules, resolution, """ + ", ".join(f"CASE WHEN resolution = 'rescued' THEN {c} END AS {c}" for c in ("event_time", "category", "quantity", "amount")) + " FROM r"
+
+_LANDED_DAY_SQL = ", ".join(f"regexp_extract(source_file, '(^|/){p}=([0-9]+)/', 2)::INTEGER AS {p}" for p in orders.PARTITION_COLUMNS)
+ERASE_CUSTOMERS_SQL = f"""WITH fields AS ({_RAW_LINES_SQL}),
+all_rows AS (
+  SELECT 'raw' AS table_name, {_LANDED_DAY_SQL}, order_id, customer_id, false AS named FROM order_events
+  UNION ALL SELECT 'lines', {_LANDED_DAY_SQL}, f.order_id, f.customer_id, f.line_no IS NULL AND contains(payload, 'cust_0917')
+    FROM landing_lines LEFT JOIN fields f USING (source_file, line_no)
+  UNION ALL SELECT 'curated', year, month, day, order_id, customer_id, false FROM curated_orders),
+ids AS (SELECT DISTINCT order_id FROM all_rows WHERE customer_id = 'cust_0917' AND order_id <> ''),
+e AS (SELECT *, named OR coalesce(customer_id = 'cust_0917', order_id IS NOT NULL AND order_id IN (SELECT order_id FROM ids)) AS gone FROM all_rows)
+SELECT table_name, year, month, day, count(*) FILTER (WHERE gone)::BIGINT AS rows_erased, count(*) FILTER (WHERE NOT gone)::BIGINT AS rows_kept
+FROM e GROUP BY ALL HAVING bool_or(gone)"""

@@ -24,6 +24,7 @@ from lakecurate.operators import history as H
 from lakecurate.operators import profile as P
 from lakecurate.operators import quality as QU
 from lakecurate.operators import raw_audit as RA
+from lakecurate.operators import revisions as RV
 from lakecurate.operators import storage as S
 
 CASES += [
@@ -102,6 +103,12 @@ CASES += [
     (Q.stream_curate_incremental, Q.STREAM_CURATE_INCREMENTAL_SQL),
     (Q.stream_land_raw, Q.STREAM_LAND_RAW_SQL),
     (Q.stream_dedup_within_watermark, Q.STREAM_DEDUP_WITHIN_WATERMARK_SQL),
+    (Q.curated_change_feed, RV.CHANGE_FEED_SQL),
+    (Q.order_revision_impact, RV.REVISION_IMPACT_SQL),
+    (Q.expiry_loss_forecast, RV.EXPIRY_LOSS_FORECAST_SQL),
+    (Q.publish_delivery_lines, Q.PUBLISH_DELIVERY_LINES_SQL),
+    (Q.resolve_quarantine, Q.RESOLVE_QUARANTINE_SQL),
+    (Q.erase_customers, Q.ERASE_CUSTOMERS_SQL),
 ]
 
 
