@@ -1,11 +1,14 @@
-"""Removing repeated lines across documents, also those that differ by one word.
+"""Removing repeated lines across documents, also long ones that differ by one word.
+
+One word may differ only where it is at most a tenth of the longer line. In shorter lines, such as
+headings, list items and numbers, one word makes another line, so they repeat only when equal.
 
 Two lines are within one word of each other (a word added, removed or replaced) exactly when
 leaving out at most one word of each gives the same text. So each line gives a hashed key for every
 such variant, and equal keys name the lines to compare. All lines that lose the same word place to
 one variant are near each other, so the earliest of them stands for all; no pairs are formed.
 
-Only lines that share their first or last half with another line can have a near partner; others
+Only long lines that share their first or last half with another line can have a near partner; others
 give no variants. Everything runs on Spark's own functions.
 """
 
@@ -14,6 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Words that the longer of two lines has at least if they may differ by one.
+LEAST_WORDS = 10
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with words in them: their document, place, and text with single spaces."""
@@ -31,7 +37,7 @@ def _half_keys(words: Column) -> Column:
     """Hashes of a line's first and last half, for partners of its own length and one word longer.
 
     Of two lines within one word, the longer one having n words, (n - 1) // 2 words at the start or
-    at the end are the same.
+    at the end are the same. There are no keys for partners that would both be too short to differ.
     """
     n = F.length(words) - F.length(F.replace(words, F.lit(" "), F.lit(""))) + 1
     keys = []
@@ -39,11 +45,12 @@ def _half_keys(words: Column) -> Column:
         half = F.floor((longest - 1) / 2).cast("int")
         keys += [F.xxhash64(longest, F.lit("first"), F.call_function("substring_index", words, F.lit(" "), half)),
                  F.xxhash64(longest, F.lit("last"), F.call_function("substring_index", words, F.lit(" "), -half))]
-    return F.array(*keys)
+    needed = F.when(n >= LEAST_WORDS, 4).when(n == LEAST_WORDS - 1, 2).otherwise(0)
+    return F.slice(F.array(*keys), 5 - needed, needed)
 
 
 def _variants(texts: DataFrame) -> DataFrame:
-    """A key for each line as it is (``cut`` 0) and without each of its words (``cut`` from 1).
+    """A key for each line as it is (``cut`` 0) and, if it is long enough, without each of its words (``cut`` from 1).
 
     A key combines the hashes of the words that are left with their places, so it costs the same for
     every variant, however long the line is.
@@ -56,7 +63,8 @@ def _variants(texts: DataFrame) -> DataFrame:
     after = F.coalesce(F.bit_xor("moves").over(line.rowsBetween(1, Window.unboundedFollowing)), F.lit(0))
     n = F.count("*").over(Window.partitionBy("doc", "line"))
     place = F.struct("doc", "line")
-    without = words.select(place.alias("place"), "cut", F.xxhash64(n - 1, before.bitwiseXOR(after)).alias("key"))
+    without = words.withColumn("n", n).select(place.alias("place"), "cut", "n", F.xxhash64(F.col("n") - 1, before.bitwiseXOR(after)).alias("key"))
+    without = without.where(F.col("n") >= LEAST_WORDS).drop("n")
     whole = words.groupBy("doc", "line").agg(F.bit_xor("stays").alias("all"), F.count("*").alias("n"))
     return without.unionByName(whole.select(place.alias("place"), F.lit(0).alias("cut"), F.xxhash64("n", "all").alias("key")))
 
@@ -91,8 +99,8 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     """Lines to leave out: ``doc_id``, ``line`` (from 0), and the earlier line that they repeat.
 
     Lines are in order of (doc_id, line). A line is left out if an earlier one has the same words, or
-    all but one of them in the same order: ``first_doc_id`` and ``first_line`` name the earliest line
-    found so, ``edits`` is 0 or 1. Lines without words always stay; a null text has none, and a null
+    if the longer of the two has at least ten words and one word added, removed or replaced makes them
+    equal: ``first_doc_id`` and ``first_line`` name the earliest line found so, ``edits`` is 0 or 1. Lines without words always stay; a null text has none, and a null
     doc_id comes first. ``folder`` is a new shared folder for intermediate tables.
     """
     spark = docs.sparkSession

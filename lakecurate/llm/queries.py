@@ -72,7 +72,7 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line that repeats an earlier line of any document, exactly or but for one word."""
+    """Every line that repeats an earlier line of any document, exactly or, if long, but for one word."""
     return near_lines.repeated_lines(_documents(spark, tables_dir), new_workspace(spark, "repeated-lines"))
 
 

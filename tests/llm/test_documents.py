@@ -127,10 +127,11 @@ def test_near_copies_of_an_empty_table(spark, scratch):
 
 
 def within_one_word(a: list[str], b: list[str]) -> bool:
+    """Whether lines are equal, or differ by one word that is at most a tenth of the longer one."""
     if a == b:
         return True
     shorter, longer = sorted((a, b), key=len)
-    if len(longer) - len(shorter) > 1:
+    if len(longer) - len(shorter) > 1 or len(longer) < 10:
         return False
     return any(longer[:i] + longer[i + 1 :] == (shorter if len(shorter) < len(longer) else shorter[:i] + shorter[i + 1 :]) for i in range(len(longer)))
 
@@ -138,6 +139,7 @@ def within_one_word(a: list[str], b: list[str]) -> bool:
 def test_repeated_lines_match_brute_force(spark, scratch):
     rng = random.Random(11)
     pool = [[rng.choice("abc") for _ in range(rng.randint(1, 6))] for _ in range(60)] + [made_up_words(rng, 30) for _ in range(5)]
+    pool += [words[:n] for words in [made_up_words(rng, 12) for _ in range(4)] for n in range(7, 13)]
     texts: list[str | None] = []
     for _ in range(25):
         lines = []
@@ -167,6 +169,12 @@ def test_repeated_lines_match_brute_force(spark, scratch):
     assert cleaned == {i: text if text is None else "\n".join(line for n, line in enumerate(text.split("\n")) if (i, n) not in expected) for i, text in rows}
 
 
+def test_short_lines_that_differ_stay(spark, scratch):
+    texts = ["Yes\nSummary\nChapter 1\n- buy milk", "No\nSummary\nChapter 2\n- buy bread", "one two three four five six seven eight nine ten", "one two three four five six seven eight nine 10"]
+    found = near_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), DOCUMENT), f"{scratch}/lines")
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 1, 0), (3, 0, 2, 0, 1)]
+
+
 # ---- importance and mixing ---------------------------------------------------------------
 
 
