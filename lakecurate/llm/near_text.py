@@ -2,7 +2,8 @@
 
 A document is its sequence of five-word shingles. For each of 32 random orders, the sketch takes
 the eight smallest shingles, numbered where they occur more than once, and hashes them in text
-order. Documents that agree on a sketch value are compared: a banded alignment gives the number m
+order. Of few shingles, eight are too large a part to be the same in a near copy, so shorter texts
+also give sketches of five and of three. Documents that agree on a sketch value are compared: a banded alignment gives the number m
 of shingles that both have in the same order, and the similarity is m / (a + b - m) for a and b
 shingles, which equals the Jaccard similarity unless text was moved around.
 """
@@ -20,8 +21,9 @@ from lakecurate.llm.components import components
 from lakecurate.llm.words import combined, hashed_texts, mixed, shingles
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-#: Random orders, and shingles taken in each. At similarity 0.8 a pair is missed once in 350 times.
-ORDERS, TAKEN = 32, 8
+#: Random orders, and shingles taken in each by texts of up to so many shingles.
+#: At similarity 0.8 a pair is missed at most once in 220 times, and once in 10,000 if both have up to 100 shingles.
+ORDERS, TAKEN = 32, {8: float("inf"), 5: 100, 3: 12}
 #: Documents of a block when those of one bucket are compared with each other.
 BLOCK_MEMBERS = 200
 _ORDERS = mixed(np.arange(101, 101 + ORDERS, dtype=np.uint64)) | np.uint64(1)
@@ -39,14 +41,16 @@ def labelled(sequence: np.ndarray) -> np.ndarray:
 
 
 def sketch(sequence: np.ndarray) -> np.ndarray:
-    """One value for each random order of a shingle sequence."""
-    shingled = labelled(sequence)
-    if len(shingled) > TAKEN:
-        least = np.argpartition(shingled * _ORDERS[:, None], TAKEN - 1, axis=1)[:, :TAKEN]
-        taken = shingled[np.sort(least, axis=1)]
-    else:
-        taken = np.broadcast_to(shingled, (ORDERS, len(shingled)))
-    return combined(np.column_stack([_ORDERS, taken]))
+    """One value for each random order of a shingle sequence, for each number of shingles taken."""
+    shingled, values = labelled(sequence), []
+    for n in [n for n, longest in TAKEN.items() if len(shingled) <= longest]:
+        if len(shingled) > n:
+            least = np.argpartition(shingled * _ORDERS[:, None], n - 1, axis=1)[:, :n]
+            taken = shingled[np.sort(least, axis=1)]
+        else:
+            taken = np.broadcast_to(shingled, (ORDERS, len(shingled)))
+        values.append(combined(np.column_stack([_ORDERS, taken])))
+    return np.concatenate(values)
 
 
 def _keys(sequences: list[np.ndarray]) -> list[np.ndarray]:
@@ -170,7 +174,9 @@ def _between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 x = joined[x]
             return x
 
-        keys = [np.array([m["keys"] for m in block]) for block in (own, others)]
+        # Longer texts have fewer keys; what fills their rows differs between the two blocks.
+        most = ORDERS * len(TAKEN)
+        keys = [np.array([m["keys"] + [filler] * (most - len(m["keys"])) for m in block]) for filler, block in enumerate((own, others))]
         equal = keys[0][:, None] == keys[1]
         in_turn = equal.any(axis=2) & (keys[0][np.arange(len(own))[:, None], equal.argmax(axis=2)] == key)
         texts = [[np.frombuffer(m["sequence"], "<u4") for m in block] for block in (own, others)]

@@ -112,6 +112,19 @@ def test_near_copies_match_brute_force(spark, scratch):
     assert got == dict(enumerate(classes)) | {None: None}
 
 
+def test_short_near_copies_are_found(spark, scratch):
+    rng, texts, near = random.Random(8), [], []
+    for n in [*range(6, 41)] * 4:
+        words = made_up_words(rng, n)
+        changed = words[: n - rng.randint(1, 1 + n // 8)]
+        a, b = ([tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))] for w in (words, changed))
+        near.append(plain_similarity(a, b) >= 0.8)
+        texts += [" ".join(words), " ".join(changed)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    got = {r["doc_id"]: r["class_id"] for r in near_text.near_duplicates(docs, f"{scratch}/near").collect()}
+    assert sum(near) > 90 and [got[2 * i + 1] == 2 * i for i in range(len(near))] == near
+
+
 def test_one_document_of_each_near_class_stays(spark, scratch):
     text = " ".join(made_up_words(random.Random(1), 100))
     docs = spark.createDataFrame([(4, text, 1), (7, text + " more", 1), (4, text, 1), (9, "else", 2), (None, "x", 3)], DOCUMENT + ", _again int")
