@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def export_csv(result: DataFrame, target: str) -> None:
-    """Write a (small) query result as CSV with a header, replacing any earlier result there."""
-    result.coalesce(1).write.mode("overwrite").option("header", "true").csv(target)
+    """Write a query result as CSV files with headers, one for each partition, replacing any earlier result there."""
+    result.write.mode("overwrite").option("header", "true").csv(target)
 
 
 def export_parquet(result: DataFrame, target: str) -> None:

@@ -14,6 +14,7 @@ from lakecurate.operators.curate import curate
 from lakecurate.plans import jobs
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import read_curated, write_curated, write_curated_idempotent
+from lakecurate.sources.results import export_csv, read_csv
 from tests.rows import order, raw_frame
 
 
@@ -204,3 +205,9 @@ def test_inferred_raw_schema_picks_up_added_fields(spark, scratch):
     assert "coupon_code" in inferred.columns
     assert {r["order_id"]: r["coupon_code"] for r in inferred.collect()} == {"1": None, "2": "SPRING"}
     assert dict(inferred.dtypes)["quantity"] == "string"
+
+
+def test_each_partition_is_exported_to_its_own_csv_file(spark, scratch):
+    export_csv(spark.range(0, 90, 1, 3), f"{scratch}/result")
+    assert len([name for name in os.listdir(f"{scratch}/result") if name.endswith(".csv")]) == 3
+    assert sorted(r["id"] for r in read_csv(spark, f"{scratch}/result", "id long").collect()) == list(range(90))
