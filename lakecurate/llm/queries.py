@@ -14,7 +14,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecurate.llm import chat_format, exact_text, importance, mixing, near_lines, near_text, near_vectors, packing, separator_scan, token_files
+from lakecurate.llm import (
+    chat_format, exact_text, fill_middle, importance, mixing, near_lines, near_text, near_vectors, packing, separator_scan, shards, source_audit,
+    token_files,
+)
 from lakecurate.sources.workspace import new_workspace
 
 SEQUENCE_TOKENS = 4096
@@ -114,3 +117,26 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's chance in a mix with more even sources, languages and topics, and its draw."""
     docs = _documents(spark, tables_dir).select("doc_id", "source", "lang", "text")
     return mixing.mixed_documents(docs).select("doc_id", "source", "lang", "topic", "words", "probability", "kept")
+
+
+def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with a span of lines moved to its end, and checksums of that text and of the one restored from it."""
+    docs = fill_middle.fill_in_middle(_documents(spark, tables_dir).select("doc_id", "text"))
+    restored = fill_middle.restored_text(F.col("output"), F.col("form"))
+    return docs.select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language, and the words most typical of it."""
+    return source_audit.audit_sources(_documents(spark, tables_dir), new_workspace(spark, "source-audit"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in 40 shards of nearly equal size (text bytes and 16 for each document), equal texts side by side."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = _documents(spark, tables_dir).select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("same"))
+    placed = shards.place_in_shards(rows, "size", "same", 40, new_workspace(spark, "shards"))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
