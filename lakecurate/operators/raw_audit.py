@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecurate import orders
-from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT, line_kind, parse_json_lines
+from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT, line_fields, line_kind, line_record
 from lakecurate.functions.measures import text_to_double, text_to_int_truncated
 from lakecurate.functions.text import normalize_label
 from lakecurate.functions.times import micros_between, parse_iso_time, utc_date
@@ -201,23 +201,15 @@ def order_lineage(raw: DataFrame) -> DataFrame:
 # ---- delivery lines -------------------------------------------------------------------------
 
 
-def classify_lines(lines: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add the strict parse of each line as column ``_line`` (kind, fields, keys)."""
-    return lines.withColumn("_line", parse_json_lines(F.col(payload)))
-
-
 def scan_raw_json(lines: DataFrame, fields=tuple(orders.LINE_FIELDS)) -> DataFrame:
     """Order records from lines that are strict JSON objects: every known field as text."""
-    parsed = classify_lines(lines).where(F.col("_line.kind") == OBJECT)
-    return parsed.select("source_file", "line_no", *[F.col(f"_line.{f}").alias(f) for f in fields])
+    # Expanding an array of at most one record drops other lines without a second parse.
+    return lines.select("source_file", "line_no", F.inline(F.array_compact(F.array(line_record(F.col("payload"), fields)))))
 
 
 def schema_drift_report(lines: DataFrame) -> DataFrame:
     """Per top-level field of object lines: first/last arrival day, lines, null lines, types."""
-    parsed = classify_lines(lines).where(F.col("_line.kind") == OBJECT)
-    keys = parsed.select(
-        arrival_day(), F.inline(F.arrays_zip(F.col("_line.key_names").alias("name"), F.col("_line.key_types").alias("type")))
-    )
+    keys = lines.select(arrival_day(), F.inline(line_fields(F.col("payload"))))
     per_type = keys.groupBy("name", "type").agg(
         F.min("arrival_day").alias("_first"), F.max("arrival_day").alias("_last"), F.count(F.lit(1)).alias("_n")
     )

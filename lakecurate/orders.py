@@ -85,4 +85,5 @@ ANALYST_HIDDEN_COLUMNS = ["amount"]
 DATABASE = "orders_lakehouse"
 CURATED_TABLE = "curated"
 RAW_TABLE = "raw_events"
+RAW_LINES_TABLE = "raw_lines"
 ANALYST_VIEW = "curated_analyst"

@@ -19,6 +19,7 @@ from lakecurate import orders
 from lakecurate.functions.times import utc_date
 from lakecurate.operators import quality
 from lakecurate.operators.curate import curate, keep_earliest
+from lakecurate.operators.raw_schema import typed_records
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import (
     day_bytes,
@@ -28,6 +29,7 @@ from lakecurate.sources.curated import (
     write_days_sized,
 )
 from lakecurate.sources.raw import read_raw_json
+from lakecurate.sources.workspace import new_workspace
 
 DAY = list(orders.PARTITION_COLUMNS)
 
@@ -109,6 +111,28 @@ def register_raw_table(spark: SparkSession, raw_root: str, database: str = order
     catalog.repair_partitions(spark, database, table)
 
 
+def register_raw_lines(spark: SparkSession, lines: DataFrame, location: str, database: str = orders.DATABASE, table: str = orders.RAW_LINES_TABLE) -> DataFrame:
+    """Find the columns and types of delivery lines and register their records with them.
+
+    The records are written to ``location``, a new folder, as Parquet partitioned by the year, month and day folders
+    of ``source_file``; a table of that name is registered anew (the catalog entry only). Returns one row per table
+    column: ``column_name``, ``data_type``, ``is_partition`` and ``non_null_rows``, counted in the registered table.
+    """
+    records = typed_records(lines)
+    write_curated(records, location)
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    schema = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}" for f in records.schema.fields)
+    catalog.register_partitioned_table(spark, database, table, location, schema, DAY, replace=True)
+    catalog.repair_partitions(spark, database, table)
+    registered = spark.table(f"{database}.{table}")
+    counts = registered.agg(*[F.count(F.col(quoted(f.name))).alias(str(i)) for i, f in enumerate(registered.schema.fields)])
+    columns = [
+        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.lit(f.name in DAY).alias("is_partition"), F.col(str(i)).alias("non_null_rows"))
+        for i, f in enumerate(registered.schema.fields)
+    ]
+    return counts.select(F.inline(F.array(*columns)))
+
+
 def refresh_lakehouse(
     spark: SparkSession,
     raw_root: str,
@@ -124,8 +148,11 @@ def refresh_lakehouse(
     ``fields`` are the raw fields to carry through to the tables and the view; name those that
     producers added later to make them visible (older records read them as null).
 
-    A failed gate does not stop the catalog steps; it is raised at the end (or returned).
+    A failed gate does not stop the catalog steps; it is raised at the end (or returned). With ``replace`` the
+    database ends with these three tables: the entry of one registered by ``register_raw_lines`` is removed.
     """
+    if replace:
+        catalog.unregister(spark, database, orders.RAW_LINES_TABLE)
     register_raw_table(spark, raw_root, database, replace=replace, fields=fields)
     catalog.register_curated(spark, curated_path, database, orders.CURATED_TABLE, replace=replace)
     gate_error = None
@@ -328,9 +355,22 @@ def replay_by_arrival_day(
     """
     batched = raw.withColumn("batch_day", utc_date(F.col(arrival_col)))
     passing = curate(batched, batch_col="batch_day").where(quality.passes_row_rules())
-    first = keep_earliest(passing, orders.KEY, "batch_day", [F.col("batch_day").asc()])
-    appended = unseen_rows(spark, first, curated_path).checkpoint(eager=True)
-    days = [r[0] for r in appended.select("batch_day").distinct().orderBy("batch_day").collect()]
-    for day in days:
-        write_curated(appended.where(F.col("batch_day") == F.lit(day)).drop("batch_day"), curated_path)
-    return appended
+    first = keep_earliest(passing, orders.KEY, "batch_day", [F.col("batch_day").asc()]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        staged = stage_by_day(spark, unseen_rows(spark, first, curated_path), new_workspace(spark, "backfill"))
+    finally:
+        first.unpersist()
+    for day in [r[0] for r in staged.select("batch_day").distinct().orderBy("batch_day").collect()]:
+        write_curated(batch_of(staged, day), curated_path)
+    return staged
+
+
+def stage_by_day(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder with one part for each ``batch_day``, and read them back."""
+    rows.hint("rebalance", "batch_day").write.partitionBy("batch_day").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def batch_of(staged: DataFrame, day: _dt.date) -> DataFrame:
+    """One day's staged rows; only that day's files are read."""
+    return staged.where(F.col("batch_day") == F.lit(day)).drop("batch_day")

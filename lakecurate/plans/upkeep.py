@@ -7,22 +7,26 @@ of days come back to the driver.
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakecurate import orders
-from lakecurate.functions.json_lines import OBJECT, line_kind, parse_json_lines
+from lakecurate.functions.json_lines import OBJECT, line_fields, line_kind, line_record
 from lakecurate.functions.money import exact_sum
 from lakecurate.functions.times import utc_date
 from lakecurate.operators import quality
 from lakecurate.operators.curate import clean_rows, curate, derive_partitions, drop_unkeyable, keep_earliest
+from lakecurate.operators.raw_schema import MOST_FIELDS, TooManyFieldsError
 from lakecurate.operators.revisions import change_feed
 from lakecurate.plans.jobs import _day_dicts, _replace_days, compact_days, dedup_repair, ensure_columns, merge_keep_earliest
 from lakecurate.sources import catalog
-from lakecurate.sources.curated import write_curated_idempotent
+from lakecurate.sources.curated import unseen_rows, write_curated_idempotent
+from lakecurate.sources.workspace import path_exists
 
 DAY = list(orders.PARTITION_COLUMNS)
 
@@ -36,18 +40,24 @@ def records_with_all_fields(lines: DataFrame) -> DataFrame:
     Column names are lower case with ``_`` for other characters than letters and digits; spellings
     that give one name share its column. Fields named year, month or day are left out.
     """
-    records = lines.where(line_kind(F.col("payload")) == OBJECT)
-    found = [r[0] for r in records.select(F.explode(F.json_object_keys("payload"))).distinct().collect()]
+    found = [r[0] for r in lines.select(F.inline(line_fields(F.col("payload")))).select("name").distinct().limit(MOST_FIELDS + 1).collect()]
+    if len(found) > MOST_FIELDS:
+        raise TooManyFieldsError(f"the lines have more than {MOST_FIELDS} fields")
     spellings = {f: [f] for f in orders.RAW_FIELDS}
     for field in sorted(set(found) - set(orders.RAW_FIELDS)):
         spellings.setdefault(re.sub(r"[^0-9a-z_]", "_", field.lower()), []).append(field)
-    names = [n for n in spellings if n not in DAY]
-    # One parse reads one spelling of each name; further spellings are rare.
-    rounds = max(len(spellings[n]) for n in names)
-    for i in range(rounds):
-        records = records.withColumn(f"_line{i}", parse_json_lines(F.col("payload"), [spellings[n][i] for n in names if len(spellings[n]) > i]))
-    value = lambda n: F.coalesce(*[F.col(f"_line{i}")[s] for i, s in enumerate(spellings[n])])
-    return records.select(*[value(n).alias(n) for n in names])
+    record = line_record(F.col("payload"), {n: own for n, own in spellings.items() if n not in DAY})
+    return lines.select(F.inline(F.array_compact(F.array(record))))
+
+
+def _append_new_lines(spark: SparkSession, errors: DataFrame, folder: str) -> None:
+    """Append error lines as JSON unless the folder has them; a line is known by its file and number, if it has them, and its text."""
+    if path_exists(spark, folder):
+        known = [f for f in errors.schema.fields if f.name in ("source_file", "line_no", "payload")]
+        stored = spark.read.schema(T.StructType(known)).json(folder).distinct()
+        same = [errors[f.name].eqNullSafe(stored[f.name]) for f in known]
+        errors = errors.join(stored, same, "left_anti").checkpoint(eager=True)
+    errors.write.mode("append").json(folder)
 
 
 def publish_lines(spark: SparkSession, lines: DataFrame, errors_root: str, quarantine_path: str, history_path: str, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> DataFrame:
@@ -55,15 +65,15 @@ def publish_lines(spark: SparkSession, lines: DataFrame, errors_root: str, quara
 
     Error lines go to ``errors_root/<error type>``, orders that break a row rule to the quarantine, the
     rule outcomes to the history. Other orders are appended unless the table has them; new fields
-    become columns of the table. Running again over the same lines appends nothing.
+    become columns of the table. Running again over the same lines appends nothing to any of them but the history.
     """
     errors = lines.select("*", line_kind(F.col("payload")).alias("error_type")).where(F.col("error_type") != OBJECT)
     for error_type in ("not_json", "not_object"):
-        errors.where(F.col("error_type") == error_type).write.mode("append").json(f"{errors_root}/{error_type}")
+        _append_new_lines(spark, errors.where(F.col("error_type") == error_type), f"{errors_root}/{error_type}")
     records = records_with_all_fields(lines)
     curated = curate(records, fields=records.columns).checkpoint(eager=True)
     good, bad = quality.quarantine(curated)
-    bad.write.mode("append").parquet(quarantine_path)
+    unseen_rows(spark, bad, quarantine_path).checkpoint(eager=True).write.mode("append").parquet(quarantine_path)
     report = quality.collect_report(quality.rule_report(curated))
     quality.publish(quality.history_rows(spark, report, "delivery_lines"), history_path)
     name = f"{database}.{table}"
@@ -81,17 +91,20 @@ UPKEEP_LOG = "run_month date, repeats_removed bigint, quarantined bigint, insert
 def monthly_upkeep(spark: SparkSession, raw: DataFrame, folder: str, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> DataFrame:
     """One upkeep run per UTC month of arrival, in order; returns what each run changed.
 
+    ``raw`` holds raw records with the year, month and day of their arrival. If it is a table partitioned by these, each
+    run reads only its month.
+
     A run removes repeated orders, curates the month's records, quarantines those that break a row
     rule, merges the others (earliest event wins), compacts fragmented days and registers new ones.
     ``folder`` is a new shared folder for the quarantine and the rewritten days.
     """
-    name, month = f"{database}.{table}", F.trunc(utc_date(F.col("arrival_time")), "month")
-    log = []
-    for (run_month,) in raw.select(month.alias("m")).distinct().orderBy("m").collect():
+    name, log = f"{database}.{table}", []
+    for year, month in raw.select("year", "month").distinct().orderBy("year", "month").collect():
+        run_month = _dt.date(year, month, 1)
         run = f"{folder}/{run_month:%Y-%m}"
         before = spark.table(name).count()
         repeats = before - dedup_repair(spark, f"{run}/repaired", database, table).count()
-        good, bad = quality.quarantine(curate(raw.where(month == F.lit(run_month))).checkpoint(eager=True))
+        good, bad = quality.quarantine(curate(arrived_in(raw, run_month)).checkpoint(eager=True))
         bad.write.parquet(f"{run}/quarantine")
         feed = change_feed(good, spark.table(name)).checkpoint(eager=True)
         update = F.col("change") == "update"
@@ -104,6 +117,11 @@ def monthly_upkeep(spark: SparkSession, raw: DataFrame, folder: str, database: s
     return spark.createDataFrame(log, UPKEEP_LOG)
 
 
+def arrived_in(raw: DataFrame, month: _dt.date) -> DataFrame:
+    """Raw records that arrived in a month, found by their partition columns."""
+    return raw.where((F.col("year") == month.year) & (F.col("month") == month.month)).drop(*DAY)
+
+
 # ---- quarantine ------------------------------------------------------------------------------
 
 
@@ -143,12 +161,12 @@ def erase_customers(spark: SparkSession, customers: Sequence[str], database: str
     for table in tables:
         rows = spark.table(f"{database}.{table}")
         if "payload" in rows.columns:
-            parsed = rows.withColumn("_line", parse_json_lines(F.col("payload"), (orders.KEY, "customer_id")))
+            parsed = rows.withColumn("_line", line_record(F.col("payload"), (orders.KEY, "customer_id")))
             customer, order = F.col("_line.customer_id"), F.col(f"_line.{orders.KEY}")
             named = F.lit(False)
             for c in listed:
                 named = named | F.col("payload").contains(c)
-            theirs = customer.isin(listed) | ((F.col("_line.kind") != OBJECT) & named)
+            theirs = customer.isin(listed) | (F.col("_line").isNull() & named)
         else:
             parsed, customer, order = rows, F.col("customer_id"), F.col(orders.KEY)
             theirs = customer.isin(listed)

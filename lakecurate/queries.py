@@ -28,7 +28,7 @@ from lakecurate.operators.quality import QUARANTINE_BAD_ROWS_SQL as _QUARANTINE_
 from lakecurate.operators.raw_audit import SCAN_RAW_JSON_SQL as _RAW_LINES_SQL
 from lakecurate.operators.reports import REVENUE_BY_CATEGORY_SQL as _REVENUE_SQL
 from lakecurate.operators.reports import VOLUME_BY_COUNTRY_SQL as _VOLUME_SQL
-from lakecurate.sources.raw import read_table
+from lakecurate.sources.raw import path_day, read_table
 
 # The day the daily reports describe, and the instant the storage listing was taken.
 REPORT_DAY = (2026, 6, 12)
@@ -540,14 +540,23 @@ def policy_column_check(spark: SparkSession, d: str) -> DataFrame:
 
 
 def discover_raw(spark: SparkSession, d: str) -> DataFrame:
-    """Land the raw records by arrival day, register them as a partitioned table, list partitions."""
+    """Land the raw records by the day of their object, register them as a partitioned table, describe its partitions."""
     from lakecurate.plans.jobs import register_raw_table
     from lakecurate.sources.raw import land_records
 
     ws = _workspace(spark, "discover-raw")
     land_records(_events(spark, d), f"{ws}/events")
     register_raw_table(spark, f"{ws}/events", replace=True)
-    return raw_audit.arrival_partitions(_events(spark, d))
+    records = spark.table(f"{orders.DATABASE}.{orders.RAW_TABLE}").groupBy(*orders.PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("records"))
+    files = raw_audit.arrival_partitions(_events(spark, d)).drop("records")
+    return records.join(files, orders.PARTITION_COLUMNS).select(*orders.PARTITION_COLUMNS, "files", "records")
+
+
+def discover_raw_schema(spark: SparkSession, d: str) -> DataFrame:
+    """Find the columns and types of the delivery lines, register their records, and describe the table's columns."""
+    from lakecurate.plans.jobs import register_raw_lines
+
+    return register_raw_lines(spark, _lines(spark, d), f"{_workspace(spark, 'raw-lines')}/records")
 
 
 def run_curation(spark: SparkSession, d: str) -> DataFrame:
@@ -677,9 +686,13 @@ def publish_delivery_lines(spark: SparkSession, d: str) -> DataFrame:
 def monthly_curated_upkeep(spark: SparkSession, d: str) -> DataFrame:
     """What each monthly upkeep run (repair, merge, compact, register) changes in the curated table."""
     from lakecurate.plans.upkeep import monthly_upkeep
+    from lakecurate.sources.curated import write_curated as write_days
+    from lakecurate.sources.raw import padded_arrival_parts
 
     ws, _ = _registered_curated(spark, d, "monthly-upkeep")
-    return monthly_upkeep(spark, _events(spark, d), f"{ws}/upkeep")
+    raw = _events(spark, d).withColumns({n: c.cast("int") for n, c in padded_arrival_parts(F.col("arrival_time")).items()})
+    write_days(raw, f"{ws}/raw")
+    return monthly_upkeep(spark, spark.read.schema(raw.schema).parquet(f"{ws}/raw"), f"{ws}/upkeep")
 
 
 def resolve_quarantine(spark: SparkSession, d: str) -> DataFrame:
@@ -705,7 +718,7 @@ def erase_customers(spark: SparkSession, d: str) -> DataFrame:
     from lakecurate.sources.curated import write_curated as write_days
 
     ws = _workspace(spark, "erase-customers")
-    landed = {p: F.regexp_extract("source_file", rf"(?:^|/){p}=([0-9]+)/", 1).cast("int") for p in orders.PARTITION_COLUMNS}
+    landed = path_day(F.col("source_file"))
     frames = {"raw": _events(spark, d).withColumns(landed), "lines": _lines(spark, d).withColumns(landed), "curated": _curated(spark, d)}
     for name, rows in frames.items():
         write_days(rows, f"{ws}/{name}")
@@ -768,10 +781,10 @@ def _stream_of(spark: SparkSession, d: str, name: str, **options) -> DataFrame:
 
 def stream_land_raw(spark: SparkSession, d: str) -> DataFrame:
     """Delivery lines landed by a stream as gzip text under arrival-day folders, read back."""
-    from lakecurate.streaming.jobs import land_lines, read_landed
+    from lakecurate.streaming.jobs import LANDING_FLUSH_BYTES, land_lines, read_landed
 
     ws = _workspace(spark, "stream-land-raw")
-    lines = _stream_of(spark, d, "landing_lines")
+    lines = _stream_of(spark, d, "landing_lines", max_bytes_per_trigger=LANDING_FLUSH_BYTES)
     land_lines(lines, f"{ws}/events", f"{ws}/checkpoints/land", available_now=True).awaitTermination()
     return read_landed(spark, f"{ws}/events")
 

@@ -78,6 +78,15 @@ def register_partitioned_table(
     )
 
 
+def unregister(spark: SparkSession, database: str, table: str) -> None:
+    """Remove the catalog entry of an external table, if there is one; its files stay."""
+    if not spark.catalog.databaseExists(database) or not table_exists(spark, database, table):
+        return
+    if spark.catalog.getTable(f"{database}.{table}").tableType != "EXTERNAL":
+        raise ValueError(f"{database}.{table} is no external table, so removing it would remove its files")
+    spark.sql(f"DROP TABLE {qualified(database, table)}")
+
+
 def curated_schema_ddl(columns: Sequence[str] = tuple(orders.LEGACY_CURATED_COLUMNS)) -> str:
     return ", ".join(f"{c} {orders.CURATED_TYPES[c]}" for c in columns)
 

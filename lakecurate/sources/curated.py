@@ -9,10 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecurate import orders
+from lakecurate.operators.key_filter import possible_matches
 from lakecurate.sources import catalog
 from lakecurate.sources.workspace import path_exists
 
@@ -38,14 +40,14 @@ def unseen_rows(spark: SparkSession, df: DataFrame, path: str, key: str = orders
 
     With ``table``, the published rows are those of that catalog table, wherever its days lie.
 
-    Only the key column of the published table is read; the anti join shuffles both sides on
-    the key, which the curated input is usually already partitioned by.
+    Only the key column of the published table is read, and of its keys little more than those that
+    ``df`` has too reach the anti join's shuffle. ``df`` is read three times, so it should be persisted.
     """
     if table is None and not path_exists(spark, path):
         return df
-    # Distinct first: repeated published keys collapse map-side before the shuffle.
-    published = (spark.table(table) if table else spark.read.parquet(path)).select(key).distinct()
-    return df.join(published, key, "left_anti")
+    published = (spark.table(table) if table else spark.read.parquet(path)).select(key)
+    # Distinct: repeated published keys collapse map-side before the shuffle.
+    return df.join(possible_matches(published, df.select(key), key).distinct(), key, "left_anti")
 
 
 def write_curated_idempotent(spark: SparkSession, df: DataFrame, path: str, key: str = orders.KEY, table: str | None = None) -> DataFrame:
@@ -57,7 +59,14 @@ def write_curated_idempotent(spark: SparkSession, df: DataFrame, path: str, key:
     The new rows are checkpointed to the shared checkpoint folder before the append, so the
     returned frame is exactly what was written even if tasks rerun afterwards.
     """
-    fresh = unseen_rows(spark, df, path, key, table).checkpoint(eager=True)
+    cached_here = not df.is_cached
+    if cached_here:
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fresh = unseen_rows(spark, df, path, key, table).checkpoint(eager=True)
+    finally:
+        if cached_here:
+            df.unpersist()
     if table:
         catalog.append_rows(spark, fresh, *table.split("."))
     else:

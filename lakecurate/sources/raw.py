@@ -69,14 +69,34 @@ def padded_arrival_parts(ts: F.Column) -> dict[str, F.Column]:
     }
 
 
+def path_day(path: F.Column) -> dict[str, F.Column]:
+    """Year, month and day as whole numbers from the folders ``year=/month=/day=`` of a path (null if it has none)."""
+    return {p: F.regexp_extract(path, rf"(?:^|/){p}=([0-9]+)/", 1).try_cast("int") for p in orders.PARTITION_COLUMNS}
+
+
+def landed_day(records: DataFrame, arrival_col: str = "arrival_time") -> dict[str, F.Column]:
+    """Year, month and day under which records lie in the raw zone: the day in the path of their ``source_file``.
+
+    Where that is missing it is the UTC date of their arrival.
+    """
+    named = path_day(F.col("source_file")) if "source_file" in records.columns else {}
+    if arrival_col not in records.columns:
+        return named
+    arrived = {n: c.cast("int") for n, c in padded_arrival_parts(F.col(arrival_col)).items()}
+    if not named:
+        return arrived
+    complete = F.array_size(F.array_compact(F.array(*named.values()))) == 3
+    return {n: F.when(complete, named[n]).otherwise(arrived[n]) for n in named}
+
+
 def land_records(records: DataFrame, raw_root: str, arrival_col: str = "arrival_time", fields=tuple(orders.RAW_FIELDS), max_records_per_file: int = 1_000_000) -> None:
     """Write records into the raw zone as gzip JSON lines under events-style arrival-day folders.
 
-    Folders are ``year=YYYY/month=MM/day=DD`` (zero-padded) of the UTC arrival date. gzip is not
+    Folders are ``year=YYYY/month=MM/day=DD`` (zero-padded) of each record's ``landed_day``. gzip is not
     splittable, so files are capped by record count to keep later scans parallel.
     """
     (
-        records.select(*fields, *[c.alias(n) for n, c in padded_arrival_parts(F.col(arrival_col)).items()])
+        records.select(*fields, *[F.format_string("%04d" if n == "year" else "%02d", c).alias(n) for n, c in landed_day(records, arrival_col).items()])
         .hint("rebalance", "year", "month", "day")
         .write.mode("append")
         .option("compression", "gzip")

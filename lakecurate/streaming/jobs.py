@@ -16,7 +16,8 @@ from lakecurate.sources.raw import padded_arrival_parts
 from lakecurate.sources.workspace import new_workspace, path_exists, remove_workspace
 
 DAY = list(orders.PARTITION_COLUMNS)
-LANDING_FLUSH_SECONDS = 60
+#: Landed files are flushed after so many seconds, or after so many bytes of input.
+LANDING_FLUSH_SECONDS, LANDING_FLUSH_BYTES = 60, 5_000_000
 
 
 def file_stream(
@@ -25,11 +26,17 @@ def file_stream(
     schema: T.StructType,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``, as they appear."""
+    """A stream of the Parquet files in ``folder`` whose names match ``pattern``, as they appear.
+
+    A trigger takes whole files, at most as many or as large as given, and at least one.
+    """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(folder)
 
 
@@ -47,8 +54,10 @@ def land_lines(
 ) -> StreamingQuery:
     """Land delivery lines byte for byte as gzip text under zero-padded arrival-day folders.
 
-    Nothing is parsed, filtered or deduplicated. Files flush each trigger (60 s of processing
-    time by default). gzip files cannot be split
+    Nothing is parsed, filtered or deduplicated. Files flush with each trigger. A run over what is there
+    (``available_now``) should read ``lines`` with ``max_bytes_per_trigger=LANDING_FLUSH_BYTES``, so
+    that each 5 MB of input flush at once. A continuous run triggers every 60 seconds and takes all that came
+    since: a limit on bytes would hold it to 5 MB a minute. gzip files cannot be split
     by readers, so each is capped at ``max_records_per_file`` lines. The file sink's log makes
     the landing exactly-once across restarts; batch readers of ``raw_root`` must not write there.
     """

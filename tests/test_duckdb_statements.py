@@ -24,6 +24,7 @@ from lakecurate.operators import history as H
 from lakecurate.operators import profile as P
 from lakecurate.operators import quality as QU
 from lakecurate.operators import raw_audit as RA
+from lakecurate.operators import raw_schema as RS
 from lakecurate.operators import revisions as RV
 from lakecurate.operators import storage as S
 
@@ -69,6 +70,7 @@ CASES += [
     (Q.order_lineage, RA.ORDER_LINEAGE_SQL),
     (Q.discover_raw, RA.DISCOVER_RAW_SQL),
     (Q.curated_publish_lag, RA.PUBLISH_LAG_SQL),
+    (Q.discover_raw_schema, RS.RAW_SCHEMA_SQL),
     (Q.drop_unkeyable, Q.DROP_UNKEYABLE_SQL),
     (Q.derive_partitions, Q.DERIVE_PARTITIONS_SQL),
     (Q.scan_curated_day, Q.SCAN_CURATED_DAY_SQL),

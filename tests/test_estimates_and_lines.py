@@ -8,10 +8,14 @@ import math
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecurate import orders
 from lakecurate import queries as Q
-from lakecurate.functions.json_lines import line_kind, parse_line
+from lakecurate.functions.json_lines import line_fields, line_kind, line_record
 from lakecurate.operators import approx, governance, storage
 from lakecurate.operators.raw_audit import scan_raw_json, parse_error_rate
+from lakecurate.plans.jobs import register_raw_lines
+from lakecurate.sources.raw import land_records
+from tests import strict_json
 
 UTC = dt.timezone.utc
 
@@ -56,20 +60,6 @@ def test_nearest_rank_percentiles_match_brute_force(spark):
             assert got[(g, q)] == xs[max(1, math.ceil(q * len(xs))) - 1]
 
 
-def test_strict_json_lines():
-    # Lines made up for the test, including deliberately broken ones.
-    assert parse_line('{"a": 1} x')[0] == "not_json"
-    assert parse_line('{"a": NaN}')[0] == "not_json"
-    assert parse_line("{'a': 1}")[0] == "not_json"
-    assert parse_line("")[0] == "not_json"
-    assert parse_line("   ")[0] == "not_json"
-    assert parse_line('{"order_id": "trunc')[0] == "not_json"
-    for text in ("null", "[]", '"ping"', "42"):
-        assert parse_line(text)[0] == "not_object"
-    assert parse_line("{}")[0] == "object"
-    assert parse_line(' {"a": 1, "a": 2} ')[0] == "object"
-
-
 def test_scan_keeps_numbers_as_written(spark):
     schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("line_no", T.IntegerType()),
                            T.StructField("arrival_time", T.TimestampType()), T.StructField("payload", T.StringType())])
@@ -144,12 +134,59 @@ def test_policy_with_unknown_column_is_rejected(spark):
     assert checks[("audit", " Amount ")] == "normalized" and checks[("growth", "discount")] == "unknown"
 
 
-def test_line_kind_agrees_with_a_strict_parser(spark, sf001):
-    # Awkward lines made up for the test, then all delivery lines of the tables.
-    awkward = [
-        "", " ", "null", "[]", "42", "-0.5e3", "01", "1,2", "1 2", "1],[2", '1},{"v":2', '"x"', '"{"', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1', "{'a':1}",
-        '{"a":NaN}', "NaN", "Infinity", '{"a":1,"a":2}', ' {"a":[1,{"b":null}]} ', "\t{}\r", '{"a":"\\u00e9"}', '{"a":"\\x"}', "true", "True", "tru", "[1,]", '{"a":1,}', "// c", "{} //", None,
+# Awkward lines made up for the tests; some are deliberately broken.
+AWKWARD = [
+    "", " ", "null", "[]", "42", "-0.5e3", "01", "1,2", "1 2", "1],[2", '1},{"v":2', '"x"', '"{"', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1', "{'a':1}",
+    '{"a":NaN}', "NaN", "Infinity", '{"a":1,"a":2}', ' {"a":[1,{"b":null}]} ', "\t{}\r", '{"a":"\\u00e9"}', '{"a":"\\x"}', "true", "True", "tru", "[1,]", '{"a":1,}', "// c", "{} //", None,
+    '{"a":1}],[{"b":2}', '{"a":1}],"line":[2', '{"a":1},"z":2', '{"a":01}', '{"a":1.}', '{"a":+1}', '{"a":1e5,"b":-0.50,"c":880.60,"d":1E+2}', '{"a":"]","b":"[1]","c":"{"}',
+    '{"a" : "true" , "b":\ttrue, "c": {"x":"y: \\"z\\" 5","n":[1.50,false,null]}, "d":null}', '{"":1,"A":2,"a b":"\\n\\t\\\\","é":"日本"}',
+    '{"a":"' + "\\n" * 20_000 + '"}', '{"a":[' + ",".join(['"b"'] * 20_000) + "]}", '{"order_id": "trunc', '{"a":"5\\"},{\\"b\\":5"}',
+]
+
+
+def test_lines_read_as_a_strict_parser_reads_them(spark, sf001, odd):
+    lines = spark.createDataFrame([(x,) for x in AWKWARD], "payload string")
+    for folder in (sf001, odd):
+        lines = lines.union(spark.read.parquet(f"{folder}/landing_lines.parquet").select("payload"))
+    payload, names = F.col("payload"), ["a", "b", "c", "A", "a b", *orders.LINE_FIELDS]
+    rows = lines.select("payload", line_kind(payload).alias("kind"), line_record(payload, names).alias("record"), line_fields(payload).alias("fields")).collect()
+    for r in rows:
+        kind, value = strict_json.parse_line(r["payload"])
+        assert r["kind"] == kind, r["payload"]
+        if value is None:
+            assert r["record"] is None and r["fields"] is None, r["payload"]
+            continue
+        assert r["record"].asDict() == {n: strict_json.text(value.get(n)) for n in names}, r["payload"]
+        assert {f["name"]: f["type"] for f in r["fields"]} == {n: strict_json.json_type(v) for n, v in value.items()}, r["payload"]
+        assert len(r["fields"]) == len(value)
+
+
+def test_found_types_hold_all_values_in_any_order(spark, scratch):
+    # Delivery lines made up for the test, delivered on another day than the one in their path.
+    payloads = [
+        '{"whole":1,"big":9223372036854775807,"over":9223372036854775808,"mixed":1,"flag":true,"none":null,"Case":1,"year":7}',
+        '{"whole":-2,"big":0,"over":1,"mixed":2.5,"flag":false,"case":2,"nested":[1],"exp":1e3,"odd name;(x)":"y"}',
+        '{"whole":null,"mixed":3,"flag":null,"both":"5","exp":2}', '{"both":5}', "[]", "oops", "{}",
     ]
-    lines = spark.createDataFrame([(x,) for x in awkward], "payload string").union(spark.read.parquet(f"{sf001}/landing_lines.parquet").select("payload"))
-    for payload, kind in lines.select("payload", line_kind(F.col("payload"))).collect():
-        assert kind == parse_line(payload)[0], payload
+    arrived = dt.datetime(2026, 6, 2, tzinfo=UTC)
+    rows = [(f"events/year=2026/month=06/day=0{1 + i % 2}/a.gz", arrived, p) for i, p in enumerate(payloads)]
+    want = {
+        "whole": ("bigint", 2), "big": ("bigint", 2), "over": ("double", 2), "mixed": ("double", 3), "flag": ("boolean", 2), "none": ("string", 0), "case": ("bigint", 2),
+        "nested": ("string", 1), "exp": ("double", 2), "odd name;(x)": ("string", 1), "both": ("string", 2), "year": ("int", 5), "month": ("int", 5), "day": ("int", 5),
+    }
+    for i, ordered in enumerate((rows, rows[::-1])):
+        lines = spark.createDataFrame(ordered, "source_file string, arrival_time timestamp, payload string").repartition(3)
+        columns = register_raw_lines(spark, lines, f"{scratch}/lines{i}", "schema_test").collect()
+        assert {c["column_name"]: (c["data_type"], c["non_null_rows"]) for c in columns} == want
+    assert {c["column_name"] for c in columns if c["is_partition"]} == {"year", "month", "day"}
+    table = spark.table("schema_test.raw_lines")
+    assert {r["day"]: r["count"] for r in table.groupBy("day").count().collect()} == {1: 3, 2: 2}
+    assert sorted(r["both"] for r in table.where("both is not null").collect()) == ["5", "5"]
+
+
+def test_raw_records_land_by_the_day_of_their_object(spark, scratch):
+    rows = [("a", "events/year=2026/month=06/day=01/x.gz"), ("b", "no-folders.gz"), ("c", None)]
+    records = spark.createDataFrame(rows, "order_id string, source_file string").withColumn("arrival_time", F.lit(dt.datetime(2026, 6, 2, 1, tzinfo=UTC)))
+    land_records(records, f"{scratch}/events", fields=["order_id"])
+    landed = spark.read.json(f"{scratch}/events").select("order_id", "day").collect()
+    assert sorted(map(tuple, landed)) == [("a", 1), ("b", 2), ("c", 2)]

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from lakecurate import orders
 from lakecurate import queries as Q
 from lakecurate.operators import reports
 from lakecurate.operators.curate import curate
+from lakecurate.operators.key_filter import possible_matches
+from lakecurate.plans.jobs import batch_of, stage_by_day
+from lakecurate.plans.upkeep import arrived_in
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import write_curated
 
@@ -53,3 +58,33 @@ def test_settings_are_sized_from_the_input(spark, sf001):
     size = settings.input_bytes(spark, [f"{sf001}/order_events.parquet"])
     assert int(conf["spark.sql.shuffle.partitions"]) == max(8, -(-size * 3 // 1024))
     assert conf["spark.sql.adaptive.enabled"] == "true"
+
+
+def test_an_append_shuffles_few_published_ids(spark, scratch):
+    published, fresh = spark.range(200_000).selectExpr("string(id) AS order_id"), spark.range(199_900, 200_100).selectExpr("string(id) AS order_id")
+    published.write.parquet(f"{scratch}/published")
+    thinned = possible_matches(spark.read.parquet(f"{scratch}/published"), fresh, "order_id")
+    assert fresh.join(thinned, "order_id", "left_semi").count() == 100  # none that matches is lost
+    assert thinned.count() < 200_000 / 8
+    plan = _plan(thinned.distinct())
+    above, scan = plan[: plan.index("BroadcastHashJoin")], plan[plan.index("BroadcastHashJoin") :]
+    assert "Exchange hashpartitioning" in above and "published" in scan
+
+
+def test_delivery_lines_are_read_without_python(spark, sf001):
+    for query in (Q.scan_raw_json, Q.schema_drift_report):
+        plan = _plan(query(spark, sf001))
+        assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_each_backfill_day_and_upkeep_month_reads_its_own_files(spark, scratch):
+    rows = spark.range(60).selectExpr("id", "date_add(DATE'2026-05-20', int(id)) AS batch_day")
+    staged = stage_by_day(spark, rows, f"{scratch}/staged")
+    one = batch_of(staged, dt.date(2026, 6, 1))
+    assert one.count() == 1
+    assert "PartitionFilters: [isnotnull(batch_day" in _plan(one)
+    raw = rows.selectExpr("id", "year(batch_day) AS year", "month(batch_day) AS month", "day(batch_day) AS day")
+    write_curated(raw, f"{scratch}/raw")
+    month = arrived_in(spark.read.parquet(f"{scratch}/raw"), dt.date(2026, 6, 1))
+    assert month.count() == 30
+    assert "PartitionFilters: [isnotnull(year" in _plan(month) and "(month" in _plan(month)

@@ -60,6 +60,20 @@ def test_landing_restart_loses_and_repeats_nothing(spark, scratch):
     assert any(n.endswith(".gz") for _, _, files in os.walk(f"{scratch}/events") for n in files)
 
 
+def test_landing_flushes_after_five_megabytes(spark, scratch):
+    # Twelve made-up files of about 1 MB each: random text hardly compresses.
+    text = F.concat_ws("", *[F.sha2(F.concat("id", F.lit(f"-{i}")), 256) for i in range(40)])
+    rows = spark.range(6000).select(F.lit("f").alias("source_file"), F.col("id").cast("int").alias("line_no"), F.lit(LINES_1[0][2]).alias("arrival_time"), text.alias("payload"))
+    rows.repartition(12).write.parquet(f"{scratch}/src")
+    lines = S.file_stream(spark, f"{scratch}/src", LINE_SCHEMA, pattern="part-*.parquet", max_bytes_per_trigger=S.LANDING_FLUSH_BYTES)
+    query = S.land_lines(lines, f"{scratch}/events", f"{scratch}/ck", available_now=True)
+    query.awaitTermination()
+    flushes = [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]]
+    size = sum(os.path.getsize(f"{scratch}/src/{n}") for n in os.listdir(f"{scratch}/src"))
+    assert size > 2 * S.LANDING_FLUSH_BYTES and len(flushes) >= size / S.LANDING_FLUSH_BYTES
+    assert S.read_landed(spark, f"{scratch}/events").count() == sum(flushes) == 6000
+
+
 def test_error_routing_is_replay_safe(spark, scratch):
     src = f"{scratch}/src"
     spark.createDataFrame(LINES_1 + LINES_2, LINE_SCHEMA).coalesce(1).write.parquet(src)

@@ -24,7 +24,7 @@ def _table(spark, folder, records):
 
 
 def _arrived(spark, records, day):
-    return raw_frame(spark, records).withColumn("arrival_time", F.lit(dt.datetime(*day, 12, tzinfo=dt.timezone.utc)))
+    return raw_frame(spark, records).withColumns({n: F.lit(v) for n, v in zip(orders.PARTITION_COLUMNS, day)})
 
 
 def test_monthly_upkeep_logs_each_run_and_a_second_pass_changes_nothing(spark, scratch):
@@ -52,10 +52,13 @@ def test_every_field_of_the_lines_is_published_once(spark, scratch):
     # Made-up delivery lines with fields that the table does not have yet.
     _table(spark, f"{scratch}/curated", [order("a", "2026-04-01T10:00:00")])
     known = '"event_time":"2026-06-01T10:00:00","category":"books","quantity":1,"amount":5.0'
-    payloads = ['{"order_id":"n",%s,"Gift Note":"hi","year":1999}' % known, '{"order_id":"m",%s,"gift_note":2.50}' % known, '{"order_id":"a",%s}' % known, "[]", "oops"]
+    payloads = ['{"order_id":"n",%s,"Gift Note":"hi","year":1999}' % known, '{"order_id":"m",%s,"gift_note":2.50}' % known, '{"order_id":"a",%s}' % known, "[]", "oops", '{"order_id":"bad",%s}' % known.replace("5.0", "-5.0")]
     lines = spark.createDataFrame([(p,) for p in payloads], "payload string")
     folders = [f"{scratch}/{n}" for n in ("errors", "quarantine", "history")]
     added = upkeep.publish_lines(spark, lines, *folders, *TABLE.split("."))
     assert sorted(tuple(r) for r in added.select("order_id", "gift_note", "year").collect()) == [("m", "2.50", 2026), ("n", "hi", 2026)]
+    held = [spark.read.text(f"{folders[0]}/*").count(), spark.read.parquet(folders[1]).count()]
+    assert held == [2, 1]
     assert upkeep.publish_lines(spark, lines, *folders, *TABLE.split(".")).count() == 0
+    assert [spark.read.text(f"{folders[0]}/*").count(), spark.read.parquet(folders[1]).count()] == held
     assert spark.table(TABLE).count() == 3
