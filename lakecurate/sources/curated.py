@@ -101,16 +101,3 @@ def write_days_sized(df: DataFrame, sizes: DataFrame, path: str, target_bytes: i
         .partitionBy(*DAY)
         .parquet(path)
     )
-
-
-def earliest_winners(df: DataFrame, priority: str | None = None, tie_columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per order: earliest event time, then ``priority`` ascending, then the tie columns."""
-    from lakecurate.operators.curate import keep_earliest
-
-    cols = list(tie_columns) if tie_columns is not None else [c for c in df.columns if c not in (orders.KEY, orders.TIME, *DAY)]
-    ordering = [F.col(orders.TIME).asc()]
-    if priority:
-        ordering.append(F.col(priority).asc())
-        cols = [c for c in cols if c != priority]
-    ordering += [F.col(c).asc_nulls_last() for c in sorted(cols)]
-    return keep_earliest(df, orders.KEY, orders.TIME, ordering)

@@ -11,7 +11,7 @@ from lakecurate import orders
 from lakecurate.functions.json_lines import NOT_JSON, NOT_OBJECT, OBJECT, line_kind
 from lakecurate.functions.times import parse_iso_time, utc_date
 from lakecurate.operators import quality
-from lakecurate.operators.curate import curate, keep_earliest
+from lakecurate.operators.curate import clean_rows, derive_partitions, drop_unkeyable, keep_earliest
 from lakecurate.sources.raw import padded_arrival_parts
 from lakecurate.sources.workspace import new_workspace, path_exists, remove_workspace
 
@@ -271,62 +271,59 @@ def curate_incrementally(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Curate each micro-batch into a table of new orders, keeping each order's earliest event.
-
-    Orders already in the published curated table are left alone. Every new order's current
-    winner is kept in ``state_path`` (Parquet by year, month, day) with ``failed_rules``: empty
-    means added, otherwise quarantined. An earlier event in a later batch replaces the winner;
-    only the day partitions touched by a batch are rewritten, so a replayed batch yields the
-    same table. Empty batches write nothing.
+    """Curate raw records into a table of new orders as they come, keeping each order's earliest event.
+
+    The stream's state store holds each order's earliest record, so a batch touches only the orders in it. The
+    files of the published curated table are a second input: each is read once, and its orders are left alone
+    from then on. Orders whose earliest record is new go to ``state_path`` (Parquet by year, month, day and
+    batch) with ``failed_rules``: empty means added, otherwise quarantined. An order may have rows of several batches;
+    ``read_state`` gives the earliest, which is its last. A replayed batch overwrites its own files; empty
+    batches write nothing. For many orders, set the session's state store provider to RocksDB.
     """
+    published = spark.readStream.schema(f"{orders.KEY} string").option("recursiveFileLookup", "true").parquet(f"{published_path}/year=*")
+    records = drop_unkeyable(clean_rows(events)).withColumn("new", F.lit(True))
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in records.schema.fields if f.name not in (orders.KEY, "new")]
+    both = records.unionByName(published.where(F.col(orders.KEY).isNotNull()).select(orders.KEY, *absent, F.lit(False).alias("new"))).withColumn("loaded", F.current_timestamp())
+    # Published orders come first, then the earliest time; other fields break ties in order of their names, nulls last.
+    ties = [F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in sorted(set(orders.RAW_FIELDS) - {orders.KEY, orders.TIME})]
+    first = F.min(F.struct("new", orders.TIME, *ties, "loaded")).alias("first")
+    current = both.groupBy(orders.KEY).agg(first, F.max("loaded").alias("now"), F.min(F.when(F.col("new"), F.col("loaded"))).alias("known_since"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        candidates = curate(batch)
-        if path_exists(spark, published_path):
-            published = spark.read.parquet(published_path).select(orders.KEY).distinct()
-            candidates = candidates.join(published, orders.KEY, "left_anti")
-        candidates = candidates.checkpoint(eager=True)
-        if candidates.isEmpty():
-            return
-        merge_into_state(spark, candidates, state_path)
+        changed = batch.where(F.col("first.loaded") == F.col("now")).persist()
+        try:
+            value = lambda c: F.col(f"first.{c}") if c == orders.TIME else F.col(orders.KEY) if c == orders.KEY else F.col(f"first.{c}.value")
+            added = _with_failed_rules(derive_partitions(changed.where("first.new").select(*[value(c).alias(c) for c in orders.RAW_FIELDS])))
+            _write_batch_files(added, state_path, [*DAY], batch_id)
+            # Orders that were added before another job published them.
+            _write_batch_files(changed.where("not first.new and known_since < now").select(orders.KEY), _published_since(state_path), [], batch_id)
+        finally:
+            changed.unpersist()
 
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
+    writer = current.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now).start()
 
 
+def _published_since(state_path: str) -> str:
+    return f"{state_path.rstrip('/')}-published-since"
+
+
+def _write_batch_files(rows: DataFrame, path: str, parts: list[str], batch_id: int) -> None:
+    """Write a batch's rows to folders of its own, replacing those of an earlier try."""
+    if not rows.isEmpty():
+        rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts, "batch").parquet(path)
+
+
 def _with_failed_rules(df: DataFrame) -> DataFrame:
     rules = quality.row_rules()
     flags = F.filter(F.array(*[F.when(r.row_level, F.lit(r.text)) for r in rules]), lambda x: x.isNotNull())
     return df.withColumn("failed_rules", flags)
 
 
-def merge_into_state(spark: SparkSession, candidates: DataFrame, state_path: str) -> None:
-    """Merge curated candidates into the winner table, rewriting only the touched day partitions."""
-    from lakecurate.sources.curated import earliest_winners
-
-    columns = list(orders.CURATED_COLUMNS)
-    if not path_exists(spark, state_path):
-        _with_failed_rules(candidates.select(*columns)).write.mode("overwrite").partitionBy(*DAY).parquet(state_path)
-        return
-    existing = spark.read.parquet(state_path).select(*columns, "failed_rules")
-    ids = candidates.select(orders.KEY).distinct()
-    previous = existing.join(ids, orders.KEY, "left_semi").select(*columns)
-    merged = earliest_winners(previous.unionByName(candidates.select(*columns)), tie_columns=[c for c in columns if c not in (orders.KEY, orders.TIME, *DAY)])
-    touched = previous.select(*DAY).unionByName(merged.select(*DAY)).distinct()
-    kept = existing.join(F.broadcast(touched), DAY, "left_semi").join(ids, orders.KEY, "left_anti")
-    content = kept.unionByName(_with_failed_rules(merged)).checkpoint(eager=True)
-    days = [tuple(r) for r in touched.collect()]
-    written = {tuple(r) for r in content.select(*DAY).distinct().collect()}
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*DAY).parquet(state_path)
-    empty = content.limit(0).drop(*DAY)
-    for y, m, d in days:
-        if (y, m, d) not in written:
-            # A day whose only orders moved to an earlier day: replace its files with none.
-            empty.write.mode("overwrite").parquet(f"{state_path}/year={y}/month={m}/day={d}")
-
-
 def read_state(spark: SparkSession, state_path: str) -> tuple[DataFrame, DataFrame]:
-    """(added orders, quarantined orders with failed_rules) from the winner table."""
-    state = spark.read.parquet(state_path)
+    """(added orders, quarantined orders with failed_rules) of ``curate_incrementally``."""
+    state = keep_earliest(spark.read.parquet(state_path).select(*orders.CURATED_COLUMNS, "failed_rules"))
+    if path_exists(spark, _published_since(state_path)):
+        state = state.join(spark.read.parquet(_published_since(state_path)).select(orders.KEY).distinct(), orders.KEY, "left_anti").select(state.columns)
     added = state.where(F.size("failed_rules") == 0).select(*orders.CURATED_COLUMNS)
     return added, state.where(F.size("failed_rules") > 0)

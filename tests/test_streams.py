@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from lakecurate import orders
 from lakecurate.operators.curate import curate
+from lakecurate.sources.curated import write_curated
 from lakecurate.streaming import jobs as S
 
 UTC = dt.timezone.utc
@@ -142,7 +143,27 @@ def test_incremental_curation_replaces_with_earlier_event(spark, scratch):
     assert sorted(map(tuple, added.collect())) == sorted(map(tuple, want.collect()))
     assert bad.count() == 0
     # the day that lost its only order holds no rows any more
-    assert spark.read.parquet(state).where((F.col("month") == 6) & (F.col("day") == 3)).count() == 0
+    assert added.unionByName(bad.select(added.columns)).where((F.col("month") == 6) & (F.col("day") == 3)).count() == 0
+
+
+def test_incremental_curation_reads_published_files_once_and_yields_to_them(spark, scratch):
+    published, state, src = f"{scratch}/published", f"{scratch}/state", f"{scratch}/src"
+    done = lambda rows: write_curated(curate(spark.createDataFrame(rows, EVENT_SCHEMA)), published)
+
+    def run(rows):
+        spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        query = S.curate_incrementally(spark, _stream(spark, src, EVENT_SCHEMA), published, state, f"{scratch}/ck", available_now=True)
+        query.awaitTermination()
+        added, _ = S.read_state(spark, state)
+        return sorted(r["order_id"] for r in added.collect()), [sum(s["numInputRows"] for s in p["sources"]) for p in query.recentProgress]
+
+    done([_event("old", "2026-06-01T00:00:00", 0)])
+    assert run([_event("old", "2026-05-01T00:00:00", 1), _event("x", "2026-06-01T00:00:00", 1), _event("y", "2026-06-01T00:00:00", 1)])[0] == ["x", "y"]
+    done([_event("y", "2026-06-01T00:00:00", 2)])  # another job publishes an order that the stream had added
+    ids, read = run([_event("old", "2026-04-01T00:00:00", 3), _event("x", "2026-06-09T00:00:00", 3), _event("z", "2026-06-01T00:00:00", 3)])
+    assert ids == ["x", "z"]
+    assert sum(read) == 4  # three new records and the newly published one
+    assert spark.read.parquet(state).where("order_id = 'x'").count() == 1  # a later event changes nothing
 
 
 def test_dedup_keeps_records_delivered_late(spark, scratch):
