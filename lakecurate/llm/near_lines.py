@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecurate.operators.key_filter import possible_matches
+
 #: Words that the longer of two lines has at least if they may differ by one.
 LEAST_WORDS = 10
 
@@ -101,21 +103,26 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     Lines are in order of (doc_id, line). A line is left out if an earlier one has the same words, or
     if the longer of the two has at least ten words and one word added, removed or replaced makes them
     equal: ``first_doc_id`` and ``first_line`` name the earliest line found so, ``edits`` is 0 or 1. Lines without words always stay; a null text has none, and a null
-    doc_id comes first. ``folder`` is a new shared folder for intermediate tables.
+    doc_id comes first. Rows that share a doc_id, or have none, count as one document: lines at the same place in them are not told apart. ``folder`` is a new shared folder for intermediate tables.
     """
     spark = docs.sparkSession
     place = F.struct("doc", "line")
 
-    # One row per distinct line: where it first occurs, how often, and its half keys.
+    # Each line's place and hashes, without its text.
     seen = _lines(docs).select(place.alias("place"), _identity(F.col("words")).alias("same"), _half_keys(F.col("words")).alias("halves"))
+    seen.write.parquet(f"{folder}/seen")
+    seen = spark.read.schema(seen.schema).parquet(f"{folder}/seen")
+
+    # One row per distinct line: where it first occurs, how often, and its half keys.
     seen.groupBy("same").agg(F.min("place").alias("place"), F.count("*").alias("n"), F.min("halves").alias("halves")).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
     # Distinct lines that share a half with another one, with their text.
     halves = distinct.select("place", F.explode(F.array_distinct("halves")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    partners = halves.join(shared, "half", "left_semi").select("place").distinct()
-    lines = _lines(docs).withColumn("place", place)
+    halves.join(shared, "half", "left_semi").select("place").distinct().write.parquet(f"{folder}/places")
+    partners = spark.read.parquet(f"{folder}/places")
+    lines = possible_matches(_lines(docs).withColumn("place", place), partners, "place")
     lines.join(partners, lines["place"].eqNullSafe(partners["place"]), "left_semi").select("doc", "line", "words").write.parquet(f"{folder}/partners")
     texts = spark.read.parquet(f"{folder}/partners")
 
