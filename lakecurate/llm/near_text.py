@@ -74,18 +74,47 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([ids, pa.array(_keys(rows), pa.list_(pa.int64())), pa.array(values, pa.binary())], names=["doc", "keys", "sequence"])
 
 
+def _common_in_band(a: list[int], b: list[int], band: int) -> int:
+    """Elements that two sequences have in common in the same order, at places no more than ``band`` apart.
+
+    Each step handles one element of ``b`` against the part of ``a`` within the band, as bits of one
+    integer: a bit is set as long as its element is not matched. Only the band's bits are kept.
+    """
+    places: dict[int, tuple[int, int]] = {}  # where each value lies in the band: bits, and the place of the first bit
+    free, first, entered, common = 0, 0, 0, 0
+
+    def matching(x: int) -> int:
+        bits, since = places.get(x, (0, first))
+        return bits >> (first - since)
+
+    for j, x in enumerate(b):
+        if j > band:
+            if first < entered:
+                common += 1 - (free & 1)
+            free, first = free >> 1, first + 1
+        while entered < min(len(a), j + band + 1):
+            own = 1 << (entered - first)
+            places[a[entered]] = (matching(a[entered]) | own, first)
+            free, entered = free | own, entered + 1
+        match = free & matching(x)
+        if match:
+            free = ((free + match) | (free - match)) & ((1 << (entered - first)) - 1)
+    return common + max(entered - first, 0) - free.bit_count()
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Share of elements that two sequences have in common in the same order; 0 if below ``least``.
 
-    Only places no further apart than the allowed number of insertions and deletions are matched.
-    Each step handles one element of ``b`` against the whole band of ``a`` as bits of one integer.
+    The band of places that are matched starts narrow and doubles until the alignment is proven best or
+    the band is as wide as the insertions and deletions that ``least`` allows.
     """
     total = len(a) + len(b)
     if not total:
         return 1.0
-    if min(len(a), len(b)) < least * max(len(a), len(b)):
+    needed = int(np.ceil(total * least / (1 + least) - 1e-9))
+    if min(len(a), len(b)) < needed or _common_in_any_order(a, b) < needed:
         return 0.0
-    band = int(total * (1 - least) / (1 + least)) + 1
+    widest = total - 2 * needed + 1
     n = min(len(a), len(b))
     differ = np.flatnonzero(a[:n] != b[:n])
     head = int(differ[0]) if len(differ) else n
@@ -93,21 +122,26 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY)
     differ = np.flatnonzero(a[len(a) - n :][::-1] != b[len(b) - n :][::-1])
     tail = int(differ[0]) if len(differ) else n
     a, b = a[: len(a) - tail].tolist(), b[: len(b) - tail].tolist()
-    common = head + tail
-    if a and b:
-        places: dict[int, int] = {}
-        for i, x in enumerate(a):
-            places[x] = places.get(x, 0) | 1 << i
-        everything, near, free = (1 << len(a)) - 1, (1 << 2 * band + 1) - 1, (1 << len(a)) - 1
-        for j, x in enumerate(b):
-            if x in places:
-                match = free & places[x] & (near << (j - band) if j > band else near >> (band - j))
-                free = ((free + match) | (free - match)) & everything
-        common += len(a) - free.bit_count()
+    common, band = 0, 64
+    while a and b:
+        common = _common_in_band(a, b, min(band, widest))
+        # An alignment with d insertions and deletions leaves no band of d places.
+        if band >= widest or len(a) + len(b) - 2 * common <= band:
+            break
+        band *= 4
+    common += head + tail
     similarity = common / (total - common)
     return similarity if similarity >= least else 0.0
 
 
+def _common_in_any_order(a: np.ndarray, b: np.ndarray) -> int:
+    """Elements that two sequences have in common, wherever they stand."""
+    values, counts = np.unique(a, return_counts=True)
+    others, other_counts = np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(values, others, assume_unique=True, return_indices=True)
+    return int(np.minimum(counts[i], other_counts[j]).sum())
+
+
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch.column("low_sequence"), batch.column("high_sequence"))
