@@ -33,7 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A sample in which sources, languages and topics are more even."""
-    return mixing.mixed_documents(docs.select(DOCUMENT_COLUMNS)).where("kept").select(DOCUMENT_COLUMNS)
+    return mixing.mixed_documents(docs.select(DOCUMENT_COLUMNS), new_workspace(spark, "mixed-sources")).where("kept").select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def weigh_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's chance in a mix with more even sources, languages and topics, and its draw."""
     docs = _documents(spark, tables_dir).select("doc_id", "source", "lang", "text")
-    return mixing.mixed_documents(docs).select("doc_id", "source", "lang", "topic", "words", "probability", "kept")
+    return mixing.mixed_documents(docs, new_workspace(spark, "mixed-sources")).select("doc_id", "source", "lang", "topic", "words", "probability", "kept")
 
 
 def middle_last_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

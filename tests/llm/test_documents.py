@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -72,6 +73,30 @@ def plain_similarity(a: list, b: list) -> float:
     return m / (len(a) + len(b) - m) if a or b else 1.0
 
 
+def test_very_long_texts_align_in_seconds():
+    rng = np.random.default_rng(5)
+    a = rng.integers(0, 2**32, 1_000_000, dtype=np.uint64).astype(np.uint32)
+    b = np.delete(a, rng.choice(len(a), 20, replace=False))
+    b[rng.choice(len(b), 20, replace=False)] = 7
+    start = time.perf_counter()
+    assert near_text.aligned_similarity(a, b) == pytest.approx(999_960 / 1_000_020, abs=1e-6)
+    assert near_text.aligned_similarity(a, rng.permutation(a)[:900_000] + 1) == 0.0
+    assert time.perf_counter() - start < 30
+
+
+def test_narrow_bands_find_the_best_alignment():
+    rng = random.Random(6)
+    for _ in range(40):
+        a = [rng.randint(0, rng.choice([5, 5000])) for _ in range(rng.randint(500, 900))]
+        b = list(a)
+        for _ in range(rng.randint(0, 90)):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randint(0, 2)] = [rng.randint(0, 5000)] * rng.randint(0, 2)
+        want = plain_similarity(a, b)
+        got = near_text.aligned_similarity(np.array(a, np.uint32), np.array(b, np.uint32))
+        assert got == pytest.approx(want if want >= 0.8 else 0.0)
+
+
 def test_banded_alignment_equals_plain_alignment():
     rng = random.Random(3)
     for _ in range(500):
@@ -211,19 +236,53 @@ def test_resampling_without_targets_keeps_all(spark, scratch):
     assert [r["kept"] for r in result.collect()] == [True, True]
 
 
-def test_raking_meets_reachable_targets():
-    amounts = np.array([[40.0, 10.0], [30.0, 20.0]])
-    targets = [np.array([30.0, 40.0]), np.array([45.0, 25.0])]
-    fitted = mixing.rake(amounts, targets)
-    assert np.allclose(fitted.sum(axis=1), targets[0], rtol=1e-3) and np.allclose(fitted.sum(axis=0), targets[1], rtol=1e-3)
-    assert (fitted <= amounts).all()
-
-
-def test_mix_follows_its_targets(spark):
+def plain_rake(words: dict, evenness: float, kept: float) -> dict:
+    """The part of each cell's words that stays, by plain loops."""
+    total = sum(words.values())
+    cells, axes = {c: n / total for c, n in words.items()}, range(3)
+    left, targets = dict(cells), []
+    for axis in axes:
+        present: dict = {}
+        for c, n in cells.items():
+            present[c[axis]] = present.get(c[axis], 0) + n
+        low, high = 0.0, 1.0
+        for _ in range(60):
+            factor = (low + high) / 2
+            low, high = (factor, high) if sum(min(s, factor * s**evenness) for s in present.values()) < kept else (low, factor)
+        targets.append({v: min(s, high * s**evenness) for v, s in present.items()})
+    for _ in range(mixing.ROUNDS):
+        for axis in axes:
+            sums: dict = {}
+            for c, n in left.items():
+                sums[c[axis]] = sums.get(c[axis], 0) + n
+            left = {c: min(cells[c], n * targets[axis][c[axis]] / sums[c[axis]]) for c, n in left.items()}
+    return {c: left[c] / cells[c] for c in cells}
+
+
+def test_every_one_of_many_sources_is_raked_to_its_own_target(spark, scratch):
+    rng = random.Random(8)
+    words = {(f"s{i}" if i else None, lang, topic): int(1000 * rng.paretovariate(0.8)) for i in range(150) for lang in ("en", None, "fr") for topic in range(3) if rng.random() < 0.8}
+    cells = spark.createDataFrame([(*c, n) for c, n in words.items()], "source string, lang string, topic int, words long")
+    got = {(r["source"], r["lang"], r["topic"]): r["part"] for r in mixing.rake(cells, f"{scratch}/rake").collect()}
+    want = plain_rake(words, mixing.EVENNESS, mixing.WORDS_KEPT)
+    assert got.keys() == want.keys() and max(abs(got[c] - want[c]) for c in want) < 1e-3
+    assert sum(got[c] * words[c] for c in words) / sum(words.values()) == pytest.approx(0.9, abs=0.01)
+
+
+def test_documents_of_unlike_words_have_unlike_topics(spark, scratch):
+    rng = random.Random(9)
+    vocabularies = [made_up_words(rng, 30) for _ in range(2)]
+    rows = [(i, " ".join(rng.choices(vocabularies[i % 2], k=80)), "s", "en") for i in range(400)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCUMENT + ", source string, lang string"), f"{scratch}/mix").collect()
+    topics = [{r["topic"] for r in mixed if r["doc_id"] % 2 == half} for half in (0, 1)]
+    assert topics[0] and topics[1] and not topics[0] & topics[1]
+
+
+def test_mix_follows_its_targets(spark, scratch):
     rng = random.Random(4)
     rows = [(i, " ".join(made_up_words(rng, 50)), "big" if i % 10 else f"small{i % 3}", "en" if i % 5 else None, i) for i in range(3000)]
     rows += [(9000, None, None, None, 0), (9001, "", "big", "en", 0)]
-    mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCUMENT + ", source string, lang string, words int")).cache()
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, DOCUMENT + ", source string, lang string, words int"), f"{scratch}/mix").cache()
     assert mixed.count() == len(rows)
     total, kept = (mixed.agg(F.sum("words")).first()[0], mixed.where("kept").agg(F.sum("words")).first()[0])
     assert kept / total == pytest.approx(0.9, abs=0.03)
@@ -231,5 +290,5 @@ def test_mix_follows_its_targets(spark):
     assert shares[False] > 0.95 > shares[True]
 
 
-def test_mix_of_an_empty_table(spark):
-    assert mixing.mixed_documents(spark.createDataFrame([], DOCUMENT + ", source string, lang string")).collect() == []
+def test_mix_of_an_empty_table(spark, scratch):
+    assert mixing.mixed_documents(spark.createDataFrame([], DOCUMENT + ", source string, lang string"), f"{scratch}/mix").collect() == []
