@@ -14,8 +14,12 @@ import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker remembers before it starts afresh (about 200 bytes each).
-REMEMBERED_WORDS = 500_000
+#: Bytes that a worker's memory of words and of their pieces may take, each, before it starts afresh.
+REMEMBERED_BYTES = 24_000_000
+#: Longer words, such as whole sentences in scripts without spaces, hardly come back and are not remembered.
+REMEMBERED_LENGTH = 32
+#: What a remembered word takes beside its characters and ids: two objects and their place in the dictionary.
+_ENTRY_BYTES = 200
 
 
 class _Remembered(dict):
@@ -23,12 +27,17 @@ class _Remembered(dict):
 
     def __init__(self, compute):
         super().__init__()
-        self._compute = compute
+        self._compute, self._bytes = compute, 0
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED_WORDS:
+        value = self._compute(key)
+        if len(key) > REMEMBERED_LENGTH:
+            return value
+        self._bytes += _ENTRY_BYTES + 4 * len(key) + len(value)
+        if self._bytes > REMEMBERED_BYTES:
             self.clear()
-        self[key] = value = self._compute(key)
+            self._bytes = 0
+        self[key] = value
         return value
 
 
@@ -132,3 +141,5 @@ def texts_of(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tup
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
             yield part.column(0).to_pylist(), part.column(1).to_pylist()
+    # Workers live on between tasks, and would keep the memory of the largest batch.
+    pa.default_memory_pool().release_unused()

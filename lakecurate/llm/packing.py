@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -142,10 +141,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     bases = per_task.select("part", "length", F.coalesce(before, F.lit(0)).alias("_base"))
     numbered = pieces.join(bases, ["part", "length"]).withColumn("_number", F.col("_base") + F.col("rank"))
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(size: pd.Series, number: pd.Series) -> pd.DataFrame:
-        row = np.searchsorted(key, (size.to_numpy() << 44) + number.to_numpy(), side="right") - 1
-        return pd.DataFrame({"sequence_id": plan[row, 2] + number.to_numpy() - plan[row, 1], "offset": plan[row, 3]})
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(sizes: pa.Array, numbers: pa.Array) -> pa.Array:
+        size, number = sizes.to_numpy(), numbers.to_numpy()
+        row = np.searchsorted(key, (size << 44) + number, side="right") - 1
+        return pa.StructArray.from_arrays([pa.array(plan[row, 2] + number - plan[row, 1]), pa.array(plan[row, 3])], names=["sequence_id", "offset"])
 
     placed = numbered.withColumn("_place", place("length", "_number"))
     return placed.select(*[c for c in pieces.columns if c not in ("part", "rank")], "_place.sequence_id", "_place.offset")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakecurate.llm.token_files import manifest, read_numbers
+from lakecurate.llm.token_files import NO_ID, manifest, read_numbers
 
 BLOCK_TOKENS = 4 * 1024 * 1024
 
@@ -58,8 +58,8 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, scratch: str
             ends = np.array(block["ends"], dtype=np.int64)
             named = max(0, min(len(ends), block["documents"] - block["first"]))
             ids = read_numbers(folder, f"{block['name']}.ids", "<i8", block["first"], named) if named else np.empty(0, np.int64)
-            ids = np.concatenate([ids, np.full(len(ends) - named, -1, np.int64)])
-            yield pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == -1), pa.array(np.diff(ends, prepend=block["open"]))], names=["doc_id", "n_tokens"])
+            ids = np.concatenate([ids, np.full(len(ends) - named, NO_ID, np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, mask=ids == NO_ID), pa.array(np.diff(ends, prepend=block["open"]))], names=["doc_id", "n_tokens"])
 
     return found.join(stitched, ["name", "block"]).mapInArrow(count, "doc_id long, n_tokens long")
 

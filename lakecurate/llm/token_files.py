@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from lakecurate.llm.encoding import encoder_for, read_spec, texts_of
 
+#: Stands for a null document id in the files.
+NO_ID = -(2**63)
 MANIFEST = "part int, name string, width int, documents long, tokens long"
 _READ = 8 * 1024 * 1024
 
@@ -56,7 +58,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Encode whole documents (``doc_id``, ``text``) and write their ids, ``end_id`` after each.
 
     Documents keep the order and partitions of ``docs``. A null text counts as empty: its document
-    is the end id alone. A null document id is written as -1. An empty table gives no files.
+    is the end id alone. A null document id is written as the smallest 64-bit number. Repeated rows are written as often as they occur. An empty table gives no files.
     ``folder`` must be new and visible to all executors.
     """
     spec, end = read_spec(tokenizer_file), np.uint32(end_id).tobytes()
@@ -74,7 +76,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             encoded = [encoder.encode(text) + end for text in texts]
             lengths = np.array([len(e) // 4 for e in encoded], dtype="<i8")
             files["bin"].write(np.frombuffer(b"".join(encoded), dtype="<u4").astype(f"<u{width}").tobytes())
-            files["ids"].write(np.array([-1 if i is None else i for i in ids], dtype="<i8").tobytes())
+            files["ids"].write(np.array([NO_ID if i is None else i for i in ids], dtype="<i8").tobytes())
             if index:
                 files["idx"].write((tokens + np.cumsum(lengths) - lengths).astype("<i8").tobytes())
             tokens, documents = tokens + int(lengths.sum()), documents + len(ids)
@@ -121,7 +123,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 own = offsets[at : to + 1] - offsets[at]
                 tokens = read_numbers(folder, f"{name}.bin", f"<u{file['width']}", int(offsets[at]), int(own[-1])).astype("<u4")
                 values = pa.Array.from_buffers(pa.binary(), to - at, [None, pa.py_buffer((4 * own).astype("<i4").tobytes()), pa.py_buffer(tokens.tobytes())])
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at:to], mask=ids[at:to] == -1), pa.array(offsets[at:to] + file["base"]), values], names=["doc_id", "start", "tokens"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[at:to], mask=ids[at:to] == NO_ID), pa.array(offsets[at:to] + file["base"]), values], names=["doc_id", "start", "tokens"])
                 at = to
 
     files = manifest(spark, folder)

@@ -66,6 +66,8 @@ def hashed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array,
             part = batch.slice(at, to - at)
             yield part.column(0), *word_hashes(part.column(1))
             at = to
+    # Workers live on between tasks, and would keep the memory of the largest batch.
+    pa.default_memory_pool().release_unused()
 
 
 def shingles(words: np.ndarray, length: int) -> np.ndarray:

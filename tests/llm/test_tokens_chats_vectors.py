@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakecurate.llm import chat_format, near_vectors, packing, separator_scan, token_files
+from lakecurate.llm import chat_format, encoding, near_vectors, packing, separator_scan, token_files
 from lakecurate.llm.encoding import TextEncoder, read_spec
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -39,6 +40,17 @@ def test_remembered_words_encode_like_whole_texts(name):
         assert encoder.encode(text) == packed(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
+def test_the_memory_of_words_is_bounded_in_bytes(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 200_000)
+    encoder, rng = TextEncoder(read_spec(TOKENIZER)), random.Random(1)
+    largest = 0
+    for i in range(3000):  # unspaced text, then short words that all differ
+        text = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(100)) if i % 2 else " ".join(f"w{rng.getrandbits(40):x}" for _ in range(10))
+        assert len(encoder.encode(text)) > 0
+        largest = max(largest, sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in encoder._words.items()))
+    assert 0 < largest < 200_000 and all(len(w) <= encoding.REMEMBERED_LENGTH for w in encoder._words)
+
+
 def test_best_fit_plan_equals_piece_by_piece_packing():
     rng = random.Random(0)
     for _ in range(100):
