@@ -24,8 +24,8 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Random orders, and shingles taken in each by texts of up to so many shingles.
 #: At similarity 0.8 a pair is missed at most once in 220 times, and once in 10,000 if both have up to 100 shingles.
 ORDERS, TAKEN = 32, {8: float("inf"), 5: 100, 3: 12}
-#: Documents of a block when those of one bucket are compared with each other.
-BLOCK_MEMBERS = 200
+#: Documents of a block, and their words, on average, when those of one bucket are compared with each other.
+BLOCK_MEMBERS, BLOCK_WORDS = 200, 1_000_000
 _ORDERS = mixed(np.arange(101, 101 + ORDERS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -64,7 +64,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = [np.array([combined(r), combined(mixed(r))]).view(np.int64) if len(r) else np.zeros(2, np.int64) for r in rows]
         keys = _keys([shingles(r, SHINGLE_WORDS) for r in rows])
         same = np.array(same).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([ids, pa.array(same[:, 0]), pa.array(same[:, 1]), pa.array(keys, pa.list_(pa.int64()))], names=["doc", "a", "b", "keys"])
+        columns = [ids, pa.array(same[:, 0]), pa.array(same[:, 1]), pa.array(np.diff(at)), pa.array(keys, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc", "a", "b", "words", "keys"])
 
 
 def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +163,10 @@ def _unconnected(buckets: DataFrame, classes: DataFrame) -> DataFrame:
     ``main`` marks the members of the bucket's largest class, ``blocks`` is a number of blocks that
     keeps each small.
     """
-    known = buckets.join(classes, buckets["doc"] == classes["id"], "left").select("key", "doc", F.coalesce("component", "doc").alias("class"))
-    sizes = known.groupBy("key", "class").agg(F.count("*").alias("n"))
-    several = sizes.groupBy("key").agg(F.count("*").alias("classes"), F.max(F.struct("n", "class")).alias("most"), F.ceil(F.sum("n") / BLOCK_MEMBERS).alias("blocks"))
+    known = buckets.join(classes, buckets["doc"] == classes["id"], "left").select("key", "doc", "words", F.coalesce("component", "doc").alias("class"))
+    sizes = known.groupBy("key", "class").agg(F.count("*").alias("n"), F.sum("words").alias("words"))
+    blocks = F.greatest(F.ceil(F.sum("n") / BLOCK_MEMBERS), F.ceil(F.sum("words") / BLOCK_WORDS))
+    several = sizes.groupBy("key").agg(F.count("*").alias("classes"), F.max(F.struct("n", "class")).alias("most"), blocks.alias("blocks"))
     several = several.where("classes > 1").select("key", "blocks", F.col("most.class").alias("largest"))
     return known.join(several, "key").select("key", "doc", "class", "blocks", (F.col("class") == F.col("largest")).alias("main"))
 
@@ -245,11 +247,11 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    sketches = kept(texts.mapInArrow(_sketches, "doc long, a long, b long, keys array<long>"), "sketches")
+    sketches = kept(texts.mapInArrow(_sketches, "doc long, a long, b long, words long, keys array<long>"), "sketches")
     firsts = sketches.groupBy("a", "b").agg(F.min("doc").alias("first"))
     copies = sketches.join(firsts, ["a", "b"])
 
-    entries = copies.where("doc = first").select("doc", F.explode("keys").alias("key")).distinct()
+    entries = copies.where("doc = first").select("doc", "words", F.explode("keys").alias("key")).groupBy("doc", "key").agg(F.max("words").alias("words"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     buckets = kept(entries.join(shared, "key", "left_semi"), "buckets")
     sequences = kept(texts.join(buckets.select("doc").distinct(), "doc", "left_semi").mapInArrow(_sequences, "doc long, keys array<long>, sequence binary"), "sequences")

@@ -110,7 +110,9 @@ def test_banded_alignment_equals_plain_alignment():
         assert got == pytest.approx(expected if expected >= 0.8 else 0.0)
 
 
-def test_near_copies_match_brute_force(spark, scratch):
+@pytest.mark.parametrize("block_words", [1_000_000, 100])
+def test_near_copies_match_brute_force(spark, scratch, monkeypatch, block_words):
+    monkeypatch.setattr(near_text, "BLOCK_WORDS", block_words)
     rng = random.Random(5)
     texts: list[str | None] = []
     for _ in range(12):
