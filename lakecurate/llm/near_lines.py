@@ -25,9 +25,10 @@ LEAST_WORDS = 10
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with words in them: their document, place, and text with single spaces."""
-    text = F.coalesce(F.col("text"), F.lit(""))
+    # White space is replaced before the cut: after it, the filter would have each line's done twice.
+    text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
     cut = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "raw"))
-    return cut.select("doc", "line", F.trim(F.regexp_replace("raw", r"\s{2,}|[^\S ]", " ")).alias("words")).where("words != ''")
+    return cut.select("doc", "line", F.trim("raw").alias("words")).where("words != ''")
 
 
 def _identity(words: Column) -> Column:
@@ -90,11 +91,12 @@ def _nearest(variants: DataFrame) -> DataFrame:
 
 def _confirmed(near: DataFrame, texts: DataFrame) -> DataFrame:
     """Matches whose lines really are equal without the words that they lose."""
-    own = texts.select(F.struct("doc", "line").alias("place"), F.split("words", " ").alias("own"))
+    places = near.select("place").union(near.select("first")).distinct()
+    own = possible_matches(texts.select(F.struct("doc", "line").alias("place"), F.col("words").alias("own")), places, "place")
     first = own.select(F.col("place").alias("first"), F.col("own").alias("other"))
     left = lambda words, cut: F.when(cut == 0, words).otherwise(F.concat(F.slice(words, 1, F.greatest(cut - 1, F.lit(0))), F.slice(words, cut + 1, F.size(words))))
     both = near.join(own, "place").join(first, "first")
-    return both.where(left(F.col("own"), F.col("cut")) == left(F.col("other"), F.col("first_cut"))).select("place", "first")
+    return both.where(left(F.split("own", " "), F.col("cut")) == left(F.split("other", " "), F.col("first_cut"))).select("place", "first")
 
 
 def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
@@ -127,7 +129,8 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     texts = spark.read.parquet(f"{folder}/partners")
 
     _variants(texts).write.parquet(f"{folder}/variants")
-    near = _confirmed(_nearest(spark.read.parquet(f"{folder}/variants")), texts)
+    _nearest(spark.read.parquet(f"{folder}/variants")).write.parquet(f"{folder}/nearest")
+    near = _confirmed(spark.read.parquet(f"{folder}/nearest"), texts)
 
     # Every occurrence of a line that has an earlier one like it.
     repeated = distinct.drop("halves").join(near, "place", "left").where("n > 1 or first is not null")
