@@ -29,9 +29,24 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
     ``keys`` is read twice. Beyond 33 million keys the bitmap stays as it is, and more rows pass by chance.
     """
+    parted, is_set = _beside_bits(rows.where(F.col(key).isNotNull()), keys, key, "inner")
+    return parted.where(is_set).select(*rows.columns)
+
+
+def mark_matches(rows: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:
+    """All ``rows`` with a boolean ``mark``: false where ``key`` is surely not in ``keys``, true for all that are in it.
+
+    ``keys`` is read twice. Rows that are marked false need no join with ``keys``.
+    """
+    parted, is_set = _beside_bits(rows, keys, key, "left")
+    return parted.select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias(mark))
+
+
+def _beside_bits(rows: DataFrame, keys: DataFrame, key: str, how: str) -> tuple[DataFrame, Column]:
+    """Each row beside its part of the keys' bitmap, and whether its own bit is set there."""
     bits = min(max(keys.count(), 1) * BITS_PER_KEY, MOST_BITS)
     bit = _bit(F.col(key), bits)
     place = F.bitmap_bit_position(bit)
-    parted = rows.where(F.col(key).isNotNull()).join(F.broadcast(key_bitmap(keys, key, bits)), F.bitmap_bucket_number(bit) == F.col("_part"))
+    parted = rows.join(F.broadcast(key_bitmap(keys, key, bits)), F.bitmap_bucket_number(bit) == F.col("_part"), how)
     byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return parted.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns)
+    return parted, F.getbit(byte, (place % 8).cast("int")) == 1

@@ -21,10 +21,14 @@ def change_feed(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
     One row per order that is inserted, or whose stored row is replaced by an earlier event, with the
     UTC date of the replaced event. Once the merge is stored, the feed is empty.
     """
+    return with_changes(new_rows, stored).where(F.col("change").isNotNull())
+
+
+def with_changes(new_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """All ``new_rows`` with what a merge would do with them: ``change`` is null where the stored row stays."""
     before = stored.groupBy(orders.KEY).agg(F.min(orders.TIME).alias("_before"))
-    changed = new_rows.join(before, orders.KEY, "left").where(F.col("_before").isNull() | (F.col(orders.TIME) < F.col("_before")))
-    change = F.when(F.col("_before").isNull(), "insert").otherwise("update")
-    return changed.select(change.alias("change"), utc_date(F.col("_before")).alias("previous_date"), *new_rows.columns)
+    change = F.when(F.col("_before").isNull(), "insert").when(F.col(orders.TIME) < F.col("_before"), "update")
+    return new_rows.join(before, orders.KEY, "left").select(change.alias("change"), utc_date(F.col("_before")).alias("previous_date"), *new_rows.columns)
 
 
 def revision_impact(raw: DataFrame) -> DataFrame:

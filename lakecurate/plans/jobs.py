@@ -19,6 +19,7 @@ from lakecurate import orders
 from lakecurate.functions.times import utc_date
 from lakecurate.operators import quality
 from lakecurate.operators.curate import curate, keep_earliest
+from lakecurate.operators.key_filter import mark_matches
 from lakecurate.operators.raw_schema import typed_records
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import (
@@ -33,6 +34,9 @@ from lakecurate.sources.workspace import new_workspace
 
 DAY = list(orders.PARTITION_COLUMNS)
 
+#: Rows for each file of a rewritten day: about 120 MB of curated rows.
+ROWS_PER_FILE = 2_000_000
+
 
 def report_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """A collected rule report back as a DataFrame, in ruleset order."""
@@ -197,12 +201,17 @@ def _replace_days(
     rows: DataFrame,
     old_days: list[dict],
     version_root: str,
+    day_rows: DataFrame | None = None,
 ) -> None:
     """Write ``rows``, the whole new content of some days, to a version folder and swap.
 
-    Days in ``old_days`` for which there are no rows are left empty.
+    Days in ``old_days`` for which there are no rows are left empty. With ``day_rows``, the number of
+    ``rows`` of each day at most, files are sized by it, so that they need no compaction afterwards.
     """
-    write_curated(rows, version_root, mode="overwrite")
+    if day_rows is None:
+        write_curated(rows, version_root, mode="overwrite")
+    else:
+        write_days_sized(rows, day_rows.checkpoint(eager=True), version_root, ROWS_PER_FILE, "rows")
     # Days actually written, read from the new folder's partition values (no recomputation).
     written = _day_dicts(spark.read.schema(rows.schema).parquet(version_root))
     emptied = [d for d in old_days if d not in written]
@@ -286,28 +295,29 @@ def dedup_repair(
 def _rewrite_winners(spark: SparkSession, incoming: DataFrame, version_root: str, database: str, table: str) -> DataFrame:
     """Keep one winner per order and rewrite the day partitions whose rows change.
 
-    Which days change follows from order ids, times and day keys alone. Whole rows are read, and
-    ranked, only for those days.
+    Only a short hash of every order id is counted over the whole table. Orders whose hash occurs once
+    have no rival: they are neither joined nor ranked, and move only if their day is rewritten.
     """
     current = spark.table(f"{database}.{table}")
-    both = current.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1)))
+    both = current.withColumn("_src", F.lit(0)).unionByName(incoming.withColumn("_src", F.lit(1))).withColumn("_hash", F.xxhash64(orders.KEY))
+    repeated = both.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash").checkpoint(eager=True)
+    marked = mark_matches(both, repeated, "_hash", "_rivals")
     # One entry per order, source and day, so an order with very many copies is small from here on.
-    entries = both.groupBy(orders.KEY, "_src", *DAY).agg(F.count(F.lit(1)).alias("_n"), F.min(orders.TIME).alias("_time"))
+    entries = marked.where("_rivals").groupBy(orders.KEY, "_src", *DAY).agg(F.count(F.lit(1)).alias("_n"), F.min(orders.TIME).alias("_time")).checkpoint(eager=True)
     best = entries.groupBy(orders.KEY).agg(F.min(F.struct("_time", "_src", *DAY)).alias("_best"), F.sum("_n").alias("_rows"))
-    best = best.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        contested = best.where("_rows > 1").drop("_rows")
-        other_day = F.struct(*DAY) != F.struct(*[F.col(f"_best.{c}") for c in DAY])
-        losing = entries.where("_src = 0").join(contested, orders.KEY).where((F.col("_best._src") == 1) | (F.col("_n") > 1) | other_day)
-        gaining = best.where("_best._src = 1").select(*[F.col(f"_best.{c}") for c in DAY])
-        changed = _day_dicts(losing.select(*DAY).unionByName(gaining))
-        if changed:
-            in_changed = F.make_date(*DAY).isin([_dt.date(*[d[c] for c in DAY]) for d in changed])
-            won = F.col("_best").isNull() | ((F.col("_src") == F.col("_best._src")) & (F.col(orders.TIME) == F.col("_best._time")))
-            rows = both.where(in_changed).join(contested, orders.KEY, "left").where(won).select(*current.columns)
-            _replace_days(spark, database, table, keep_earliest(rows), changed, version_root)
-    finally:
-        best.unpersist()
+    contested = best.where("_rows > 1").drop("_rows")
+    other_day = F.struct(*DAY) != F.struct(*[F.col(f"_best.{c}") for c in DAY])
+    losing = entries.where("_src = 0").join(contested, orders.KEY).where((F.col("_best._src") == 1) | (F.col("_n") > 1) | other_day)
+    gaining = best.where("_best._src = 1").select(*[F.col(f"_best.{c}") for c in DAY])
+    added = marked.where("_src = 1 AND NOT _rivals").select(*DAY)
+    changed = _day_dicts(losing.select(*DAY).unionByName(gaining).unionByName(added))
+    if changed:
+        in_changed = F.make_date(*DAY).isin([_dt.date(*[d[c] for c in DAY]) for d in changed])
+        won = F.col("_best").isNull() | ((F.col("_src") == F.col("_best._src")) & (F.col(orders.TIME) == F.col("_best._time")))
+        rows = marked.where(in_changed)
+        winners = keep_earliest(rows.where("_rivals").join(contested, orders.KEY, "left").where(won).select(*current.columns))
+        day_rows = both.where(in_changed).groupBy(*DAY).agg(F.count(F.lit(1)).alias("rows"))
+        _replace_days(spark, database, table, rows.where("NOT _rivals").select(*current.columns).unionByName(winners), changed, version_root, day_rows)
     return spark.table(f"{database}.{table}")
 
 

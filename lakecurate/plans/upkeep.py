@@ -21,8 +21,9 @@ from lakecurate.functions.money import exact_sum
 from lakecurate.functions.times import utc_date
 from lakecurate.operators import quality
 from lakecurate.operators.curate import clean_rows, curate, derive_partitions, drop_unkeyable, keep_earliest
+from lakecurate.operators.key_filter import possible_matches
 from lakecurate.operators.raw_schema import MOST_FIELDS, TooManyFieldsError
-from lakecurate.operators.revisions import change_feed
+from lakecurate.operators.revisions import with_changes
 from lakecurate.plans.jobs import _day_dicts, _replace_days, compact_days, dedup_repair, ensure_columns, merge_keep_earliest
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import unseen_rows, write_curated_idempotent
@@ -91,7 +92,7 @@ UPKEEP_LOG = "run_month date, repeats_removed bigint, quarantined bigint, insert
 def monthly_upkeep(spark: SparkSession, raw: DataFrame, folder: str, database: str = orders.DATABASE, table: str = orders.CURATED_TABLE) -> DataFrame:
     """One upkeep run per UTC month of arrival, in order; returns what each run changed.
 
-    ``raw`` holds raw records with the year, month and day of their arrival. If it is a table partitioned by these, each
+    ``raw`` holds raw records with the year and month of their arrival. If it is a table partitioned by these, each
     run reads only its month.
 
     A run removes repeated orders, curates the month's records, quarantines those that break a row
@@ -104,12 +105,15 @@ def monthly_upkeep(spark: SparkSession, raw: DataFrame, folder: str, database: s
         run = f"{folder}/{run_month:%Y-%m}"
         before = spark.table(name).count()
         repeats = before - dedup_repair(spark, f"{run}/repaired", database, table).count()
-        good, bad = quality.quarantine(curate(arrived_in(raw, run_month)).checkpoint(eager=True))
-        bad.write.parquet(f"{run}/quarantine")
-        feed = change_feed(good, spark.table(name)).checkpoint(eager=True)
+        arrived = arrived_in(raw, run_month)
+        # Few stored orders are left to join, and curated records lie by order already, so they don't move again.
+        stored = possible_matches(spark.table(name).select(orders.KEY, orders.TIME), arrived.select(orders.KEY), orders.KEY)
+        good, bad = quality.quarantine(with_changes(curate(arrived), stored).checkpoint(eager=True))
+        bad.drop("change", "previous_date").write.parquet(f"{run}/quarantine")
+        feed = good.where(F.col("change").isNotNull())
         update = F.col("change") == "update"
         changes = feed.agg(F.count_if(~update), F.count_if(update), F.count_if(update & (utc_date(F.col(orders.TIME)) != F.col("previous_date")))).first()
-        merge_keep_earliest(spark, feed.select(*good.columns), f"{run}/merged", database, table)
+        merge_keep_earliest(spark, feed.drop("change", "previous_date"), f"{run}/merged", database, table)
         compact_days(spark, f"{run}/compacted", database, table)
         catalog.repair_partitions(spark, database, table)
         after = spark.table(name).agg(F.count(F.lit(1)), F.count_distinct(*DAY), F.coalesce(exact_sum(F.col("amount")), F.lit(0.0))).first()

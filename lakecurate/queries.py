@@ -686,12 +686,12 @@ def publish_delivery_lines(spark: SparkSession, d: str) -> DataFrame:
 def monthly_curated_upkeep(spark: SparkSession, d: str) -> DataFrame:
     """What each monthly upkeep run (repair, merge, compact, register) changes in the curated table."""
     from lakecurate.plans.upkeep import monthly_upkeep
-    from lakecurate.sources.curated import write_curated as write_days
     from lakecurate.sources.raw import padded_arrival_parts
 
     ws, _ = _registered_curated(spark, d, "monthly-upkeep")
-    raw = _events(spark, d).withColumns({n: c.cast("int") for n, c in padded_arrival_parts(F.col("arrival_time")).items()})
-    write_days(raw, f"{ws}/raw")
+    month = {n: c.cast("int") for n, c in padded_arrival_parts(F.col("arrival_time")).items() if n != "day"}
+    raw = _events(spark, d).withColumns(month)
+    raw.write.partitionBy(*month).parquet(f"{ws}/raw")
     return monthly_upkeep(spark, spark.read.schema(raw.schema).parquet(f"{ws}/raw"), f"{ws}/upkeep")
 
 

@@ -80,15 +80,15 @@ def day_bytes(df: DataFrame) -> DataFrame:
     return files.groupBy(*DAY).agg(F.sum("_s").alias("bytes"), F.count(F.lit(1)).alias("files_before"))
 
 
-def write_days_sized(df: DataFrame, sizes: DataFrame, path: str, target_bytes: int = 134_217_728) -> None:
-    """Write day partitions so that each day ends with at most max(1, ceil(bytes / target)) files.
+def write_days_sized(df: DataFrame, sizes: DataFrame, path: str, target: int = 134_217_728, size: str = "bytes") -> None:
+    """Write day partitions so that each day ends with at most max(1, ceil(size / target)) files.
 
-    Each row goes to one of its day's target slots by a hash of the row; rows of one slot share
+    ``sizes`` has the size of every day, in bytes or another unit, as a column of that name. Each row goes to one of its day's target slots by a hash of the row; rows of one slot share
     a task, so no slot is split across files.
     """
     targets = sizes.select(
         *DAY,
-        F.greatest(F.lit(1).cast("bigint"), F.call_function("div", F.col("bytes") + F.lit(target_bytes - 1), F.lit(target_bytes))).alias("_t"),
+        F.greatest(F.lit(1).cast("bigint"), F.call_function("div", F.col(size) + F.lit(target - 1), F.lit(target))).alias("_t"),
     )
     slotted = df.join(F.broadcast(targets), DAY).withColumn(
         "_slot", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_t"))

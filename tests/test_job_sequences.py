@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakecurate import orders
 from lakecurate.plans import jobs
@@ -102,3 +103,18 @@ def test_new_raw_fields_reach_the_catalog(spark, scratch):
     seen = {r["order_id"]: (r["channel"], r["coupon_code"]) for r in spark.table(f"new_fields.{orders.CURATED_TABLE}").collect()}
     assert seen == {"old": (None, None), "p": (None, None), "q": ("app", "TEN")}
     assert "channel" in spark.table(f"new_fields.{orders.RAW_TABLE}").columns
+
+
+def test_merged_days_need_no_compaction(spark, scratch, table):
+    """A day that comes from many small tasks is still written as one file, whatever size shuffled parts are given."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    first = _curated(spark, ("c", 5, 8))
+    # Made-up orders, 20,000 on one day.
+    many = first.crossJoin(spark.range(0, 20_000, 1, 8)).withColumn("order_id", F.sha2(F.col("id").cast("string"), 256)).drop("id")
+    spark.conf.set(size, "20k")
+    try:
+        merged = jobs.merge_keep_earliest(spark, many.unionByName(first), f"{scratch}/version-1", DATABASE, table)
+    finally:
+        spark.conf.unset(size)
+    assert merged.where("day = 5").selectExpr("count(*)", "count(DISTINCT _metadata.file_path)").first()[:] == (20_001, 1)
+    assert merged.where("order_id = 'c'").first()["event_time"].hour == 8

@@ -88,3 +88,15 @@ def test_each_backfill_day_and_upkeep_month_reads_its_own_files(spark, scratch):
     month = arrived_in(spark.read.parquet(f"{scratch}/raw"), dt.date(2026, 6, 1))
     assert month.count() == 30
     assert "PartitionFilters: [isnotnull(year" in _plan(month) and "(month" in _plan(month)
+
+
+def test_a_merge_ranks_only_orders_with_a_rival(spark, sf001, scratch, monkeypatch):
+    from lakecurate.plans import jobs
+
+    write_curated(Q._curated(spark, sf001), f"{scratch}/curated")
+    catalog.register_curated(spark, f"{scratch}/curated", "rival_cases", "curated")
+    plans = []
+    monkeypatch.setattr(jobs, "_replace_days", lambda _spark, _database, _table, rows, *_: plans.append(_plan(rows)))
+    jobs.dedup_repair(spark, f"{scratch}/version-1", "rival_cases", "curated")
+    # Rows without a rival join the result beside the ranking.
+    assert "Union" in plans[0][: plans[0].index("Window")]
