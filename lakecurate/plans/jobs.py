@@ -24,19 +24,21 @@ from lakecurate.operators.raw_schema import typed_records
 from lakecurate.sources import catalog
 from lakecurate.sources.curated import (
     day_bytes,
-    unseen_rows,
     write_curated,
     write_curated_idempotent,
     write_days_sized,
 )
 from lakecurate.sources.raw import read_raw_json
-from lakecurate.sources.workspace import new_workspace
+from lakecurate.sources.workspace import new_workspace, path_exists
 
 DAY = list(orders.PARTITION_COLUMNS)
 
 #: Rows for each file of a rewritten day: about 120 MB of curated rows.
 ROWS_PER_FILE = 2_000_000
 
+#: Rows for each staged file: what one task of an append reads and writes in a second or two.
+STAGED_ROWS_PER_FILE = 250_000
+
 
 def report_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """A collected rule report back as a DataFrame, in ruleset order."""
@@ -359,25 +361,29 @@ def replay_by_arrival_day(
 
     Each arrival day's rows are curated alone, rows breaking the row rules are dropped, and an
     order is appended by the first day that gives it a passing row, unless it was already
-    published. All days are curated in one pass (one winner per order and day, one shuffle),
-    then the appends run one per day in date order. Returns every appended row with its
-    batch_day.
+    published. All days are curated in one pass (one winner per order and day), then the appends
+    run one per day in date order, each by several tasks and without a shuffle. Returns every
+    appended row with its batch_day.
     """
     batched = raw.withColumn("batch_day", utc_date(F.col(arrival_col)))
     passing = curate(batched, batch_col="batch_day").where(quality.passes_row_rules())
-    first = keep_earliest(passing, orders.KEY, "batch_day", [F.col("batch_day").asc()]).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        staged = stage_by_day(spark, unseen_rows(spark, first, curated_path), new_workspace(spark, "backfill"))
-    finally:
-        first.unpersist()
+    fresh = keep_earliest(passing, orders.KEY, "batch_day", [F.col("batch_day").asc()])
+    if path_exists(spark, curated_path):
+        # The rows lie by order already, so only the published ids move.
+        fresh = fresh.join(spark.read.parquet(curated_path).select(orders.KEY).distinct(), orders.KEY, "left_anti")
+    staged = stage_by_day(spark, fresh, new_workspace(spark, "backfill"))
     for day in [r[0] for r in staged.select("batch_day").distinct().orderBy("batch_day").collect()]:
-        write_curated(batch_of(staged, day), curated_path)
+        batch_of(staged, day).write.mode("append").partitionBy(*DAY).parquet(curated_path)
     return staged
 
 
 def stage_by_day(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new folder with one part for each ``batch_day``, and read them back."""
-    rows.hint("rebalance", "batch_day").write.partitionBy("batch_day").parquet(folder)
+    """Write rows to a new folder with one part for each ``batch_day``, and read them back.
+
+    A large day gets several files, so that as many tasks can read it; each holds few event days.
+    """
+    by_day = rows.hint("rebalance", "batch_day").sortWithinPartitions("batch_day", *[c for c in DAY if c in rows.columns])
+    by_day.write.option("maxRecordsPerFile", STAGED_ROWS_PER_FILE).partitionBy("batch_day").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 

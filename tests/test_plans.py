@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lakecurate import orders
 from lakecurate import queries as Q
 from lakecurate.operators import reports
@@ -90,6 +92,20 @@ def test_each_backfill_day_and_upkeep_month_reads_its_own_files(spark, scratch):
     assert "PartitionFilters: [isnotnull(year" in _plan(month) and "(month" in _plan(month)
 
 
+def test_a_backfilled_day_is_appended_by_several_tasks_without_a_shuffle(spark, scratch, monkeypatch):
+    from lakecurate.plans import jobs
+    from tests.rows import order, raw_frame
+
+    monkeypatch.setattr(jobs, "STAGED_ROWS_PER_FILE", 10, raising=False)
+    # Made-up orders of one arrival day.
+    records = [order(f"o{i}", "2026-06-01T10:00:00") for i in range(40)]
+    raw = raw_frame(spark, records).withColumn("arrival_time", F.to_timestamp(F.lit("2026-06-01T12:00:00")))
+    staged = jobs.replay_by_arrival_day(spark, raw, f"{scratch}/curated")
+    assert staged.count() == spark.read.parquet(f"{scratch}/curated").count() == 40
+    assert len(staged.inputFiles()) == 4
+    assert jobs.replay_by_arrival_day(spark, raw, f"{scratch}/curated").count() == 0
+
+
 def test_a_merge_ranks_only_orders_with_a_rival(spark, sf001, scratch, monkeypatch):
     from lakecurate.plans import jobs
 
