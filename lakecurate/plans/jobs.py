@@ -204,13 +204,17 @@ def _replace_days(
     old_days: list[dict],
     version_root: str,
     day_rows: DataFrame | None = None,
+    in_place: bool = False,
 ) -> None:
     """Write ``rows``, the whole new content of some days, to a version folder and swap.
 
     Days in ``old_days`` for which there are no rows are left empty. With ``day_rows``, the number of
     ``rows`` of each day at most, files are sized by it, so that they need no compaction afterwards.
+    With ``in_place``, rows that lie by day already are written where they are read.
     """
-    if day_rows is None:
+    if in_place:
+        rows.write.mode("overwrite").partitionBy(*DAY).parquet(version_root)
+    elif day_rows is None:
         write_curated(rows, version_root, mode="overwrite")
     else:
         write_days_sized(rows, day_rows.checkpoint(eager=True), version_root, ROWS_PER_FILE, "rows")

@@ -11,6 +11,7 @@ import datetime as _dt
 import re
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -175,6 +176,8 @@ def erase_customers(spark: SparkSession, customers: Sequence[str], database: str
             parsed, customer, order = rows, F.col("customer_id"), F.col(orders.KEY)
             theirs = customer.isin(listed)
         frames[table] = parsed.select(*rows.columns, order.alias("_order"), customer.alias("_customer"), F.coalesce(theirs, F.lit(False)).alias("_theirs"))
+        if "payload" in rows.columns:
+            frames[table].persist(StorageLevel.MEMORY_AND_DISK)  # so that each line is parsed once
     of_them = [f.where(F.col("_customer").isin(listed) & (F.col("_order") != "")).select("_order") for f in frames.values()]
     ids = of_them[0]
     for more in of_them[1:]:
@@ -190,8 +193,11 @@ def erase_customers(spark: SparkSession, customers: Sequence[str], database: str
         days = _day_dicts(counts)
         if days:
             changed = rows.join(F.broadcast(counts.select(*DAY)), DAY, "left_semi")
-            kept = changed.where(~F.col("_theirs") & ~ownerless).unionByName(changed.where(ownerless).join(ids, "_order", "left_anti").select(*changed.columns))
-            _replace_days(spark, database, table, kept.select(*columns), days, f"{folder}/{table}")
+            # Rows with a customer stay in the layout of their day; only those without one move, to be compared.
+            compared = changed.where(ownerless).join(ids, "_order", "left_anti").select(*columns).hint("rebalance", *DAY)
+            kept = changed.where(~F.col("_theirs") & ~ownerless).select(*columns).unionByName(compared)
+            _replace_days(spark, database, table, kept, days, f"{folder}/{table}", in_place=True)
+        rows.unpersist()
         left = spark.table(f"{database}.{table}").groupBy(*DAY).agg(F.count(F.lit(1)).alias("rows_kept"))
         report = counts.join(left, DAY, "left").select(F.lit(table).alias("table_name"), *DAY, "rows_erased", F.coalesce("rows_kept", F.lit(0)).alias("rows_kept"))
         reports.append(report)

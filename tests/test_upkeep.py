@@ -48,6 +48,14 @@ def test_erasing_again_finds_nothing(spark, odd, scratch):
     assert upkeep.erase_customers(spark, Q.ERASED_CUSTOMERS, "orders_records", f"{scratch}/again").count() == 0
 
 
+def test_erasing_parses_each_line_once(spark, odd, monkeypatch):
+    plans = {}
+    keep_plan = lambda _spark, _database, table, rows, *_, **__: plans.update({table: rows._jdf.queryExecution().executedPlan().toString()})
+    monkeypatch.setattr(upkeep, "_replace_days", keep_plan)
+    Q.erase_customers(spark, odd)
+    assert "InMemoryTableScan" in plans["lines"]
+
+
 def test_every_field_of_the_lines_is_published_once(spark, scratch):
     # Made-up delivery lines with fields that the table does not have yet.
     _table(spark, f"{scratch}/curated", [order("a", "2026-04-01T10:00:00")])
