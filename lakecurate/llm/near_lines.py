@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecurate.operators.key_filter import possible_matches
+from lakecurate.operators.key_filter import matches, possible_matches
 
 #: Words that the longer of two lines has at least if they may differ by one.
 LEAST_WORDS = 10
@@ -124,8 +124,7 @@ def repeated_lines(docs: DataFrame, folder: str) -> DataFrame:
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
     halves.join(shared, "half", "left_semi").select("place").distinct().write.parquet(f"{folder}/places")
     partners = spark.read.parquet(f"{folder}/places")
-    lines = possible_matches(_lines(docs).withColumn("place", place), partners, "place")
-    lines.join(partners, lines["place"].eqNullSafe(partners["place"]), "left_semi").select("doc", "line", "words").write.parquet(f"{folder}/partners")
+    matches(_lines(docs).withColumn("place", place), partners, "place").drop("place").write.parquet(f"{folder}/partners")
     texts = spark.read.parquet(f"{folder}/partners")
 
     _variants(texts).write.parquet(f"{folder}/variants")

@@ -33,6 +33,14 @@ def possible_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return parted.where(is_set).select(*rows.columns)
 
 
+def matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``keys``, where each occurs once; few others are shuffled.
+
+    This is no semi join: Spark would move that below the filter, and shuffle all rows for it.
+    """
+    return possible_matches(rows, keys, key).join(keys.select(key), key).select(*rows.columns)
+
+
 def mark_matches(rows: DataFrame, keys: DataFrame, key: str, mark: str) -> DataFrame:
     """All ``rows`` with a boolean ``mark``: false where ``key`` is surely not in ``keys``, true for all that are in it.
 

@@ -10,7 +10,7 @@ from lakecurate import orders
 from lakecurate import queries as Q
 from lakecurate.operators import reports
 from lakecurate.operators.curate import curate
-from lakecurate.operators.key_filter import possible_matches
+from lakecurate.operators.key_filter import matches, possible_matches
 from lakecurate.plans.jobs import batch_of, stage_by_day
 from lakecurate.plans.upkeep import arrived_in
 from lakecurate.sources import catalog
@@ -73,6 +73,21 @@ def test_an_append_shuffles_few_published_ids(spark, scratch):
     assert "Exchange hashpartitioning" in above and "published" in scan
 
 
+def test_rows_are_thinned_before_the_join_with_many_keys(spark, scratch):
+    spark.range(20_000).selectExpr("struct(nullif(id, 7) AS doc, 0 AS line) AS place", "id").write.parquet(f"{scratch}/rows")
+    spark.range(0, 20_000, 100).selectExpr("struct(nullif(id + 7, 7) AS doc, 0 AS line) AS place").write.parquet(f"{scratch}/keys")
+    rows, keys = spark.read.parquet(f"{scratch}/rows"), spark.read.parquet(f"{scratch}/keys")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = matches(rows, keys, "place")
+        plan = _plan(found)
+        assert sorted(r["id"] for r in found.collect()) == list(range(7, 20_000, 100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")
+
+
 def test_delivery_lines_are_read_without_python(spark, sf001):
     for query in (Q.scan_raw_json, Q.schema_drift_report):
         plan = _plan(query(spark, sf001))
