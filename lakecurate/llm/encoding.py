@@ -7,37 +7,58 @@ Token ids travel as binary: each id is one little-endian unsigned 32-bit integer
 from __future__ import annotations
 
 import json
+import re
+import unicodedata
 from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
-import regex
 from tokenizers import Tokenizer
 
-#: Bytes that a worker's memory of words and of their pieces may take, each, before it starts afresh.
-REMEMBERED_BYTES = 24_000_000
+#: Bytes that a worker's memory of plain texts' pieces and that of other texts' words may take, each.
+REMEMBERED_BYTES = 60_000_000
 #: Longer words, such as whole sentences in scripts without spaces, hardly come back and are not remembered.
 REMEMBERED_LENGTH = 32
 #: What a remembered word takes beside its characters and ids: two objects and their place in the dictionary.
 _ENTRY_BYTES = 200
+#: Printable Latin-1 characters, dashes, quotes and the like. Composing and lower-casing them depends on no neighbour.
+_PLAIN = [chr(c) for c in [*range(32, 127), *range(0xA1, 0xAD), *range(0xAE, 0x100), *range(0x2010, 0x2028), 0x20AC]]
+_PLAIN_TEXT = re.compile(f"[{re.escape(''.join(_PLAIN))}]*")
 
 
 class _Remembered(dict):
-    """A dictionary that computes missing values and forgets everything once it is full."""
+    """A dictionary that computes missing values, and keeps those that are soon asked for again.
+
+    New values wait in a part of their own, so that the many words that never come back push out no
+    others. Each part forgets everything once it is full.
+    """
 
     def __init__(self, compute):
         super().__init__()
         self._compute, self._bytes = compute, 0
+        self._new, self._new_bytes = {}, 0
 
     def __missing__(self, key):
-        value = self._compute(key)
-        if len(key) > REMEMBERED_LENGTH:
-            return value
-        self._bytes += _ENTRY_BYTES + 4 * len(key) + len(value)
-        if self._bytes > REMEMBERED_BYTES:
-            self.clear()
-            self._bytes = 0
-        self[key] = value
+        value = self._new.pop(key, None)
+        again = value is not None
+        if not again:
+            value = self._compute(key)
+            if len(key) > REMEMBERED_LENGTH:
+                return value
+        size = _ENTRY_BYTES + 4 * len(key) + len(value)
+        if again:
+            self._new_bytes -= size
+            self._bytes += size
+            if self._bytes > REMEMBERED_BYTES * 3 // 4:
+                self.clear()
+                self._bytes = size
+            self[key] = value
+        else:
+            self._new_bytes += size
+            if self._new_bytes > REMEMBERED_BYTES // 4:
+                self._new.clear()
+                self._new_bytes = size
+            self._new[key] = value
         return value
 
 
@@ -45,7 +66,9 @@ class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     Tokenizers that drop white space encode a text as the concatenation of its words, so each
-    distinct word is encoded once and remembered. Other tokenizers encode each text as a whole.
+    distinct word is encoded once and remembered. If the tokenizer also cuts words at punctuation,
+    plain texts are cut so at once, and their pieces are remembered, which are far fewer.
+    Other tokenizers encode each text as a whole.
     """
 
     def __init__(self, spec: str, special_as_text: bool = False):
@@ -58,8 +81,8 @@ class TextEncoder:
         self._whole.encode_special_tokens = special_as_text
         self.highest_id = self._whole.get_vocab_size(with_added_tokens=True) - 1
         self._special = [t.content for t in self._whole.get_added_tokens_decoder().values()]
-        self._pieces = _Remembered(self._piece_ids)
-        self._words = _Remembered(self._word_ids)
+        self._words = _Remembered(self._piece_ids)
+        self._other_words = _Remembered(self._word_ids)
         ids = lambda text: self._whole.encode(text, add_special_tokens=False).ids
         self._by_word = (
             self._whole.normalizer is not None
@@ -71,15 +94,14 @@ class TextEncoder:
 
         self._split = self._plain_split(json.loads(spec)) if self._by_word else None
         if self._split:
-            shown = {c: self._whole.pre_tokenizer.pre_tokenize_str(chr(c)) for c in range(33, 256) if not chr(c).isspace()}
-            self._shown = {c: "".join(p for p, _ in parts) for c, parts in shown.items() if parts}
+            shown = {c: self._whole.pre_tokenizer.pre_tokenize_str(c) for c in _PLAIN if c != " "}
+            self._shown = {ord(c): "".join(p for p, _ in parts) for c, parts in shown.items() if parts}
 
     @staticmethod
-    def _plain_split(spec: dict) -> regex.Pattern | None:
-        """The pattern that cuts words into pieces, if the file only lower-cases and splits by one.
+    def _plain_split(spec: dict) -> re.Pattern | None:
+        """The pattern that cuts plain texts into pieces, if the file only lower-cases and splits by one.
 
-        Words of Latin-1 characters can then be cut here: composing and lower-casing such
-        characters depends on no neighbour, and this is several times faster.
+        Letters and numbers are spelled out in it, as Python's own patterns have no classes for them.
         """
         kinds = lambda part, key: [p["type"] for p in part.get(key, [part])]
         steps = spec["pre_tokenizer"].get("pretokenizers", [])
@@ -88,22 +110,23 @@ class TextEncoder:
         split, to_bytes = steps
         if (split["behavior"], split["invert"], to_bytes["use_regex"], to_bytes["add_prefix_space"]) != ("Removed", True, False, False):
             return None
-        return regex.compile(split["pattern"]["Regex"])
+        spelled = lambda kind: "".join(c for c in _PLAIN if unicodedata.category(c)[0] == kind)
+        pattern = re.sub(r"\[[^\[\]]*\]", lambda s: s[0].replace(r"\p{L}", spelled("L")).replace(r"\p{N}", spelled("N")), split["pattern"].get("Regex", r"\p"))
+        return None if r"\p" in pattern.lower() else re.compile(pattern)
 
     def _piece_ids(self, piece: str) -> bytes:
-        return array("I", [t.id for t in self._whole.model.tokenize(piece)]).tobytes()
+        return array("I", [t.id for t in self._whole.model.tokenize(piece if piece.isascii() else piece.translate(self._shown))]).tobytes()
+
+    def _is_plain(self, text: str) -> bool:
+        return self._split is not None and _PLAIN_TEXT.fullmatch(text) is not None and not any(s in text for s in self._special)
 
     def _word_ids(self, word: str) -> bytes:
+        if self._is_plain(word):
+            return b"".join([self._words[p] for p in self._split.findall(word.lower())])
         if any(s in word for s in self._special):
             return self._text_ids(word)
-        if self._split and (word.isascii() or max(word) < "\u0100") and word.isprintable():
-            word = word.lower()
-            parts = [word] if word.isalpha() else self._split.findall(word)
-            if not word.isascii():
-                parts = [p.translate(self._shown) for p in parts]
-            return b"".join([self._pieces[p] for p in parts])
         parts = self._whole.pre_tokenizer.pre_tokenize_str(self._whole.normalizer.normalize_str(word))
-        return b"".join([self._pieces[p] for p, _ in parts])
+        return array("I", [t.id for p, _ in parts for t in self._whole.model.tokenize(p)]).tobytes()
 
     def _text_ids(self, text: str) -> bytes:
         return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
@@ -114,7 +137,10 @@ class TextEncoder:
             return b""
         if not self._by_word:
             return self._text_ids(text)
-        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
+        text = text.replace("\n", " ").replace("\t", " ").replace("\r", " ")
+        if self._is_plain(text):
+            return b"".join(map(self._words.__getitem__, self._split.findall(text.lower())))
+        return b"".join(map(self._other_words.__getitem__, text.split(" ")))
 
 
 _encoders: dict[tuple[str, bool], TextEncoder] = {}

@@ -51,6 +51,38 @@ def test_the_memory_of_words_is_bounded_in_bytes(monkeypatch):
     assert 0 < largest < 200_000 and all(len(w) <= encoding.REMEMBERED_LENGTH for w in encoder._words)
 
 
+def test_words_met_with_other_punctuation_are_not_encoded_again():
+    encoder, rng = TextEncoder(read_spec(TOKENIZER)), random.Random(2)
+    words = ["".join(rng.choices("abcdefghé", k=8)) for _ in range(300)]
+    encoder.encode(" ".join(words * 2))
+    known = len(encoder._words)
+    for form in ("{},", "({})", "{}.\t", "“{}”", "{}!?"):
+        text = "\n".join(form.format(w.upper()) for w in words)
+        assert encoder.encode(text) == packed(plain_ids(text))
+    assert 300 <= known and len(encoder._words) + len(encoder._words._new) <= known + 10
+
+
+def test_mixed_characters_encode_like_whole_texts():
+    encoder, rng = TextEncoder(read_spec(TOKENIZER)), random.Random(3)
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    parts = [chr(c) for c in [*range(0x180), *range(0x2000, 0x2040), 0x301, 0x3A3, 0x4E00]] + ["<|endoftext|>", "'re", "'LL", "n't", "’s", "é", "E\u0301", "½", " ", "\n"] * 20
+    for _ in range(5000):
+        text = "".join(rng.choices(parts if rng.random() < 0.5 else parts[-200:], k=rng.randint(1, 14)))
+        assert encoder.encode(text) == packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_the_memory_of_plain_pieces_is_bounded_in_bytes(monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 200_000)
+    encoder, rng = TextEncoder(read_spec(TOKENIZER)), random.Random(4)
+    largest = 0
+    for _ in range(500):
+        encoder.encode(" ".join(["".join(rng.choices("abcdefgh", k=9)) for _ in range(10)] * 2))
+        encoder.encode(" ".join("".join(rng.choices("abcdefgh", k=9)) for _ in range(10)))
+        kept = [*encoder._words.items(), *encoder._words._new.items()]
+        largest = max(largest, sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in kept))
+    assert 50_000 < largest < 200_000
+
+
 def test_best_fit_plan_equals_piece_by_piece_packing():
     rng = random.Random(0)
     for _ in range(100):
