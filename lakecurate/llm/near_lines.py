@@ -14,6 +14,9 @@ give no variants. Everything runs on Spark's own functions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +29,10 @@ LEAST_WORDS = 10
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with words in them: their document, place, and text with single spaces."""
     # White space is replaced before the cut: after it, the filter would have each line's done twice.
-    text = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    # Most texts have single spaces only. Looking for others is several times faster than the pattern.
+    uneven = reduce(or_, [F.contains(text, F.lit(s)) for s in ("  ", "\t", "\x0B", "\f", "\r")])
+    text = F.when(uneven, F.regexp_replace(text, r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")).otherwise(text)
     cut = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split(text, "\n")).alias("line", "raw"))
     return cut.select("doc", "line", F.trim("raw").alias("words")).where("words != ''")
 

@@ -215,6 +215,13 @@ def test_short_lines_that_differ_stay(spark, scratch):
     assert sorted(map(tuple, found.collect())) == [(1, 1, 0, 1, 0), (3, 0, 2, 0, 1)]
 
 
+def test_lines_are_equal_whatever_white_space_they_have(spark, scratch):
+    texts = ["one two", "one  two", "one\ttwo", "one\x0Btwo", "one\ftwo", "one two\r", " one \t two ", "one\u00a0two", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENT)
+    found = near_lines.repeated_lines(docs, f"{scratch}/lines")
+    assert sorted(map(tuple, found.collect())) == [(i, 0, 0, 0, 0) for i in range(1, 7)]
+
+
 # ---- importance and mixing ---------------------------------------------------------------
 
 
